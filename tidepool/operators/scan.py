@@ -179,10 +179,10 @@ def with_row_halo(df: DataFrame, keys: Sequence[str], rn: str, block_size: int,
                          F.array_union(targets, F.array(F.struct((blk - 1).alias("b"), F.lit(True).alias("h"))))
                          ).otherwise(targets)
     return (
-        df.withColumn("_t", F.explode(targets))
-        .withColumn("_block", F.col("_t.b"))
-        .withColumn("_halo", F.col("_t.h"))
-        .drop("_t")
+        df.withColumn("_halo_target", F.explode(targets))
+        .withColumn("_block", F.col("_halo_target.b"))
+        .withColumn("_halo", F.col("_halo_target.h"))
+        .drop("_halo_target")
     )
 
 
