@@ -30,7 +30,7 @@ def _unit_hash(col: Column) -> Column:
 def kmv_distinct(df: DataFrame, group_cols: list[str], value: str, k: int = 4096, name: str = "estimate") -> DataFrame:
     """Estimated distinct count of ``value`` per group, exact up to ``k``."""
     hashed = df.where(F.col(value).isNotNull()).select(*group_cols, _unit_hash(F.col(value)).alias("_u"))
-    distinct = hashed.groupBy(*group_cols, "_u").agg()
+    distinct = hashed.distinct()
     w = Window.partitionBy(*group_cols).orderBy("_u")
     kept = distinct.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k)
     est = F.when(F.count(F.lit(1)) < k, F.count(F.lit(1)).cast("double")).otherwise((k - 1) / F.max("_u"))
