@@ -39,7 +39,7 @@ class FolderTransport:
         tmp = name + ".tmp"
         with open(tmp, "w", encoding="utf-8") as fh:
             for req in bulk:
-                fh.write(json.dumps(req, ensure_ascii=False) + "\n")
+                fh.write(json.dumps(req, ensure_ascii=False, default=str) + "\n")
         os.replace(tmp, name)
 
     def close(self) -> None:
