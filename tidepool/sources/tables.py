@@ -16,7 +16,12 @@ from tidepool.session import table_path
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """``<root>/<name>.parquet`` as a DataFrame."""
+    """``<root>/<name>.parquet`` as a DataFrame.
+
+    Every job computes days, hours and texts of times in UTC, so reading a
+    table pins the session time zone to UTC."""
+    if spark.conf.get("spark.sql.session.timeZone", "UTC") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark.read.parquet(table_path(root, name))
 
 
