@@ -49,8 +49,7 @@ def read_text_lines(spark: SparkSession, path: str, recursive: bool = True) -> D
     """
     raw = (
         spark.read.option("recursiveFileLookup", str(recursive).lower())
-        .option("wholetext", "true")
-        .text(path)
+        .text(path, wholetext=True)
         .select(F.input_file_name().alias("path"), F.col("value").alias("_text"))
     )
     lines = F.split(F.regexp_replace("_text", r"\n\z", ""), "\n", -1)
