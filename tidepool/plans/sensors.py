@@ -398,7 +398,7 @@ SENSOR_MINUTE_STATS_SQL = f"""
 SELECT id, make_timestamp(CAST(floor(timestamp / 60000) * 60000000 AS BIGINT)) AS window_start,
        make_timestamp(CAST(floor(timestamp / 60000) * 60000000 + 60000000 AS BIGINT)) AS window_end,
        COUNT(*) AS cnt, MIN(temperature) AS min_temp, MAX(temperature) AS max_temp,
-       SUM(temperature) AS sum_temp, arg_max(temperature, (timestamp, seq)) AS last_temp
+       SUM(temperature) AS sum_temp, arg_max_null(temperature, (timestamp, seq)) AS last_temp
 FROM {_DISTINCT_READINGS} r GROUP BY id, floor(timestamp / 60000)
 """
 
