@@ -23,9 +23,16 @@ def parse_value(value: Column) -> Column:
 
 
 def is_object(v: Column) -> Column:
+    """True when a VARIANT holds a JSON object."""
     return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
 
 
+def text_is_object(text: Column, v: Column) -> Column:
+    """True when ``text`` parsed (``v`` not null) and starts with ``{``:
+    the same test as ``is_object`` without building the value's schema."""
+    return v.isNotNull() & F.coalesce(text.rlike(r"^[ \t\n\r]*\{"), F.lit(False))
+
+
 def long_field(v: Column, path: str) -> Column:
     """A long field that may also arrive as a quoted integer; other JSON
     types (decimals, booleans, objects) give null."""
@@ -48,9 +55,9 @@ def decode_messages(topic: DataFrame, strict: bool = False) -> DataFrame:
     columns and ``ok``.  Undecodable records keep their position with null
     message columns and ``ok = false``; in strict mode the first one fails
     the job."""
-    v = parse_value(F.col("value"))
-    parsed = topic.select("partition", "offset", "timestamp", v.alias("_v"))
-    ok = is_object(F.col("_v"))
+    text = F.col("value").cast("string")
+    parsed = topic.select("partition", "offset", "timestamp", text.alias("_t"), F.try_parse_json(text).alias("_v"))
+    ok = text_is_object(F.col("_t"), F.col("_v"))
     if strict:
         ok = F.when(ok, ok).otherwise(
             F.raise_error(F.concat(F.lit("undecodable record at partition "), F.col("partition").cast("string"),
@@ -63,11 +70,15 @@ def decode_messages(topic: DataFrame, strict: bool = False) -> DataFrame:
         "date_time": long_field(F.col("_v"), "$.dateTime"),
         "error_data": json_field(F.col("_v"), "$.errorData"),
     }
-    return parsed.withColumn("ok", ok).select(
+    decoded = parsed.withColumn("ok", ok).select(
         "partition", "offset", "timestamp",
         *[F.when(F.col("ok"), expr).alias(name) for name, expr in fields.items()],
         "ok",
     )
+    # Parsing is the costly step.  Passing the rows through a generator keeps
+    # later filters on the decoded columns above it, so the optimizer cannot
+    # copy the parse into a pushed-down filter and each text is parsed once.
+    return decoded.select(F.inline(F.array(F.struct(*decoded.columns))))
 
 
 def encode_document(tenant_id: Column, tenant_name: Column, dp_name: Column, dp_address: Column,
