@@ -56,15 +56,15 @@ def norm(v):
             return v
     if isinstance(v, dict):
         return tuple(sorted((norm(k), norm(x)) for k, x in v.items()))
-    if isinstance(v, (list, tuple)):
-        return tuple(norm(x) for x in v)
     if hasattr(v, "asDict"):
+        return tuple(sorted((k, norm(x)) for k, x in v.asDict().items()))
+    if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
     return v
 
 
 def rows_of(df) -> list:
-    return sorted((norm(tuple(r)) for r in df.collect()), key=repr)
+    return sorted((tuple(norm(x) for x in r) for r in df.collect()), key=repr)
 
 
 def write_tables(spark, root: str, tables: dict) -> str:

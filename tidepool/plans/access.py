@@ -362,3 +362,7 @@ WITH f AS (
 SELECT seq, CAST(i AS INTEGER) AS pos, f[i] AS field FROM f, range(1, len(f) + 1) r(i)
 """
 
+
+NEST_ACCESS_BY_HOST_SQL = """
+SELECT id, host AS key, {'date': date, 'host': host, 'port': port} AS record FROM access_log
+"""

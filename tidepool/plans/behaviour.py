@@ -693,3 +693,14 @@ FROM v JOIN e USING (event_id) JOIN event_rules r ON r.rule_id = v.rule_id AND r
 WHERE e.event_type = r.event_type AND (r.channel IS NULL OR r.channel = e.channel)
   AND (r.min_amount IS NULL OR (e.amount IS NOT NULL AND e.amount >= r.min_amount))
 """
+
+USER_STATE_PROFILE_SQL = f"""
+WITH e AS (SELECT * FROM ({EVENTS_SQL}) WHERE user_id IS NOT NULL AND ts IS NOT NULL),
+t AS (SELECT user_id, COALESCE(event_type, 'null') AS event_type, COUNT(*) AS n FROM e GROUP BY ALL),
+m AS (SELECT user_id, map_from_entries(list((event_type, n))) AS by_type FROM t GROUP BY user_id)
+SELECT e.user_id, arg_max_null(event_type, (ts, event_id)) AS last_type,
+       (list(event_type ORDER BY ts DESC, event_id DESC))[1:5] AS recent, COUNT(*) AS events,
+       CAST(COALESCE(SUM(amount), 0) AS DECIMAL(22,2)) AS spend,
+       AVG(amount) FILTER (WHERE event_type = 'purchase') AS mean_purchase, ANY_VALUE(m.by_type) AS by_type
+FROM e JOIN m USING (user_id) GROUP BY e.user_id
+"""

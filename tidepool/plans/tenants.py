@@ -222,3 +222,19 @@ SELECT d.day, d.tenant_id, COUNT(*) AS messages, COUNT(DISTINCT dp_name) AS devi
                  WHERE c.day = d.day AND c.tenant_id IS NOT DISTINCT FROM d.tenant_id), MAP()) AS codes
 FROM d GROUP BY d.day, d.tenant_id
 """
+
+BULK_DOCUMENT_REQUESTS_SQL = f"""
+WITH d AS (SELECT DISTINCT ON (partition, "offset") * FROM ({DECODED_SQL}) x)
+SELECT 'kafka-to-es' || strftime(make_timestamp(date_time * 1000), '%Y-%m-%d') AS index_name,
+       COALESCE(CAST(tenant_id AS VARCHAR), 'null') AS doc_id, partition, "offset",
+       row_number() OVER (PARTITION BY 'kafka-to-es' || strftime(make_timestamp(date_time * 1000), '%Y-%m-%d'),
+                          COALESCE(CAST(tenant_id AS VARCHAR), 'null') ORDER BY "timestamp", partition, "offset") AS pos
+FROM d WHERE ok AND date_time IS NOT NULL
+"""
+
+ENCODE_TENANT_DOCUMENTS_SQL = f"""
+SELECT partition, "offset",
+       CAST(json_object('tenantId', tenant_id, 'tenantName', tenant_name, 'dpName', dp_name, 'dpAddress', dp_address,
+                        'dateTime', date_time, 'errorData', json(error_data)) AS VARCHAR) AS doc
+FROM ({DECODED_SQL}) WHERE ok
+"""

@@ -10,7 +10,8 @@ idempotent or ordered upserts.
 
 Stores are reached through a transport object created on the executor.
 ``FolderTransport`` appends each bulk to files under a shared folder; a
-client for a real store implements the same ``send(bulk)``/``close()``.
+client for a real store implements the same ``send(bulk)``/``close()``
+(and optionally ``abort()``, called instead of ``close()`` on failure).
 """
 
 from __future__ import annotations
@@ -26,24 +27,41 @@ from pyspark.sql import DataFrame
 
 
 class FolderTransport:
-    """Appends each bulk as JSON lines to a new file under ``path``."""
+    """Appends each bulk as JSON lines to a file under ``path``.
+
+    Inside a task the bulks go to a hidden attempt file that is renamed to
+    ``part-<stage>-<partition>.jsonl`` when the transport closes, so a
+    retried task replaces its earlier attempt instead of adding to it.
+    """
 
     def __init__(self, path: str):
         if path.startswith("file:"):
             path = path[len("file:"):]
         self.path = path.rstrip("/")
         os.makedirs(self.path, exist_ok=True)
+        from pyspark import TaskContext
+
+        ctx = TaskContext.get()
+        if ctx is not None:
+            self.final = f"{self.path}/part-{ctx.stageId():05d}-{ctx.partitionId():05d}.jsonl"
+        else:
+            self.final = f"{self.path}/part-{uuid.uuid4().hex}.jsonl"
+        self.attempt = f"{self.path}/_attempt-{uuid.uuid4().hex}.jsonl"
+        self.handle = open(self.attempt, "w", encoding="utf-8")
 
     def send(self, bulk: list[dict]) -> None:
-        name = f"{self.path}/bulk-{uuid.uuid4().hex}.jsonl"
-        tmp = name + ".tmp"
-        with open(tmp, "w", encoding="utf-8") as fh:
-            for req in bulk:
-                fh.write(json.dumps(req, ensure_ascii=False, default=str) + "\n")
-        os.replace(tmp, name)
+        for req in bulk:
+            self.handle.write(json.dumps(req, ensure_ascii=False, default=str) + "\n")
+        self.handle.flush()
 
     def close(self) -> None:
-        pass
+        self.handle.close()
+        os.replace(self.attempt, self.final)
+
+    def abort(self) -> None:
+        """Drop this attempt's file after a failure; nothing is published."""
+        self.handle.close()
+        os.remove(self.attempt)
 
 
 class BulkSender:
@@ -104,7 +122,9 @@ def deliver(
             for row in rows:
                 sender.add(row.asDict(recursive=True))
             sender.flush()
-        finally:
-            transport.close()
+        except BaseException:
+            getattr(transport, "abort", transport.close)()
+            raise
+        transport.close()
 
     laid_out.foreachPartition(send_partition)
