@@ -114,10 +114,12 @@ def running(
             raise ValueError(f"unsupported running aggregate {fn!r}")
     keys = list(keys)
     order = list(order)
-    b = "_bucket"
-    data = df.withColumn(b, bucket)
-    part = keys + [b]
-    w = Window.partitionBy(*part).orderBy(*order)
+    # One struct column holds the key and the bucket.  Struct equality treats
+    # null fields as equal, so a null key is one key, and the window, the
+    # bucket totals and the join all hash the same column: the rows are
+    # shuffled once and the join reuses that partitioning.
+    data = df.withColumn("_bucket", bucket).withColumn("_kb", F.struct(*[F.col(k) for k in keys], F.col("_bucket")))
+    w = Window.partitionBy("_kb").orderBy(*order)
     if frame == "range":
         if exclusive:
             raise ValueError("exclusive frames need frame='rows'")
@@ -129,28 +131,23 @@ def running(
     for name, (fn, value) in aggs.items():
         local = local.withColumn(f"_loc_{name}", _local_expr(fn, value, order, w))
 
-    totals = data.groupBy(*part).agg(
+    totals = data.groupBy("_kb").agg(
         *[_total_expr(fn, value, order).alias(f"_tot_{name}") for name, (fn, value) in aggs.items()]
     )
-    wb = Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1) if keys else \
-        Window.orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
+    key_fields = [F.col(f"_kb.{k}") for k in keys]
+    wb = Window.partitionBy(*key_fields) if keys else Window.partitionBy(F.lit(0))
+    wb = wb.orderBy(F.col("_kb._bucket")).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
-        *part,
+        "_kb",
         *[_offset_expr(fn, f"_tot_{name}", wb).alias(f"_off_{name}") for name, (fn, value) in aggs.items()],
     )
-    cond = F.lit(True)
-    for c in part:
-        cond = cond & F.col(f"_l.{c}").eqNullSafe(F.col(f"_o.{c}"))
-    joined = local.alias("_l").join(offsets.alias("_o"), cond, "left").select(
-        "_l.*", *[F.col(f"_o._off_{name}") for name in aggs]
-    )
-    out = joined
+    out = local.join(offsets, "_kb", "left")
     for name, (fn, value) in aggs.items():
         val = _combine(fn, F.col(f"_loc_{name}"), F.col(f"_off_{name}"))
         if fn in ("first", "last"):
             val = val.getField("_v")
         out = out.withColumn(name, val)
-    return out.drop(b, *[f"_loc_{n}" for n in aggs], *[f"_off_{n}" for n in aggs])
+    return out.drop("_kb", "_bucket", *[f"_loc_{n}" for n in aggs], *[f"_off_{n}" for n in aggs])
 
 
 def row_numbers(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column, name: str = "rn") -> DataFrame:
