@@ -188,3 +188,40 @@ def register_split_function(spark: SparkSession, name: str = "split_words", sep:
 
     spark.udtf.register(name, SplitWords)
     return SplitWords
+
+
+# ---------------------------------------------------------------- table aggregate
+
+
+def top_n_table_aggregate(df: DataFrame, key: str, value: str, n: int = 2) -> DataFrame:
+    """A table aggregate that emits ``n`` rows ``(key, value, rank)`` per key:
+    the highest values, equal values filling several places.
+
+    Like an accumulator with ``merge`` and ``emitValue``: each task keeps at
+    most ``n`` values per key (the partial state), the states are shuffled
+    by key, and the final step merges at most ``n`` values per task and
+    emits the ranked rows, so no key's full history meets in one worker.
+    """
+    key_type = df.schema[key].dataType.simpleString()
+
+    def accumulate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        parts = []
+        for b in batches:
+            b = b.dropna(subset=[value])
+            parts.append(b.sort_values(value, ascending=False, kind="stable").groupby(key, dropna=False).head(n))
+            if sum(len(p) for p in parts) > 100_000:
+                merged = pd.concat(parts)
+                parts = [merged.sort_values(value, ascending=False, kind="stable").groupby(key, dropna=False).head(n)]
+        if parts:
+            merged = pd.concat(parts)
+            yield merged.sort_values(value, ascending=False, kind="stable").groupby(key, dropna=False).head(n)[
+                [key, value]]
+
+    def emit(pdf: pd.DataFrame) -> pd.DataFrame:
+        top = pdf.sort_values(value, ascending=False, kind="stable").head(n).reset_index(drop=True)
+        top["rank"] = range(1, len(top) + 1)
+        return top[[key, value, "rank"]]
+
+    state_schema = f"{key} {key_type}, {value} double"
+    partial = df.select(key, F.col(value).cast("double").alias(value)).mapInPandas(accumulate, state_schema)
+    return partial.groupBy(key).applyInPandas(emit, f"{state_schema}, rank int")

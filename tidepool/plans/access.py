@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.operators import scan
+from tidepool.operators.layout import key_by, place_by, rebalance, with_partition_id
 from tidepool.operators.records import (
     explode_fields,
     lines_as_maps,
@@ -126,9 +127,7 @@ def jdbc_access_log_scan(spark: SparkSession, root: str, ranges: int = 4) -> Dat
 def key_by_host(spark: SparkSession, root: str, n: int = 8) -> DataFrame:
     """Hash-partition records by host into ``n`` partitions and report the
     partition holding each row."""
-    return _access_log(spark, root).select("id", "host").repartition(n, "host").withColumn(
-        "part", F.spark_partition_id()
-    )
+    return with_partition_id(key_by(_access_log(spark, root).select("id", "host"), ["host"], n))
 
 
 def route_hosts_to_partitions(spark: SparkSession, root: str, first: str = "www.shop.example",
@@ -138,15 +137,12 @@ def route_hosts_to_partitions(spark: SparkSession, root: str, first: str = "www.
     if n < 4:
         raise ValueError("the host rule needs at least 4 partitions")
     target = F.when(F.col("host") == first, 0).when(F.col("host") == second, 1).otherwise(3)
-    placed = _access_log(spark, root).select("id", "host").repartitionById(n, target)
-    return placed.withColumn("part", F.spark_partition_id())
+    return with_partition_id(place_by(_access_log(spark, root).select("id", "host"), target, n))
 
 
 def rebalance_partitions(spark: SparkSession, root: str, n: int = 16) -> DataFrame:
     """Spread the (skewed) event table round-robin over ``n`` partitions."""
-    return read_table(spark, root, "behaviour_events").select("event_id").repartition(n).withColumn(
-        "part", F.spark_partition_id()
-    )
+    return with_partition_id(rebalance(read_table(spark, root, "behaviour_events").select("event_id"), n))
 
 
 def _lines_side(spark: SparkSession, root: str) -> DataFrame:

@@ -334,7 +334,7 @@ def user_state_profile(spark: SparkSession, root: str, recent: int = 5) -> DataF
     totals = by_type.groupBy("user_id").agg(
         F.sum("_n").alias("events"),
         F.coalesce(F.sum("_spend"), F.lit(0)).cast("decimal(22,2)").alias("spend"),
-        (F.sum("_p_sum") / F.sum("_p_cnt")).cast("double").alias("mean_purchase"),
+        (F.sum("_p_sum").cast("double") / F.sum("_p_cnt")).alias("mean_purchase"),
         F.map_from_entries(F.collect_list(F.struct(F.coalesce("event_type", F.lit("null")), "_n"))).alias("by_type"),
     )
     w = Window.partitionBy("user_id").orderBy(F.desc("ts"), F.desc("event_id"))
