@@ -82,3 +82,53 @@ def test_text_folder_stream(spark, scratch):
          .option("checkpointLocation", os.path.join(scratch, "ckpt")).trigger(availableNow=True).start())
     q.awaitTermination()
     assert sorted(rows) == ["hello", "hello world"]
+
+
+def _stream_batches(spark, folder, frames, schema):
+    for i, rows in enumerate(frames):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(os.path.join(folder, f"b{i}"))
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(folder + "/*")
+
+
+def _drain(df, scratch):
+    out = []
+
+    def collect(batch, batch_id):
+        out.extend(tuple(r) for r in batch.collect())
+
+    q = (df.writeStream.outputMode("append").foreachBatch(collect)
+         .option("checkpointLocation", os.path.join(scratch, "ckpt")).trigger(availableNow=True).start())
+    q.awaitTermination()
+    return out
+
+
+def test_running_totals_stream_carries_state(spark, scratch):
+    from tidepool.streaming.state import running_totals_stream
+
+    schema = "seq long, date string, host string, port int"
+    frames = [[(1, "d1", "imooc.com", 2000), (2, "d1", "a.com", 6000)],
+              [(4, "d1", "imooc.com", 4000), (3, "d1", "b.com", 5000)],
+              [(5, "d1", "a.com", 1000), (6, "d2", "a.com", 1), (7, "d2", None, None)]]
+    got = sorted(_drain(running_totals_stream(_stream_batches(spark, os.path.join(scratch, "in"), frames, schema)),
+                        scratch))
+    assert got == [(1, "d1", "imooc.com", 2000), (2, "d1", "a.com", 6000), (3, "d1", "b.com", 5000),
+                   (4, "d1", "imooc.com", 6000), (5, "d1", "a.com", 7000), (6, "d1", "a.com", 7001),
+                   (7, "d2", None, 0)]
+
+
+def test_average_changelog_stream_matches_batch(spark, scratch, data_dir):
+    from tidepool.streaming.state import average_changelog_stream
+
+    root = os.path.join(data_dir, "sf0.001")
+    readings = spark.read.parquet(f"{root}/sensor_readings.parquet").dropDuplicates(["seq"])
+    bounds = readings.agg(F.min("seq"), F.max("seq")).first()
+    step = (bounds[1] - bounds[0]) // 3 + 1
+    folder = os.path.join(scratch, "in")
+    for i in range(3):
+        lo = bounds[0] + i * step
+        readings.where((F.col("seq") >= lo) & (F.col("seq") < lo + step)).coalesce(1).write.parquet(
+            os.path.join(folder, f"b{i}"))
+    stream = spark.readStream.schema(readings.schema).option("maxFilesPerTrigger", 1).parquet(folder + "/*")
+    got = sorted(_drain(average_changelog_stream(stream), scratch), key=repr)
+    want = sorted((tuple(r) for r in sensors.sensor_average_changelog(spark, root).collect()), key=repr)
+    assert got == want

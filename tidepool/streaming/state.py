@@ -72,3 +72,73 @@ def profile_stream(events: DataFrame) -> DataFrame:
     return e.groupBy("user_id").applyInPandasWithState(
         _update_profile, PROFILE_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
     )
+
+
+# ------------------------------------------------------------------ running totals in arrival order
+
+
+def _running_total(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    total, first_date = (int(state.get[0]), state.get[1]) if state.exists else (0, None)
+    frames = [b for b in batches]
+    pdf = pd.concat(frames).sort_values("seq", kind="stable") if frames else None
+    if pdf is None or pdf.empty:
+        return
+    if first_date is None:
+        first_date = pdf["date"].iloc[0]
+    totals = total + pdf["port"].fillna(0).astype("int64").cumsum()
+    state.update((int(totals.iloc[-1]), first_date))
+    yield pd.DataFrame({"seq": pdf["seq"].astype("int64"), "date": first_date, "host": key[0],
+                        "port_total": totals.astype("int64")})
+
+
+def running_totals_stream(records: DataFrame) -> DataFrame:
+    """A stream of ``seq, date, host, port`` records → one row per record
+    with the host's running total and first date, in arrival (``seq``)
+    order within each micro-batch, the total carried across batches in
+    keyed state."""
+    schema = "seq long, date string, host string, port_total long"
+    return records.select("seq", "date", "host", "port").groupBy("host").applyInPandasWithState(
+        _running_total, schema, "total long, first_date string", "append", GroupStateTimeout.NoTimeout
+    )
+
+
+# ------------------------------------------------------------------ retract changelog
+
+
+def _average_changelog(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    if state.exists:
+        s, c, n_msgs, has_prev, prev = state.get
+    else:
+        s, c, n_msgs, has_prev, prev = 0.0, 0, 0, False, None
+    frames = [b for b in batches]
+    if not frames:
+        return
+    out = []
+    for t in pd.concat(frames).sort_values("seq", kind="stable")["temperature"]:
+        if t is not None and not pd.isna(t):
+            s += float(t)
+            c += 1
+        avg = s / c if c else None
+        if not has_prev:
+            n_msgs += 1
+            out.append((n_msgs, True, avg))
+        elif avg != prev:
+            out.append((n_msgs + 1, False, prev))
+            out.append((n_msgs + 2, True, avg))
+            n_msgs += 2
+        has_prev, prev = True, avg
+    state.update((s, c, n_msgs, has_prev, prev))
+    if out:
+        yield pd.DataFrame({"id": key[0], "change_no": [o[0] for o in out], "is_add": [o[1] for o in out],
+                            "avg_temp": [o[2] for o in out]})
+
+
+def average_changelog_stream(readings: DataFrame) -> DataFrame:
+    """A stream of readings → the per-sensor average as retract and add
+    messages, in ``seq`` order within each micro-batch; sums, counts and
+    the last emitted average live in keyed state."""
+    schema = "id string, change_no long, is_add boolean, avg_temp double"
+    state = "s double, c long, n_msgs long, has_prev boolean, prev double"
+    return readings.select("id", "seq", "temperature").groupBy("id").applyInPandasWithState(
+        _average_changelog, schema, state, "append", GroupStateTimeout.NoTimeout
+    )
