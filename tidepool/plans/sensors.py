@@ -350,7 +350,7 @@ def append_sensor_documents(spark: SparkSession, root: str, index: str = "sensor
     docs = r.select("seq", F.lit(index).alias("index"), F.to_json(F.struct(F.col("_text").alias("data"))).alias("doc"))
     out = work_dir(spark, "append_sensor_documents")
     deliver(docs.withColumn("op", F.lit("index")), lambda: FolderTransport(f"{out}/store"),
-            group_cols=["index"], order_cols=["seq"], partitions=None)
+            group_cols=[], order_cols=[])
     return spark.read.schema("seq long, index string, doc string, op string").json(f"{out}/store").drop("op")
 
 
@@ -371,14 +371,18 @@ def sensor_values_to_topic(spark: SparkSession, root: str, topic: str = "sensor"
 
 def latest_sensor_value_hash(spark: SparkSession, root: str, hash_name: str = "sensor") -> DataFrame:
     """The final state of the hash after writing every non-null temperature
-    in seq order: the last write per field wins.  The writes are sent as
-    ``HSET`` requests in seq order per field, then the state is returned."""
+    in seq order: the last write per field wins.
+
+    A hash field keeps only its last write, so the writes are first reduced
+    to the newest per field (a map-side combined aggregate, which the hot
+    sensor cannot skew) and only those ``HSET`` requests are sent."""
     r = read_table(spark, root, "sensor_readings").where(F.col("temperature").isNotNull())
     writes = r.select(F.lit(hash_name).alias("hash"), F.col("id").alias("field"),
                       double_text(F.col("temperature")).alias("value"), "seq")
+    final = writes.groupBy("hash", "field").agg(F.max_by("value", "seq").alias("value"))
     out = work_dir(spark, "latest_sensor_value_hash")
-    deliver(writes, lambda: FolderTransport(f"{out}/store"), group_cols=["hash", "field"], order_cols=["seq"])
-    return writes.groupBy("hash", "field").agg(F.max_by("value", "seq").alias("value"))
+    deliver(final, lambda: FolderTransport(f"{out}/store"), group_cols=[], order_cols=[])
+    return spark.read.schema("hash string, field string, value string").json(f"{out}/store")
 
 
 # Reference SQL over the same tables (DuckDB dialect).

@@ -111,9 +111,15 @@ def deliver(
 ) -> None:
     """Send every request row, in ``order_cols`` order within each group of
     ``group_cols``; one task owns each group, so a document's requests never
-    race.  Runs as ``foreachPartition`` on the executors."""
-    laid_out = (requests.repartition(partitions, *group_cols) if partitions else requests.repartition(*group_cols))
-    laid_out = laid_out.sortWithinPartitions(*group_cols, *order_cols)
+    race.  With no ``group_cols`` the rows are sent where they are.  Runs as
+    ``foreachPartition`` on the executors."""
+    if group_cols:
+        laid_out = requests.repartition(partitions, *group_cols) if partitions else requests.repartition(*group_cols)
+        laid_out = laid_out.sortWithinPartitions(*group_cols, *order_cols)
+    else:
+        # Requests without an order between them (appends) keep their input
+        # partitioning: every task writes its own share.
+        laid_out = requests
 
     def send_partition(rows: Iterable) -> None:
         transport = make_transport()
