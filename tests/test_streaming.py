@@ -82,3 +82,28 @@ def test_topic_values_resume_from_checkpoint(spark, scratch):
     got = sorted((r.partition, r.offset) for r in spark.read.parquet(out).dropDuplicates(["partition", "offset"]).collect())
     assert got == [(0, 0), (0, 1), (1, 0)]
     assert spark.read.parquet(out).count() == 4
+
+
+def _split_topic(spark, root, folder, key):
+    topic = spark.read.parquet(f"{root}/tenant_topic.parquet")
+    for i, cond in enumerate(key):
+        topic.where(cond).coalesce(1).write.parquet(os.path.join(folder, f"b{i}"))
+    return spark.readStream.schema(topic.schema).option("maxFilesPerTrigger", 1).parquet(folder + "/*")
+
+
+def test_incremental_ingest_equals_batch_with_late_and_replayed_records(spark, data_dir, scratch):
+    root = os.path.join(data_dir, "sf0.001")
+    want = {(r.index_name, r.doc_id): (r.dp_name, r.date_time, r.error_data)
+            for r in tenants.upsert_daily_index(spark, root).collect()}
+    # Partitions arrive in two groups, so the second batch holds requests older than the first's:
+    # those documents go through the recompute from the log.
+    by_partition = [F.col("partition") < 4, F.col("partition") >= 4]
+    # Then by broker time, with the replayed records arriving again in a later batch.
+    ts_mid = spark.read.parquet(f"{root}/tenant_topic.parquet").agg(F.expr("percentile_approx(timestamp, 0.5)")).first()[0]
+    by_time = [F.col("timestamp") < F.lit(ts_mid), F.col("timestamp") >= F.lit(ts_mid), F.col("offset") % 7 == 0]
+    for n, split in enumerate([by_partition, by_time]):
+        base = os.path.join(scratch, f"run{n}")
+        jobs.run_topic_ingest(_split_topic(spark, root, os.path.join(scratch, f"in{n}"), split), base)
+        got = {(r.index_name, r.doc_id): (r.dp_name, r.date_time, r.error_data)
+               for r in jobs.read_documents(spark, base).collect()}
+        assert got == want

@@ -98,11 +98,12 @@ def _fold_sorted(df: DataFrame, keys: list[str], order_cols: list[str], value_co
     return laid.mapInPandas(run, _ddl(df, keys) + ", _abs boolean, _val string")
 
 
-def fold_json_updates(requests: DataFrame, doc_keys: list[str], order_cols: list[str], value_col: str,
-                      chunk: F.Column) -> DataFrame:
-    """Fold each document's ``value_col`` JSON updates in ``order_cols``
-    order; returns ``doc_keys`` plus ``error_json`` (the folded value as
-    JSON text, null for JSON null).
+def fold_json_states(requests: DataFrame, doc_keys: list[str], order_cols: list[str], value_col: str,
+                     chunk: F.Column) -> DataFrame:
+    """Per document the folded ``(_abs, _val)`` state of its JSON updates in
+    ``order_cols`` order; ``_abs`` tells whether the state no longer depends
+    on anything before the first update, so it can be folded onto a stored
+    state later with ``combine_states``.
 
     ``chunk`` must be non-decreasing in ``order_cols`` within a document
     (for example the hour of the request time).  Documents are folded per
@@ -111,5 +112,35 @@ def fold_json_updates(requests: DataFrame, doc_keys: list[str], order_cols: list
     """
     base = requests.select(*doc_keys, chunk.alias("_chunk"), *order_cols, F.col(value_col).alias("_json"))
     partial = _fold_sorted(base, doc_keys + ["_chunk"], list(order_cols), "_json", None)
-    final = _fold_sorted(partial, list(doc_keys), ["_chunk"], "_val", "_abs")
-    return final.select(*doc_keys, F.col("_val").alias("error_json"))
+    return _fold_sorted(partial, list(doc_keys), ["_chunk"], "_val", "_abs")
+
+
+def fold_json_updates(requests: DataFrame, doc_keys: list[str], order_cols: list[str], value_col: str,
+                      chunk: F.Column) -> DataFrame:
+    """Fold each document's ``value_col`` JSON updates in order; returns
+    ``doc_keys`` plus ``error_json`` (the folded value as JSON text, null
+    for JSON null).  See ``fold_json_states``."""
+    return fold_json_states(requests, doc_keys, order_cols, value_col, chunk).select(
+        *doc_keys, F.col("_val").alias("error_json"))
+
+
+def combine_states(rows: DataFrame, old_abs: str, old_val: str, new_abs: str, new_val: str) -> DataFrame:
+    """Fold a newer state onto an older one, row by row (one row per
+    document): ``(_abs, _val)`` columns are added.  A missing older state
+    (null ``old_abs``) leaves the newer one as it is."""
+    out_schema = _ddl(rows, rows.columns) + ", _abs boolean, _val string"
+
+    def run(batches):
+        for pdf in batches:
+            abs_out, val_out = [], []
+            for oa, ov, na, nv in zip(pdf[old_abs], pdf[old_val], pdf[new_abs], pdf[new_val]):
+                new = (bool(na), None if nv is None else json.loads(nv))
+                if oa is None or pd.isna(oa):
+                    a, v = new
+                else:
+                    a, v = fold_pair((bool(oa), None if ov is None else json.loads(ov)), new)
+                abs_out.append(a)
+                val_out.append(None if v is None else json.dumps(v, separators=(",", ":"), ensure_ascii=False))
+            yield pdf.assign(_abs=abs_out, _val=val_out)
+
+    return rows.mapInPandas(run, out_schema)
