@@ -20,10 +20,12 @@ import json
 import os
 import time
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterator
 from typing import Any
 
+import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 class FolderTransport:
@@ -111,8 +113,8 @@ def deliver(
 ) -> None:
     """Send every request row, in ``order_cols`` order within each group of
     ``group_cols``; one task owns each group, so a document's requests never
-    race.  With no ``group_cols`` the rows are sent where they are.  Runs as
-    ``foreachPartition`` on the executors."""
+    race.  With no ``group_cols`` the rows are sent where they are.  Runs in
+    the executors' Python workers, one writer per task."""
     if group_cols:
         laid_out = requests.repartition(partitions, *group_cols) if partitions else requests.repartition(*group_cols)
         laid_out = laid_out.sortWithinPartitions(*group_cols, *order_cols)
@@ -121,16 +123,23 @@ def deliver(
         # partitioning: every task writes its own share.
         laid_out = requests
 
-    def send_partition(rows: Iterable) -> None:
+    def send_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         transport = make_transport()
         sender = BulkSender(transport, **sender_args)
+        sent = 0
         try:
-            for row in rows:
-                sender.add(row.asDict(recursive=True))
+            for pdf in batches:
+                clean = pdf.astype(object).where(pdf.notna(), None)
+                for request in clean.to_dict("records"):
+                    sender.add(request)
+                    sent += 1
             sender.flush()
         except BaseException:
             getattr(transport, "abort", transport.close)()
             raise
         transport.close()
+        yield pd.DataFrame({"sent": [sent]})
 
-    laid_out.foreachPartition(send_partition)
+    # Arrow batches carry the rows to the Python writers; the tiny count
+    # that comes back only forces the job.
+    laid_out.mapInPandas(send_partition, "sent long").agg(F.sum("sent")).collect()
