@@ -107,3 +107,31 @@ def test_incremental_ingest_equals_batch_with_late_and_replayed_records(spark, d
         got = {(r.index_name, r.doc_id): (r.dp_name, r.date_time, r.error_data)
                for r in jobs.read_documents(spark, base).collect()}
         assert got == want
+
+
+def test_session_stream_emits_closed_sessions(spark, scratch):
+    import datetime
+
+    t0 = datetime.datetime(2026, 3, 2, tzinfo=datetime.timezone.utc)
+    schema = "event_id long, ts timestamp, user_id long, event_type string"
+
+    def at(h):
+        return t0 + datetime.timedelta(hours=h)
+
+    frames = [[(1, at(0), 1, "view"), (2, at(6), 1, "Purchase ")],
+              [(3, at(12.5), 1, "view"), (4, at(1), 2, "view")],
+              [(5, at(100), 3, "view")]]
+    folder = os.path.join(scratch, "events")
+    for i, rows in enumerate(frames):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(os.path.join(folder, f"b{i}"))
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(folder + "/*")
+    out = []
+
+    def collect(batch, batch_id):
+        out.extend((r.user_id, r.events, r.purchases, (r.session_end - r.session_start).total_seconds() / 3600)
+                   for r in batch.collect())
+
+    q = (jobs.user_sessions_stream(stream).writeStream.outputMode("append").foreachBatch(collect)
+         .option("checkpointLocation", os.path.join(scratch, "ckpt")).trigger(availableNow=True).start())
+    q.awaitTermination()
+    assert sorted(out) == [(1, 1, 0, 6.0), (1, 2, 1, 12.0), (2, 1, 0, 6.0)]
