@@ -26,14 +26,31 @@ from pyspark.sql import functions as F
 SUPPORTED = ("sum", "count", "min", "max", "first", "last")
 
 
-def ordinal_bucket_width(df: DataFrame, col: str, target_buckets: int = 512) -> int:
-    """A bucket width for an integer order column (positions, ids) that
-    gives about ``target_buckets`` buckets over its whole range.  Runs one
-    small aggregate (two numbers come back)."""
-    row = df.agg(F.min(col).alias("lo"), F.max(col).alias("hi")).collect()[0]
-    if row["lo"] is None:
-        return 1
-    return max(1, (int(row["hi"]) - int(row["lo"])) // max(1, target_buckets) + 1)
+ROWS_PER_BUCKET = "spark.tidepool.scan.rowsPerBucket"
+
+
+def bucket_width(df: DataFrame, col: str | Column, rows_per_bucket: int | None = None, minimum: int = 1) -> int:
+    """A bucket width for a numeric order column (positions, ids, epoch
+    times) such that a bucket holds about ``rows_per_bucket`` rows of the
+    whole table (default: the session setting
+    ``spark.tidepool.scan.rowsPerBucket``, else one million), so no bucket
+    of any key — however hot — is larger.  The number of buckets grows with
+    the data.  Runs one aggregate over the column (three numbers come
+    back)."""
+    if rows_per_bucket is None:
+        rows_per_bucket = int(df.sparkSession.conf.get(ROWS_PER_BUCKET, "1000000"))
+    c = F.col(col) if isinstance(col, str) else col
+    row = df.agg(F.min(c).alias("lo"), F.max(c).alias("hi"), F.count(c).alias("n")).collect()[0]
+    if row["lo"] is None or not row["n"]:
+        return max(1, minimum)
+    span = int(row["hi"]) - int(row["lo"]) + 1
+    buckets = max(1, -(-int(row["n"]) // rows_per_bucket))
+    return max(minimum, -(-span // buckets))
+
+
+def ordinal_bucket_width(df: DataFrame, col: str, rows_per_bucket: int | None = None) -> int:
+    """``bucket_width`` for an integer position or id column."""
+    return bucket_width(df, col, rows_per_bucket)
 
 
 def _keyed(value: str, order: Sequence[str]) -> Column:

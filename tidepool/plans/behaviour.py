@@ -20,7 +20,6 @@ from tidepool.session import work_dir
 from tidepool.sinks.files import read_result, write_result, write_split
 from tidepool.sources.tables import read_table
 
-DAY_US = 86_400_000_000
 HOUR_US = 3_600_000_000
 
 
@@ -37,8 +36,10 @@ def _window_cols(w: str = "w"):
     return [F.col(f"{w}.start").alias("window_start"), F.col(f"{w}.end").alias("window_end")]
 
 
-def _day_bucket(col: str = "ts"):
-    return F.floor(F.unix_micros(F.col(col)) / DAY_US)
+def _time_bucket(df: DataFrame, col: str = "ts", minimum: int = 1):
+    """Buckets of a timestamp column sized to the table (``scan.bucket_width``)."""
+    micros = F.unix_micros(F.col(col))
+    return F.floor(micros / scan.bucket_width(df, micros, minimum=minimum))
 
 
 # ------------------------------------------------------------------ new-user flag and location
@@ -242,13 +243,14 @@ def user_sessions(spark: SparkSession, root: str, gap_hours: int = 6) -> DataFra
 
     The previous event time is an exclusive running maximum and the session
     start a running maximum of session-opening times, both from the
-    bucketed scan, so the hot user is split by day across tasks."""
+    bucketed scan, so the hot user is split by time across tasks."""
     gap = gap_hours * HOUR_US
     e = behaviour_events(spark, root).where(F.col("user_id").isNotNull() & F.col("ts").isNotNull()) \
         .withColumn("_t", F.unix_micros("ts"))
-    prev = scan.running(e, ["user_id"], ["_t", "event_id"], _day_bucket(), {"_prev": ("max", "_t")}, exclusive=True)
+    bucket = _time_bucket(e)
+    prev = scan.running(e, ["user_id"], ["_t", "event_id"], bucket, {"_prev": ("max", "_t")}, exclusive=True)
     opened = prev.withColumn("_open", F.when(F.col("_prev").isNull() | (F.col("_t") - F.col("_prev") > gap), F.col("_t")))
-    s = scan.running(opened, ["user_id"], ["_t", "event_id"], _day_bucket(), {"_start": ("max", "_open")})
+    s = scan.running(opened, ["user_id"], ["_t", "event_id"], bucket, {"_start": ("max", "_open")})
     return s.groupBy("user_id", "_start").agg(
         F.max("_t").alias("_end"),
         F.count(F.lit(1)).alias("events"),
@@ -268,7 +270,7 @@ def _consecutive_matches(events: DataFrame, pattern: list[str], limit_us: int, b
     so ``lead`` works inside each block and no user is one task."""
     n = len(pattern)
     e = events.withColumn("_t", F.unix_micros("ts"))
-    numbered = scan.row_numbers(e, ["user_id"], ["_t", "event_id"], _day_bucket())
+    numbered = scan.row_numbers(e, ["user_id"], ["_t", "event_id"], _time_bucket(e))
     h = scan.with_row_halo(numbered, ["user_id"], "rn", block, after=n - 1)
     w = Window.partitionBy("user_id", "_block").orderBy("rn")
     cols = {}
@@ -353,12 +355,13 @@ def over_arrival_time(spark: SparkSession, root: str, span_s: int = 60, k: int =
     e = behaviour_events(spark, root).where(F.col("user_id").isNotNull()).select(
         "event_id", "user_id", F.unix_micros("arrival_ts").alias("_a")
     )
-    bucket = F.floor(F.col("_a") / DAY_US)
+    span = span_s * 1_000_000
+    width = scan.bucket_width(e, "_a", minimum=span)
+    bucket = F.floor(F.col("_a") / width)
     e = e.withColumn("_one", F.lit(1))
     e = scan.running(e, ["user_id"], ["_a", "event_id"], bucket, {"c_rows_all": ("count", "_one")})
     e = scan.running(e, ["user_id"], ["_a"], bucket, {"c_range_all": ("count", "_one")}, frame="range")
-    span = span_s * 1_000_000
-    h = scan.with_time_halo(e, F.col("_a"), HOUR_US, span)
+    h = scan.with_time_halo(e, F.col("_a"), width, span)
     w = Window.partitionBy("user_id", "_block").orderBy("_a").rangeBetween(-span, 0)
     h = h.withColumn("c_range_1m", F.count(F.lit(1)).over(w)).where(~F.col("_halo"))
     return h.select(

@@ -20,7 +20,6 @@ from tidepool.sinks.delivery import FolderTransport, deliver
 from tidepool.sinks.files import read_result, write_result
 from tidepool.sources.tables import read_table
 
-HOUR_MS = 3_600_000
 
 
 def _readings(spark: SparkSession, root: str) -> DataFrame:
@@ -28,8 +27,9 @@ def _readings(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "sensor_readings").dropDuplicates(["seq"])
 
 
-def _time_bucket(width_ms: int = HOUR_MS):
-    return F.floor(F.col("timestamp") / width_ms)
+def _time_bucket(readings: DataFrame, minimum: int = 1):
+    """Buckets of event time sized to the table (see ``scan.bucket_width``)."""
+    return F.floor(F.col("timestamp") / scan.bucket_width(readings, "timestamp", minimum=minimum))
 
 
 # ------------------------------------------------------------------ hashes
@@ -142,7 +142,7 @@ def sensor_switch_gate(spark: SparkSession, root: str) -> DataFrame:
     ``ts + duration``; every close acts.  Opens, closes and readings are
     merged in time order (close, open, reading at equal times) and a reading
     passes when the last gate event before it is an open — a running
-    "last value" per sensor, computed split by hour.
+    "last value" per sensor, computed split into time buckets.
     """
     readings = _readings(spark, root)
     cmds = read_table(spark, root, "switch_commands").where(F.col("duration_ms") > 0)
@@ -161,8 +161,9 @@ def sensor_switch_gate(spark: SparkSession, root: str) -> DataFrame:
         F.lit(None).cast("boolean").alias("flag"), "seq", "timestamp", "temperature",
     )
     merged = gates.unionByName(reads).withColumn("_tie", F.coalesce("seq", F.lit(-1)))
+    width = scan.bucket_width(merged, "t_us")
     state = scan.running(
-        merged, keys=["id"], order=["t_us", "kind", "_tie"], bucket=F.floor(F.col("t_us") / (HOUR_MS * 1000)),
+        merged, keys=["id"], order=["t_us", "kind", "_tie"], bucket=F.floor(F.col("t_us") / width),
         aggs={"open": ("last", "flag")},
     )
     return state.where((F.col("kind") == 2) & F.col("open")).select("seq", "id", "timestamp", "temperature")
@@ -235,7 +236,7 @@ def _frame_out(df: DataFrame) -> DataFrame:
 def over_unbounded_range(spark: SparkSession, root: str) -> DataFrame:
     """Sum and minimum from the first reading up to each reading's time, ties included."""
     r = _readings(spark, root)
-    return _frame_out(scan.running(r, ["id"], ["timestamp"], _time_bucket(),
+    return _frame_out(scan.running(r, ["id"], ["timestamp"], _time_bucket(r),
                                    {"sum_temp": ("sum", "temperature"), "min_temp": ("min", "temperature")},
                                    frame="range"))
 
@@ -243,16 +244,19 @@ def over_unbounded_range(spark: SparkSession, root: str) -> DataFrame:
 def over_unbounded_rows(spark: SparkSession, root: str) -> DataFrame:
     """Sum and minimum over all earlier readings and itself in (time, seq) order."""
     r = _readings(spark, root)
-    return _frame_out(scan.running(r, ["id"], ["timestamp", "seq"], _time_bucket(),
+    return _frame_out(scan.running(r, ["id"], ["timestamp", "seq"], _time_bucket(r),
                                    {"sum_temp": ("sum", "temperature"), "min_temp": ("min", "temperature")}))
 
 
 def over_bounded_range(spark: SparkSession, root: str, span: int = 60_000) -> DataFrame:
     """Sum and minimum over the preceding ``span`` ms of event time, both
-    ends included.  Rows are bucketed by hour and copied into the next
-    bucket when they fall within ``span`` of it, so each bucket is one
-    independent window partition."""
-    r = scan.with_time_halo(_readings(spark, root), F.col("timestamp"), HOUR_MS, span)
+    ends included.  Rows are bucketed by event time (buckets sized to the
+    table, never narrower than ``span``) and copied into the next bucket
+    when they fall within ``span`` of it, so each bucket is one independent
+    window partition."""
+    readings = _readings(spark, root)
+    width = scan.bucket_width(readings, "timestamp", minimum=span)
+    r = scan.with_time_halo(readings, F.col("timestamp"), width, span)
     w = Window.partitionBy("id", "_block").orderBy("timestamp").rangeBetween(-span, 0)
     return _frame_out(
         r.withColumn("sum_temp", F.sum("temperature").over(w))
@@ -264,7 +268,8 @@ def over_bounded_range(spark: SparkSession, root: str, span: int = 60_000) -> Da
 def over_bounded_rows(spark: SparkSession, root: str, k: int = 10, block: int = 4096) -> DataFrame:
     """Sum and minimum over each reading and the ``k`` readings before it in
     (time, seq) order, computed in blocks of row numbers with a halo."""
-    r = scan.row_numbers(_readings(spark, root), ["id"], ["timestamp", "seq"], _time_bucket())
+    readings = _readings(spark, root)
+    r = scan.row_numbers(readings, ["id"], ["timestamp", "seq"], _time_bucket(readings))
     h = scan.with_row_halo(r, ["id"], "rn", block, before=k)
     w = Window.partitionBy("id", "_block").orderBy("rn").rowsBetween(-k, 0)
     return _frame_out(
@@ -280,7 +285,8 @@ def over_bounded_rows(spark: SparkSession, root: str, k: int = 10, block: int =
 def sensor_count_windows(spark: SparkSession, root: str, size: int = 5) -> DataFrame:
     """Consecutive blocks of ``size`` readings per sensor in (time, seq)
     order; only full blocks give a row."""
-    r = scan.row_numbers(_readings(spark, root), ["id"], ["timestamp", "seq"], _time_bucket())
+    readings = _readings(spark, root)
+    r = scan.row_numbers(readings, ["id"], ["timestamp", "seq"], _time_bucket(readings))
     return (
         r.withColumn("block", F.floor((F.col("rn") - 1) / size) + 1)
         .groupBy("id", "block")

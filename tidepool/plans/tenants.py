@@ -129,8 +129,9 @@ def bulk_document_requests(spark: SparkSession, root: str) -> DataFrame:
     order, with retries; returns the delivery log, one row per request,
     with each request's position within its document."""
     reqs = upsert_requests(decoded(spark, root, distinct=True))
+    micros = F.unix_micros("timestamp")
     numbered = scan.row_numbers(reqs, ["index_name", "doc_id"], ["timestamp", "partition", "offset"],
-                                F.floor(F.unix_micros("timestamp") / HOUR_US), name="pos")
+                                F.floor(micros / scan.bucket_width(reqs, micros)), name="pos")
     log = numbered.select("index_name", "doc_id", "partition", "offset", "pos",
                           F.to_json(F.struct("tenant_id", "tenant_name", "dp_name", "dp_address", "date_time",
                                              "error_data"), {"ignoreNullFields": "false"}).alias("doc"))
