@@ -49,13 +49,14 @@ def with_new_user_flag(events: DataFrame) -> DataFrame:
     """Add ``is_new`` (the client's flag, else derived: true on the user's
     first UTC day) and ``derived``.
 
-    The first day per user is a grouped minimum joined back on ``user_id``;
-    adaptive execution broadcasts the per-user table when it is small and
-    splits the hot user's partition when it is not."""
-    first = events.where(F.col("user_id").isNotNull() & F.col("ts").isNotNull()).groupBy("user_id").agg(
-        F.min(F.to_date("ts")).alias("_first_day")
-    )
-    e = events.join(first, "user_id", "left")
+    The first day per user is a group minimum attached with
+    ``scan.group_totals``: minima per (user, event-id bucket) are combined
+    per user on a small table and joined back on (user, bucket), so the
+    load-test account's rows are spread over many tasks."""
+    day = F.when(F.col("user_id").isNotNull(), F.to_date("ts"))
+    width = scan.bucket_width(events, "event_id")
+    e = scan.group_totals(events.withColumn("_day", day), ["user_id"], F.floor(F.col("event_id") / width),
+                          {"_first_day": ("min", "_day")}).drop("_day")
     derived_flag = F.when(F.col("user_id").isNotNull() & F.col("ts").isNotNull(),
                           F.to_date("ts") == F.col("_first_day"))
     return e.withColumn("derived", F.col("is_new").isNull() & derived_flag.isNotNull()).withColumn(
