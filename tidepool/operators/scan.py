@@ -167,29 +167,6 @@ def running(
     return out.drop("_kb", "_bucket", *[f"_loc_{n}" for n in aggs], *[f"_off_{n}" for n in aggs])
 
 
-def group_totals(df: DataFrame, keys: Sequence[str], bucket: Column, aggs: dict[str, tuple[str, str]]) -> DataFrame:
-    """Attach whole-group aggregates (``sum``, ``count``, ``min``, ``max``)
-    per key to every row without a join on the bare key.
-
-    Each ``(key, bucket)`` is aggregated, the bucket results are combined
-    per key on that small table, and the totals are joined back on
-    ``(key, bucket)`` — so the rows of a hot key meet their total spread
-    over as many tasks as the key has buckets."""
-    for fn, _ in aggs.values():
-        if fn not in ("sum", "count", "min", "max"):
-            raise ValueError(f"unsupported group total {fn!r}")
-    keys = list(keys)
-    data = df.withColumn("_bucket", bucket).withColumn("_kb", F.struct(*[F.col(k) for k in keys], F.col("_bucket")))
-    parts = data.groupBy("_kb").agg(
-        *[_total_expr(fn, value, []).alias(f"_tot_{name}") for name, (fn, value) in aggs.items()]
-    )
-    whole = Window.partitionBy(*[F.col(f"_kb.{k}") for k in keys]) if keys else Window.partitionBy(F.lit(0))
-    totals = parts.select(
-        "_kb", *[_offset_expr(fn, f"_tot_{name}", whole).alias(name) for name, (fn, value) in aggs.items()]
-    )
-    return data.join(totals, "_kb", "left").drop("_kb", "_bucket")
-
-
 def row_numbers(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column, name: str = "rn") -> DataFrame:
     """A 1-based row number per key in ``order`` (unique within a key),
     computed without putting a whole key in one task."""

@@ -36,10 +36,12 @@ def _window_cols(w: str = "w"):
     return [F.col(f"{w}.start").alias("window_start"), F.col(f"{w}.end").alias("window_end")]
 
 
-def _time_bucket(df: DataFrame, col: str = "ts", minimum: int = 1):
-    """Buckets of a timestamp column sized to the table (``scan.bucket_width``)."""
+def _time_bucket(spark: SparkSession, root: str, col: str = "ts", minimum: int = 1):
+    """Buckets of a timestamp column sized to the event table
+    (``scan.bucket_width`` on the stored table, a scan of one column)."""
     micros = F.unix_micros(F.col(col))
-    return F.floor(micros / scan.bucket_width(df, micros, minimum=minimum))
+    raw = read_table(spark, root, "behaviour_events")
+    return F.floor(micros / scan.bucket_width(raw, F.unix_micros(F.col(col)), minimum=minimum))
 
 
 # ------------------------------------------------------------------ new-user flag and location
@@ -49,14 +51,15 @@ def with_new_user_flag(events: DataFrame) -> DataFrame:
     """Add ``is_new`` (the client's flag, else derived: true on the user's
     first UTC day) and ``derived``.
 
-    The first day per user is a group minimum attached with
-    ``scan.group_totals``: minima per (user, event-id bucket) are combined
-    per user on a small table and joined back on (user, bucket), so the
-    load-test account's rows are spread over many tasks."""
-    day = F.when(F.col("user_id").isNotNull(), F.to_date("ts"))
-    width = scan.bucket_width(events, "event_id")
-    e = scan.group_totals(events.withColumn("_day", day), ["user_id"], F.floor(F.col("event_id") / width),
-                          {"_first_day": ("min", "_day")}).drop("_day")
+    The first day per user is a grouped minimum (combined on the map side)
+    joined back on ``user_id``.  Adaptive execution broadcasts the per-user
+    table when it is small and otherwise splits the partition of a hot user
+    (the load-test account) into several tasks, replicating its one-row
+    match, so no extra pass is paid when keys are even."""
+    first = events.where(F.col("user_id").isNotNull() & F.col("ts").isNotNull()).groupBy("user_id").agg(
+        F.min(F.to_date("ts")).alias("_first_day")
+    )
+    e = events.join(first, "user_id", "left")
     derived_flag = F.when(F.col("user_id").isNotNull() & F.col("ts").isNotNull(),
                           F.to_date("ts") == F.col("_first_day"))
     return e.withColumn("derived", F.col("is_new").isNull() & derived_flag.isNotNull()).withColumn(
@@ -248,7 +251,7 @@ def user_sessions(spark: SparkSession, root: str, gap_hours: int = 6) -> DataFra
     gap = gap_hours * HOUR_US
     e = behaviour_events(spark, root).where(F.col("user_id").isNotNull() & F.col("ts").isNotNull()) \
         .withColumn("_t", F.unix_micros("ts"))
-    bucket = _time_bucket(e)
+    bucket = _time_bucket(spark, root)
     prev = scan.running(e, ["user_id"], ["_t", "event_id"], bucket, {"_prev": ("max", "_t")}, exclusive=True)
     opened = prev.withColumn("_open", F.when(F.col("_prev").isNull() | (F.col("_t") - F.col("_prev") > gap), F.col("_t")))
     s = scan.running(opened, ["user_id"], ["_t", "event_id"], bucket, {"_start": ("max", "_open")})
@@ -262,7 +265,8 @@ def user_sessions(spark: SparkSession, root: str, gap_hours: int = 6) -> DataFra
     )
 
 
-def _consecutive_matches(events: DataFrame, pattern: list[str], limit_us: int, block: int = 8192) -> DataFrame:
+def _consecutive_matches(events: DataFrame, bucket, pattern: list[str], limit_us: int,
+                         block: int = 8192) -> DataFrame:
     """Runs of ``len(pattern)`` consecutive events per user (by ts, event_id)
     whose types equal ``pattern`` and whose span is at most ``limit_us``.
 
@@ -271,7 +275,7 @@ def _consecutive_matches(events: DataFrame, pattern: list[str], limit_us: int, b
     so ``lead`` works inside each block and no user is one task."""
     n = len(pattern)
     e = events.withColumn("_t", F.unix_micros("ts"))
-    numbered = scan.row_numbers(e, ["user_id"], ["_t", "event_id"], _time_bucket(e))
+    numbered = scan.row_numbers(e, ["user_id"], ["_t", "event_id"], bucket)
     h = scan.with_row_halo(numbered, ["user_id"], "rn", block, after=n - 1)
     w = Window.partitionBy("user_id", "_block").orderBy("rn")
     cols = {}
@@ -299,13 +303,14 @@ def login_failure_alerts(spark: SparkSession, root: str, n: int = 3, limit_s: in
     e = behaviour_events(spark, root).where(
         F.col("user_id").isNotNull() & F.col("ts").isNotNull() & F.col("event_type").isin("login_ok", "login_fail")
     )
-    return _consecutive_matches(e, ["login_fail"] * n, limit_s * 1_000_000)
+    return _consecutive_matches(e, _time_bucket(spark, root), ["login_fail"] * n, limit_s * 1_000_000)
 
 
 def view_cart_purchase_sequences(spark: SparkSession, root: str, limit_minutes: int = 30) -> DataFrame:
     """Consecutive view, cart, purchase events of a user within the limit."""
     e = behaviour_events(spark, root).where(F.col("user_id").isNotNull() & F.col("ts").isNotNull())
-    return _consecutive_matches(e, ["view", "cart", "purchase"], limit_minutes * 60_000_000)
+    return _consecutive_matches(e, _time_bucket(spark, root), ["view", "cart", "purchase"],
+                                limit_minutes * 60_000_000)
 
 
 def latest_follow_status(spark: SparkSession, root: str) -> DataFrame:
@@ -357,7 +362,7 @@ def over_arrival_time(spark: SparkSession, root: str, span_s: int = 60, k: int =
         "event_id", "user_id", F.unix_micros("arrival_ts").alias("_a")
     )
     span = span_s * 1_000_000
-    width = scan.bucket_width(e, "_a", minimum=span)
+    width = scan.bucket_width(read_table(spark, root, "behaviour_events"), F.unix_micros("arrival_ts"), minimum=span)
     bucket = F.floor(F.col("_a") / width)
     e = e.withColumn("_one", F.lit(1))
     e = scan.running(e, ["user_id"], ["_a", "event_id"], bucket, {"c_rows_all": ("count", "_one")})

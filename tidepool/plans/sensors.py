@@ -27,9 +27,14 @@ def _readings(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "sensor_readings").dropDuplicates(["seq"])
 
 
-def _time_bucket(readings: DataFrame, minimum: int = 1):
-    """Buckets of event time sized to the table (see ``scan.bucket_width``)."""
-    return F.floor(F.col("timestamp") / scan.bucket_width(readings, "timestamp", minimum=minimum))
+def _raw(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "sensor_readings")
+
+
+def _time_bucket(spark: SparkSession, root: str, minimum: int = 1):
+    """Buckets of event time sized to the table (``scan.bucket_width`` on
+    the stored table, a scan of one column)."""
+    return F.floor(F.col("timestamp") / scan.bucket_width(_raw(spark, root), "timestamp", minimum=minimum))
 
 
 # ------------------------------------------------------------------ hashes
@@ -161,7 +166,7 @@ def sensor_switch_gate(spark: SparkSession, root: str) -> DataFrame:
         F.lit(None).cast("boolean").alias("flag"), "seq", "timestamp", "temperature",
     )
     merged = gates.unionByName(reads).withColumn("_tie", F.coalesce("seq", F.lit(-1)))
-    width = scan.bucket_width(merged, "t_us")
+    width = scan.bucket_width(_raw(spark, root), F.col("timestamp") * 1000)
     state = scan.running(
         merged, keys=["id"], order=["t_us", "kind", "_tie"], bucket=F.floor(F.col("t_us") / width),
         aggs={"open": ("last", "flag")},
@@ -173,7 +178,7 @@ def sensor_switch_gate(spark: SparkSession, root: str) -> DataFrame:
 
 
 def tag_late_readings(readings: DataFrame, size_ms: int = 5000, disorder_ms: int = 3000,
-                      lateness_ms: int = 3000) -> DataFrame:
+                      lateness_ms: int = 3000, seq_width: int | None = None) -> DataFrame:
     """Mark each reading late or on time.
 
     Readings arrive in ``seq`` order; the watermark before a reading is the
@@ -182,7 +187,7 @@ def tag_late_readings(readings: DataFrame, size_ms: int = 5000, disorder_ms: int
     The running maximum over all readings is computed per seq bucket and
     combined with the bucket prefixes, so no task sees the whole stream.
     """
-    width = scan.ordinal_bucket_width(readings, "seq")
+    width = seq_width or scan.ordinal_bucket_width(readings, "seq")
     m = scan.running(readings, keys=[], order=["seq"], bucket=F.floor(F.col("seq") / width),
                      aggs={"_m": ("max", "timestamp")}, exclusive=True)
     start = F.floor(F.col("timestamp") / size_ms) * size_ms
@@ -199,7 +204,8 @@ def _window_cols(size_ms: int):
 def sensor_window_count(spark: SparkSession, root: str, size_ms: int = 5000, disorder_ms: int = 3000,
                         lateness_ms: int = 3000) -> DataFrame:
     """Readings per sensor and 5-second window, late readings dropped."""
-    tagged = tag_late_readings(_readings(spark, root), size_ms, disorder_ms, lateness_ms)
+    tagged = tag_late_readings(_readings(spark, root), size_ms, disorder_ms, lateness_ms,
+                               scan.ordinal_bucket_width(_raw(spark, root), "seq"))
     return (
         tagged.where(~F.col("late"))
         .groupBy("id", "_start")
@@ -213,7 +219,8 @@ def late_rows_side_output(spark: SparkSession, root: str, size_ms: int = 5000, d
     """The readings the windowed count drops, written as their own output
     next to the counts in one pass over the tagged readings."""
     out = work_dir(spark, "late_rows_side_output")
-    tagged = tag_late_readings(_readings(spark, root), size_ms, disorder_ms, lateness_ms)
+    tagged = tag_late_readings(_readings(spark, root), size_ms, disorder_ms, lateness_ms,
+                               scan.ordinal_bucket_width(_raw(spark, root), "seq"))
     status = F.when(F.col("late"), "late").otherwise("counted").alias("status")
     write_result(tagged.select("seq", "id", "timestamp", "temperature", "_start", status), f"{out}/tagged",
                  partition_by=["status"])
@@ -236,7 +243,7 @@ def _frame_out(df: DataFrame) -> DataFrame:
 def over_unbounded_range(spark: SparkSession, root: str) -> DataFrame:
     """Sum and minimum from the first reading up to each reading's time, ties included."""
     r = _readings(spark, root)
-    return _frame_out(scan.running(r, ["id"], ["timestamp"], _time_bucket(r),
+    return _frame_out(scan.running(r, ["id"], ["timestamp"], _time_bucket(spark, root),
                                    {"sum_temp": ("sum", "temperature"), "min_temp": ("min", "temperature")},
                                    frame="range"))
 
@@ -244,7 +251,7 @@ def over_unbounded_range(spark: SparkSession, root: str) -> DataFrame:
 def over_unbounded_rows(spark: SparkSession, root: str) -> DataFrame:
     """Sum and minimum over all earlier readings and itself in (time, seq) order."""
     r = _readings(spark, root)
-    return _frame_out(scan.running(r, ["id"], ["timestamp", "seq"], _time_bucket(r),
+    return _frame_out(scan.running(r, ["id"], ["timestamp", "seq"], _time_bucket(spark, root),
                                    {"sum_temp": ("sum", "temperature"), "min_temp": ("min", "temperature")}))
 
 
@@ -255,7 +262,7 @@ def over_bounded_range(spark: SparkSession, root: str, span: int = 60_000) -> Da
     when they fall within ``span`` of it, so each bucket is one independent
     window partition."""
     readings = _readings(spark, root)
-    width = scan.bucket_width(readings, "timestamp", minimum=span)
+    width = scan.bucket_width(_raw(spark, root), "timestamp", minimum=span)
     r = scan.with_time_halo(readings, F.col("timestamp"), width, span)
     w = Window.partitionBy("id", "_block").orderBy("timestamp").rangeBetween(-span, 0)
     return _frame_out(
@@ -269,7 +276,7 @@ def over_bounded_rows(spark: SparkSession, root: str, k: int = 10, block: int =
     """Sum and minimum over each reading and the ``k`` readings before it in
     (time, seq) order, computed in blocks of row numbers with a halo."""
     readings = _readings(spark, root)
-    r = scan.row_numbers(readings, ["id"], ["timestamp", "seq"], _time_bucket(readings))
+    r = scan.row_numbers(readings, ["id"], ["timestamp", "seq"], _time_bucket(spark, root))
     h = scan.with_row_halo(r, ["id"], "rn", block, before=k)
     w = Window.partitionBy("id", "_block").orderBy("rn").rowsBetween(-k, 0)
     return _frame_out(
@@ -286,7 +293,7 @@ def sensor_count_windows(spark: SparkSession, root: str, size: int = 5) -> DataF
     """Consecutive blocks of ``size`` readings per sensor in (time, seq)
     order; only full blocks give a row."""
     readings = _readings(spark, root)
-    r = scan.row_numbers(readings, ["id"], ["timestamp", "seq"], _time_bucket(readings))
+    r = scan.row_numbers(readings, ["id"], ["timestamp", "seq"], _time_bucket(spark, root))
     return (
         r.withColumn("block", F.floor((F.col("rn") - 1) / size) + 1)
         .groupBy("id", "block")
@@ -312,7 +319,7 @@ def sensor_average_changelog(spark: SparkSession, root: str) -> DataFrame:
     """
     r = _readings(spark, root).withColumn("_has", F.col("temperature").isNotNull().cast("bigint")) \
         .withColumn("_one", F.lit(1))
-    width = scan.ordinal_bucket_width(r, "seq")
+    width = scan.ordinal_bucket_width(_raw(spark, root), "seq")
     bucket = F.floor(F.col("seq") / width)
     s = scan.running(r, ["id"], ["seq"], bucket,
                      {"_sum": ("sum", "temperature"), "_cnt": ("sum", "_has"), "_rn": ("count", "_one")})

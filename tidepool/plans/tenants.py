@@ -131,7 +131,7 @@ def bulk_document_requests(spark: SparkSession, root: str) -> DataFrame:
     reqs = upsert_requests(decoded(spark, root, distinct=True))
     micros = F.unix_micros("timestamp")
     numbered = scan.row_numbers(reqs, ["index_name", "doc_id"], ["timestamp", "partition", "offset"],
-                                F.floor(micros / scan.bucket_width(reqs, micros)), name="pos")
+                                F.floor(micros / scan.bucket_width(_topic(spark, root), micros)), name="pos")
     log = numbered.select("index_name", "doc_id", "partition", "offset", "pos",
                           F.to_json(F.struct("tenant_id", "tenant_name", "dp_name", "dp_address", "date_time",
                                              "error_data"), {"ignoreNullFields": "false"}).alias("doc"))
