@@ -116,11 +116,11 @@ def test_registered_functions(spark):
 def test_text_folder_reader_descends_into_folders(spark, scratch):
     os.makedirs(os.path.join(scratch, "w", "1"))
     with open(os.path.join(scratch, "w", "top.txt"), "w") as fh:
-        fh.write("pk,flink\n\npk\n")
+        fh.write("pk,stream\n\npk\n")
     with open(os.path.join(scratch, "w", "1", "a.txt"), "w") as fh:
         fh.write("a,b")
     rows = sorted((os.path.basename(r.path), r.line_no, r.value) for r in read_text_lines(spark, os.path.join(scratch, "w")).collect())
-    assert rows == [("a.txt", 1, "a,b"), ("top.txt", 1, "pk,flink"), ("top.txt", 2, ""), ("top.txt", 3, "pk")]
+    assert rows == [("a.txt", 1, "a,b"), ("top.txt", 1, "pk,stream"), ("top.txt", 2, ""), ("top.txt", 3, "pk")]
 
 
 def test_sequence_and_ranges(spark):

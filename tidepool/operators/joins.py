@@ -1,4 +1,4 @@
-"""Joins the reference programs need beyond plain equi-joins: range lookup
+"""Joins beyond plain equi-joins: range lookup
 (IP blocks), interval joins, window joins and versioned (as-of) lookups.
 
 Small lookup tables are broadcast only after their row count is checked

@@ -240,7 +240,7 @@ def idempotent_sql_table_write(spark: SparkSession, root: str, batches: int = 4)
     return table.read()
 
 
-# Reference SQL over the same tables (DuckDB dialect).
+# Result SQL for DuckDB over the same tables; the tests compare each job with it.
 
 PARSED_ACCESS_LINES_SQL = """
 WITH f AS (

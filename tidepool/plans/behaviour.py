@@ -484,7 +484,7 @@ def apply_versioned_rules(spark: SparkSession, root: str) -> DataFrame:
     return match_rules(behaviour_events(spark, root), read_table(spark, root, "event_rules"))
 
 
-# Reference SQL over the same tables (DuckDB dialect).
+# Result SQL for DuckDB over the same tables; the tests compare each job with it.
 
 EVENTS_SQL = """
 SELECT * REPLACE (lower(trim(event_type)) AS event_type)

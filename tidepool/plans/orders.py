@@ -83,7 +83,7 @@ def sql_catalog_group_window(spark: SparkSession, root: str, source: str = "tide
     return spark.read.table(target)
 
 
-# Reference SQL over the same tables (DuckDB dialect).
+# Result SQL for DuckDB over the same tables; the tests compare each job with it.
 
 ORDER_TIMEOUTS_SQL = """
 WITH c AS (SELECT order_id, arg_min(user_id, (ts, event_id)) AS user_id, MIN(ts) AS created_ts

@@ -398,7 +398,7 @@ def latest_sensor_value_hash(spark: SparkSession, root: str, hash_name: str = "s
     return spark.read.schema("hash string, field string, value string").json(f"{out}/store")
 
 
-# Reference SQL over the same tables (DuckDB dialect).
+# Result SQL for DuckDB over the same tables; the tests compare each job with it.
 
 _DISTINCT_READINGS = "(SELECT DISTINCT * FROM sensor_readings)"
 

@@ -173,7 +173,7 @@ def tenant_alarm_summary(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-# Reference SQL over the same tables (DuckDB dialect).
+# Result SQL for DuckDB over the same tables; the tests compare each job with it.
 
 DECODED_SQL = """
 WITH t AS (SELECT partition, "offset", "timestamp", try(decode(value)) AS s FROM tenant_topic),

@@ -70,7 +70,7 @@ def web_visitors_by_province(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("requests"), F.countDistinct("client").alias("clients"))
 
 
-# Reference SQL over the same tables (DuckDB dialect).
+# Result SQL for DuckDB over the same tables; the tests compare each job with it.
 
 PARSED_SERVER_LOG_SQL = """
 WITH m AS (
