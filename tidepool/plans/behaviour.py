@@ -9,7 +9,7 @@ per-user ordered work goes through ``operators.scan``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidepool.functions.network import ipv4_to_number
@@ -23,13 +23,18 @@ from tidepool.sources.tables import read_table
 HOUR_US = 3_600_000_000
 
 
-def behaviour_events(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct events with a normalised ``event_type``."""
-    return (
-        read_table(spark, root, "behaviour_events")
-        .dropDuplicates(["event_id"])
-        .withColumn("event_type", F.lower(F.trim("event_type")))
-    )
+def behaviour_events(spark: SparkSession, root: str, where: Column | None = None) -> DataFrame:
+    """Distinct events with a normalised ``event_type``, optionally only
+    those matching ``where``.
+
+    Copies of an event are identical rows, so a row condition gives the
+    same result before or after removing copies; it is applied first, where
+    its null checks reach the parquet scan and fewer rows are shuffled by
+    ``event_id``."""
+    events = read_table(spark, root, "behaviour_events").withColumn("event_type", F.lower(F.trim("event_type")))
+    if where is not None:
+        events = events.where(where)
+    return events.dropDuplicates(["event_id"])
 
 
 def _window_cols(w: str = "w"):
@@ -174,7 +179,7 @@ def behaviour_daily_report(spark: SparkSession, root: str) -> DataFrame:
 def sliding_top_products(spark: SparkSession, root: str, n: int = 3, size: str = "5 minutes",
                          slide: str = "1 minute") -> DataFrame:
     """Top ``n`` (category, product) per event type in sliding windows."""
-    e = behaviour_events(spark, root).where(F.col("ts").isNotNull() & F.col("product").isNotNull())
+    e = behaviour_events(spark, root, F.col("ts").isNotNull() & F.col("product").isNotNull())
     counts = e.groupBy(F.window("ts", size, slide).alias("w"), "event_type", "category", "product").agg(
         F.count(F.lit(1)).alias("cnt")
     )
@@ -188,7 +193,7 @@ def sliding_top_products(spark: SparkSession, root: str, n: int = 3, size: str =
 
 def sliding_type_counts(spark: SparkSession, root: str, size: str = "1 hour", slide: str = "15 minutes") -> DataFrame:
     """Events per type in one-hour windows sliding every quarter hour."""
-    e = behaviour_events(spark, root).where(F.col("ts").isNotNull() & F.col("event_type").isNotNull())
+    e = behaviour_events(spark, root, F.col("ts").isNotNull() & F.col("event_type").isNotNull())
     return e.groupBy(F.window("ts", size, slide).alias("w"), "event_type").agg(
         F.count(F.lit(1)).alias("events")
     ).select(*_window_cols(), "event_type", "events")
@@ -196,7 +201,7 @@ def sliding_type_counts(spark: SparkSession, root: str, size: str = "1 hour", sl
 
 def arrival_time_windows(spark: SparkSession, root: str) -> DataFrame:
     """Events per type in hourly windows of arrival time."""
-    e = behaviour_events(spark, root).where(F.col("event_type").isNotNull())
+    e = behaviour_events(spark, root, F.col("event_type").isNotNull())
     return e.groupBy(F.window("arrival_ts", "1 hour").alias("w"), "event_type").agg(
         F.count(F.lit(1)).alias("events")
     ).select(*_window_cols(), "event_type", "events")
@@ -204,7 +209,7 @@ def arrival_time_windows(spark: SparkSession, root: str) -> DataFrame:
 
 def hourly_totals_all_keys(spark: SparkSession, root: str) -> DataFrame:
     """Events and distinct users per hour over the whole stream."""
-    e = behaviour_events(spark, root).where(F.col("ts").isNotNull())
+    e = behaviour_events(spark, root, F.col("ts").isNotNull())
     return e.groupBy(F.window("ts", "1 hour").alias("w")).agg(
         F.count(F.lit(1)).alias("events"), F.countDistinct("user_id").alias("users")
     ).select(*_window_cols(), "events", "users")
@@ -231,7 +236,7 @@ def unique_visitors_hourly_approx(spark: SparkSession, root: str, k: int = 4096)
 
 def channel_stats(spark: SparkSession, root: str) -> DataFrame:
     """Events per hour by channel and type, and per hour and type over all channels."""
-    e = behaviour_events(spark, root).where(F.col("ts").isNotNull() & F.col("event_type").isNotNull()) \
+    e = behaviour_events(spark, root, F.col("ts").isNotNull() & F.col("event_type").isNotNull()) \
         .withColumn("window_start", F.date_trunc("hour", "ts"))
     g = e.groupingSets([["window_start", "channel", "event_type"], ["window_start", "event_type"]],
                        "window_start", "channel", "event_type").agg(
@@ -249,7 +254,7 @@ def user_sessions(spark: SparkSession, root: str, gap_hours: int = 6) -> DataFra
     start a running maximum of session-opening times, both from the
     bucketed scan, so the hot user is split by time across tasks."""
     gap = gap_hours * HOUR_US
-    e = behaviour_events(spark, root).where(F.col("user_id").isNotNull() & F.col("ts").isNotNull()) \
+    e = behaviour_events(spark, root, F.col("user_id").isNotNull() & F.col("ts").isNotNull()) \
         .withColumn("_t", F.unix_micros("ts"))
     bucket = _time_bucket(spark, root)
     prev = scan.running(e, ["user_id"], ["_t", "event_id"], bucket, {"_prev": ("max", "_t")}, exclusive=True)
@@ -300,7 +305,7 @@ def _consecutive_matches(events: DataFrame, bucket, pattern: list[str], limit_us
 def login_failure_alerts(spark: SparkSession, root: str, n: int = 3, limit_s: int = 60) -> DataFrame:
     """Every run of ``n`` consecutive failed logins of a user within
     ``limit_s`` seconds; successful logins break runs, other events do not."""
-    e = behaviour_events(spark, root).where(
+    e = behaviour_events(spark, root,
         F.col("user_id").isNotNull() & F.col("ts").isNotNull() & F.col("event_type").isin("login_ok", "login_fail")
     )
     return _consecutive_matches(e, _time_bucket(spark, root), ["login_fail"] * n, limit_s * 1_000_000)
@@ -308,14 +313,14 @@ def login_failure_alerts(spark: SparkSession, root: str, n: int = 3, limit_s: in
 
 def view_cart_purchase_sequences(spark: SparkSession, root: str, limit_minutes: int = 30) -> DataFrame:
     """Consecutive view, cart, purchase events of a user within the limit."""
-    e = behaviour_events(spark, root).where(F.col("user_id").isNotNull() & F.col("ts").isNotNull())
+    e = behaviour_events(spark, root, F.col("user_id").isNotNull() & F.col("ts").isNotNull())
     return _consecutive_matches(e, _time_bucket(spark, root), ["view", "cart", "purchase"],
                                 limit_minutes * 60_000_000)
 
 
 def latest_follow_status(spark: SparkSession, root: str) -> DataFrame:
     """Final follow or unfollow status per (user, target) by event time."""
-    e = behaviour_events(spark, root).where(
+    e = behaviour_events(spark, root,
         F.col("event_type").isin("follow", "unfollow") & F.col("user_id").isNotNull()
         & F.col("target_id").isNotNull() & F.col("ts").isNotNull()
     )
@@ -332,7 +337,7 @@ def user_state_profile(spark: SparkSession, root: str, recent: int = 5) -> DataF
     Totals come from a two-level aggregation (user and type, then user);
     the recent types from ``row_number() <= recent``, which is limited per
     task before the shuffle, so neither part gathers a user's events."""
-    e = behaviour_events(spark, root).where(F.col("user_id").isNotNull() & F.col("ts").isNotNull())
+    e = behaviour_events(spark, root, F.col("user_id").isNotNull() & F.col("ts").isNotNull())
     by_type = e.groupBy("user_id", "event_type").agg(
         F.count(F.lit(1)).alias("_n"),
         F.sum("amount").alias("_spend"),
@@ -358,7 +363,7 @@ def user_state_profile(spark: SparkSession, root: str, recent: int = 5) -> DataF
 
 def over_arrival_time(spark: SparkSession, root: str, span_s: int = 60, k: int = 10) -> DataFrame:
     """Per user, counts over four frames ordered by arrival time."""
-    e = behaviour_events(spark, root).where(F.col("user_id").isNotNull()).select(
+    e = behaviour_events(spark, root, F.col("user_id").isNotNull()).select(
         "event_id", "user_id", F.unix_micros("arrival_ts").alias("_a")
     )
     span = span_s * 1_000_000
@@ -380,7 +385,7 @@ def over_arrival_time(spark: SparkSession, root: str, span_s: int = 60, k: int =
 
 
 def _clicks_and_purchases(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    e = behaviour_events(spark, root).where(F.col("user_id").isNotNull() & F.col("ts").isNotNull())
+    e = behaviour_events(spark, root, F.col("user_id").isNotNull() & F.col("ts").isNotNull())
     return e.where(F.col("event_type") == "click"), e.where(F.col("event_type") == "purchase")
 
 
@@ -395,7 +400,7 @@ def window_join_click_purchase(spark: SparkSession, root: str) -> DataFrame:
 def interval_join_view_purchase(spark: SparkSession, root: str, within_hours: int = 1) -> DataFrame:
     """Pairs of a product view and the same user's purchase of that product
     within the following hour, both bounds included."""
-    e = behaviour_events(spark, root).where(
+    e = behaviour_events(spark, root,
         F.col("user_id").isNotNull() & F.col("ts").isNotNull() & F.col("product").isNotNull()
     )
     views = e.where(F.col("event_type") == "view").select(

@@ -8,7 +8,7 @@ through ``operators.scan`` so that the hot sensor is split across tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidepool.functions.hashing import scaled_hash
@@ -22,9 +22,13 @@ from tidepool.sources.tables import read_table
 
 
 
-def _readings(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct readings (one per seq)."""
-    return read_table(spark, root, "sensor_readings").dropDuplicates(["seq"])
+def _readings(spark: SparkSession, root: str, where: Column | None = None) -> DataFrame:
+    """Distinct readings (one per seq), optionally only those matching
+    ``where``; copies are identical, so the condition is applied first."""
+    readings = read_table(spark, root, "sensor_readings")
+    if where is not None:
+        readings = readings.where(where)
+    return readings.dropDuplicates(["seq"])
 
 
 def _raw(spark: SparkSession, root: str) -> DataFrame:
@@ -123,7 +127,7 @@ def sensor_minute_stats(spark: SparkSession, root: str, size: str = "1 minute")
 
 def sensor_hourly_median(spark: SparkSession, root: str) -> DataFrame:
     """All readings of each sensor and hour, in time order, and their median."""
-    r = _readings(spark, root).where(F.col("temperature").isNotNull()).withColumn(
+    r = _readings(spark, root, F.col("temperature").isNotNull()).withColumn(
         "ts", F.timestamp_millis("timestamp")
     )
     return (
