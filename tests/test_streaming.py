@@ -135,3 +135,18 @@ def test_session_stream_emits_closed_sessions(spark, scratch):
          .option("checkpointLocation", os.path.join(scratch, "ckpt")).trigger(availableNow=True).start())
     q.awaitTermination()
     assert sorted(out) == [(1, 1, 0, 6.0), (1, 2, 1, 12.0), (2, 1, 0, 6.0)]
+
+
+def test_gate_stream_equals_batch(spark, data_dir, scratch):
+    from tidepool.plans import sensors
+
+    root = os.path.join(data_dir, "sf0.01")
+    readings = spark.read.parquet(f"{root}/sensor_readings.parquet")
+    folder = os.path.join(scratch, "readings")
+    for i in range(3):
+        readings.where(F.pmod("seq", F.lit(3)) == i).coalesce(1).write.parquet(os.path.join(folder, f"b{i}"))
+    stream = spark.readStream.schema(readings.schema).option("maxFilesPerTrigger", 1).parquet(folder + "/*")
+    out = os.path.join(scratch, "out")
+    jobs.run_gate_stream(stream, f"{root}/switch_commands.parquet", out, os.path.join(scratch, "ckpt"))
+    got = sorted(r.seq for r in spark.read.parquet(out).collect())
+    assert got == sorted(r.seq for r in sensors.sensor_switch_gate(spark, root).collect())

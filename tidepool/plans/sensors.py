@@ -144,40 +144,42 @@ def sensor_hourly_median(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------------ gate
 
 
-def sensor_switch_gate(spark: SparkSession, root: str) -> DataFrame:
+def gate_readings(readings: DataFrame, commands: DataFrame, width_us: int) -> DataFrame:
     """Readings that arrive while their sensor's gate is open.
 
     Each command opens its sensor's gate at ``ts`` and closes it at
     ``ts + duration``; every close acts.  Opens, closes and readings are
     merged in time order (close, open, reading at equal times) and a reading
     passes when the last gate event before it is an open — a running
-    "last value" per sensor, computed split into time buckets.
+    "last value" per sensor, computed split into time buckets of
+    ``width_us``.  Readings never change the gate, so a stream of readings
+    can be checked batch by batch against the command table.
     """
-    readings = _readings(spark, root)
-    cmds = read_table(spark, root, "switch_commands").where(F.col("duration_ms") > 0)
+    cmds = commands.where(F.col("duration_ms") > 0)
     open_us = F.unix_micros("ts")
-    gates = cmds.select(
-        "id", open_us.alias("t_us"), F.lit(1).alias("kind"), F.lit(True).alias("flag"),
-        F.lit(None).cast("bigint").alias("seq"), F.lit(None).cast("bigint").alias("timestamp"),
-        F.lit(None).cast("double").alias("temperature"),
-    ).unionByName(cmds.select(
-        "id", (open_us + F.col("duration_ms") * 1000).alias("t_us"), F.lit(0).alias("kind"),
-        F.lit(False).alias("flag"), F.lit(None).cast("bigint").alias("seq"),
-        F.lit(None).cast("bigint").alias("timestamp"), F.lit(None).cast("double").alias("temperature"),
-    ))
+    none = [F.lit(None).cast("bigint").alias("seq"), F.lit(None).cast("bigint").alias("timestamp"),
+            F.lit(None).cast("double").alias("temperature")]
+    gates = cmds.select("id", open_us.alias("t_us"), F.lit(1).alias("kind"), F.lit(True).alias("flag"), *none) \
+        .unionByName(cmds.select("id", (open_us + F.col("duration_ms") * 1000).alias("t_us"), F.lit(0).alias("kind"),
+                                 F.lit(False).alias("flag"), *none))
     reads = readings.select(
         "id", (F.col("timestamp") * 1000).alias("t_us"), F.lit(2).alias("kind"),
         F.lit(None).cast("boolean").alias("flag"), "seq", "timestamp", "temperature",
     )
     merged = gates.unionByName(reads).withColumn("_tie", F.coalesce("seq", F.lit(-1)))
-    width = scan.bucket_width(_raw(spark, root), F.col("timestamp") * 1000)
     state = scan.running(
-        merged, keys=["id"], order=["t_us", "kind", "_tie"], bucket=F.floor(F.col("t_us") / width),
+        merged, keys=["id"], order=["t_us", "kind", "_tie"], bucket=F.floor(F.col("t_us") / width_us),
         aggs={"open": ("last", "flag")},
     )
     return state.where((F.col("kind") == 2) & F.col("open")).select("seq", "id", "timestamp", "temperature")
 
 
+def sensor_switch_gate(spark: SparkSession, root: str) -> DataFrame:
+    """Readings that pass their sensor's switch gate (see ``gate_readings``)."""
+    width = scan.bucket_width(_raw(spark, root), F.col("timestamp") * 1000)
+    return gate_readings(_readings(spark, root), read_table(spark, root, "switch_commands"), width)
+
+
 # ------------------------------------------------------------------ event-time windows with lateness
 
 
