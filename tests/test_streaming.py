@@ -150,3 +150,27 @@ def test_gate_stream_equals_batch(spark, data_dir, scratch):
     jobs.run_gate_stream(stream, f"{root}/switch_commands.parquet", out, os.path.join(scratch, "ckpt"))
     got = sorted(r.seq for r in spark.read.parquet(out).collect())
     assert got == sorted(r.seq for r in sensors.sensor_switch_gate(spark, root).collect())
+
+
+def test_late_rows_side_stream(spark, scratch):
+    from tidepool.streaming.state import late_readings_stream
+
+    folder = os.path.join(scratch, "readings")
+    schema = "seq long, id string, timestamp long, temperature double"
+    seq = 0
+    for i, secs in enumerate([[1, 4], [9], [2], [12], [13], [3]]):
+        rows = []
+        for s in secs:
+            seq += 1
+            rows.append((seq, "k", s * 1000, None))
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(os.path.join(folder, f"b{i}"))
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(folder + "/*")
+    late = []
+
+    def collect(batch, batch_id):
+        late.extend(r.seq for r in batch.collect())
+
+    q = (late_readings_stream(stream).writeStream.outputMode("append").foreachBatch(collect)
+         .option("checkpointLocation", os.path.join(scratch, "ckpt")).trigger(availableNow=True).start())
+    q.awaitTermination()
+    assert late == [7]

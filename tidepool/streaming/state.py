@@ -142,3 +142,39 @@ def average_changelog_stream(readings: DataFrame) -> DataFrame:
     return readings.select("id", "seq", "temperature").groupBy("id").applyInPandasWithState(
         _average_changelog, schema, state, "append", GroupStateTimeout.NoTimeout
     )
+
+
+# ------------------------------------------------------------------ late rows as a side output
+
+
+def _late_rows(size_ms: int, lateness_ms: int):
+    def run(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        wm = state.getCurrentWatermarkMs()
+        for pdf in batches:
+            start = (pdf["timestamp"] // size_ms) * size_ms
+            late = pdf[(wm > 0) & (wm >= start + size_ms + lateness_ms)]
+            if len(late):
+                yield late.assign(window_start_ms=(late["timestamp"] // size_ms) * size_ms)[
+                    ["seq", "id", "timestamp", "temperature", "window_start_ms"]]
+
+    return run
+
+
+def late_readings_stream(readings: DataFrame, size_ms: int = 5000, disorder: str = "3 seconds",
+                         lateness_ms: int = 3000) -> DataFrame:
+    """The readings a windowed count drops as too late, as their own stream.
+
+    The rows are watermarked with the disorder bound; a keyed-state
+    function without timeouts sees every row, including those the windowed
+    count's late filter removes, and compares each row's window end plus
+    the allowed lateness with the current watermark."""
+    schema = "seq long, id string, timestamp long, temperature double, window_start_ms long"
+    return (
+        readings.withColumn("ts", F.timestamp_millis("timestamp"))
+        .withWatermark("ts", disorder)
+        .groupBy("id")
+        .applyInPandasWithState(_late_rows(size_ms, lateness_ms), schema, "unused int", "append",
+                                GroupStateTimeout.NoTimeout)
+        .withColumn("window_start", F.timestamp_millis("window_start_ms"))
+        .drop("window_start_ms")
+    )
