@@ -132,3 +132,21 @@ def test_average_changelog_stream_matches_batch(spark, scratch, data_dir):
     got = sorted(_drain(average_changelog_stream(stream), scratch), key=repr)
     want = sorted((tuple(r) for r in sensors.sensor_average_changelog(spark, root).collect()), key=repr)
     assert got == want
+
+
+def test_count_windows_stream_matches_batch_when_arrival_is_in_time_order(spark, scratch, data_dir):
+    from tidepool.streaming.state import count_windows_stream
+
+    root = os.path.join(data_dir, "sf0.001")
+    readings = spark.read.parquet(f"{root}/sensor_readings.parquet").dropDuplicates(["seq"])
+    bounds = readings.agg(F.min("timestamp"), F.max("timestamp")).first()
+    step = (bounds[1] - bounds[0]) // 3 + 1
+    folder = os.path.join(scratch, "in")
+    for i in range(3):
+        lo = bounds[0] + i * step
+        readings.where((F.col("timestamp") >= lo) & (F.col("timestamp") < lo + step)).coalesce(1).write.parquet(
+            os.path.join(folder, f"b{i}"))
+    stream = spark.readStream.schema(readings.schema).option("maxFilesPerTrigger", 1).parquet(folder + "/*")
+    got = sorted(_drain(count_windows_stream(stream), scratch), key=repr)
+    want = sorted((tuple(r) for r in sensors.sensor_count_windows(spark, root).collect()), key=repr)
+    assert got == want

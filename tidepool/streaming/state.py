@@ -178,3 +178,36 @@ def late_readings_stream(readings: DataFrame, size_ms: int = 5000, disorder: str
         .withColumn("window_start", F.timestamp_millis("window_start_ms"))
         .drop("window_start_ms")
     )
+
+
+# ------------------------------------------------------------------ count windows
+
+
+def _count_blocks(size: int):
+    def run(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        blocks, pending = (int(state.get[0]), json.loads(state.get[1])) if state.exists else (0, [])
+        frames = [b for b in batches]
+        if frames:
+            pdf = pd.concat(frames).sort_values(["timestamp", "seq"], kind="stable")
+            pending += [[int(s), None if pd.isna(t) else float(t)] for s, t in zip(pdf["seq"], pdf["temperature"])]
+        out = []
+        while len(pending) >= size:
+            chunk, pending = pending[:size], pending[size:]
+            blocks += 1
+            temps = [t for _, t in chunk if t is not None]
+            out.append((key[0], blocks, chunk[0][0], chunk[-1][0], sum(temps) if temps else None))
+        state.update((blocks, json.dumps(pending)))
+        if out:
+            yield pd.DataFrame(out, columns=["id", "block", "first_seq", "last_seq", "sum_temp"])
+
+    return run
+
+
+def count_windows_stream(readings: DataFrame, size: int = 5) -> DataFrame:
+    """Blocks of ``size`` consecutive readings per sensor on a stream, in
+    arrival order across micro-batches (time order within a batch); only
+    full blocks are emitted, the rest wait in keyed state."""
+    schema = "id string, block long, first_seq long, last_seq long, sum_temp double"
+    return readings.select("id", "seq", "timestamp", "temperature").groupBy("id").applyInPandasWithState(
+        _count_blocks(size), schema, "blocks long, pending string", "append", GroupStateTimeout.NoTimeout
+    )
