@@ -287,3 +287,12 @@ def test_route_hosts_places_rows(spark, scratch):
     import pytest
     with pytest.raises(ValueError):
         access.route_hosts_to_partitions(spark, root, n=3)
+
+
+def test_hourly_merge_skips_bad_dates_and_keeps_null_host(spark, scratch):
+    rows = [(1, "202603021200", "h", 1), (2, "2026x", "h", 2), (3, None, None, None), (4, "202603021259", None, 5),
+            (5, "202603021201", "h", None)]
+    root = write_tables(spark, scratch, {"access_log": (rows, "id long, date string, host string, port int")})
+    got = rows_of(access.idempotent_sql_table_write(spark, root, batches=2))
+    noon = datetime.datetime(2026, 3, 2, 12, 0)
+    assert got == sorted([("h", noon, 1, 2), (None, noon, 5, 1)], key=repr)

@@ -224,7 +224,7 @@ def idempotent_sql_table_write(spark: SparkSession, root: str, batches: int = 4)
     """Hourly per-host totals merged batch by batch into a keyed table; the
     last batch is delivered twice to show a replay changes nothing."""
     log = _access_log(spark, root)
-    hour = F.date_trunc("hour", F.to_timestamp("date", "yyyyMMddHHmm"))
+    hour = F.date_trunc("hour", F.try_to_timestamp(F.col("date"), F.lit("yyyyMMddHHmm")))
     rows = log.select("id", "host", hour.alias("hour"), F.coalesce("port", F.lit(0)).cast("bigint").alias("port")) \
         .where(F.col("hour").isNotNull())
     bounds = log.agg(F.min("id"), F.max("id")).collect()[0]
