@@ -211,3 +211,57 @@ def count_windows_stream(readings: DataFrame, size: int = 5) -> DataFrame:
     return readings.select("id", "seq", "timestamp", "temperature").groupBy("id").applyInPandasWithState(
         _count_blocks(size), schema, "blocks long, pending string", "append", GroupStateTimeout.NoTimeout
     )
+
+
+# ------------------------------------------------------------------ OVER frames in event-time order
+
+
+def _ordered_running(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    if state.exists:
+        buffered_s, total, count, minimum, last_ts, last_seq = state.get
+        buffered = [tuple(x) for x in json.loads(buffered_s)]
+    else:
+        buffered, total, count, minimum, last_ts, last_seq = [], None, 0, None, None, None
+    late = []
+    for pdf in batches:
+        for seq, ts, temp in zip(pdf["seq"], pdf["timestamp"], pdf["temperature"]):
+            row = (int(ts), int(seq), None if pd.isna(temp) else float(temp))
+            if last_ts is not None and (row[0], row[1]) <= (last_ts, last_seq):
+                late.append(row)
+            else:
+                buffered.append(row)
+    wm = state.getCurrentWatermarkMs()
+    buffered.sort()
+    out = []
+    while buffered and buffered[0][0] <= wm:
+        ts, seq, temp = buffered.pop(0)
+        if temp is not None:
+            total = temp if total is None else total + temp
+            minimum = temp if minimum is None else min(minimum, temp)
+            count += 1
+        last_ts, last_seq = ts, seq
+        out.append((seq, key[0], ts, total, minimum))
+    if buffered:
+        state.setTimeoutTimestamp(max(buffered[0][0], wm + 1))
+    state.update((json.dumps(buffered), total, count, minimum, last_ts, last_seq))
+    if out:
+        yield pd.DataFrame(out, columns=["seq", "id", "timestamp", "sum_temp", "min_temp"])
+
+
+def running_over_event_time_stream(readings: DataFrame, delay: str = "1 hour") -> DataFrame:
+    """Per sensor, the sum and minimum over all earlier readings and itself
+    in (event time, seq) order, on a stream.
+
+    Readings are held in keyed state until the watermark (``delay`` behind
+    the newest event time) passes them, then released in order and folded
+    into the running sum and minimum; an event-time timer releases a key's
+    readings when no new data comes for it.  A reading older than one
+    already released is too late for its place and is not emitted."""
+    schema = "seq long, id string, timestamp long, sum_temp double, min_temp double"
+    state = "buffered string, total double, count long, minimum double, last_ts long, last_seq long"
+    return (
+        readings.withColumn("_ts", F.timestamp_millis("timestamp"))
+        .withWatermark("_ts", delay)
+        .groupBy("id")
+        .applyInPandasWithState(_ordered_running, schema, state, "append", GroupStateTimeout.EventTimeTimeout)
+    )
