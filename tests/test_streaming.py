@@ -174,3 +174,22 @@ def test_late_rows_side_stream(spark, scratch):
          .option("checkpointLocation", os.path.join(scratch, "ckpt")).trigger(availableNow=True).start())
     q.awaitTermination()
     assert late == [7]
+
+
+def test_sql_over_a_stream_view(spark, scratch):
+    folder = os.path.join(scratch, "readings")
+    schema = "seq long, id string, timestamp long, temperature double"
+    spark.createDataFrame([(1, "sensor_1", 1, 20.5), (2, "sensor_2", 2, None)], schema).coalesce(1).write.parquet(
+        os.path.join(folder, "b0"))
+    stream = spark.readStream.schema(schema).parquet(folder + "/*")
+    out = jobs.sensor_view_stream(stream)
+    assert out.isStreaming
+    got = []
+
+    def collect(batch, batch_id):
+        got.extend((r.id, r.hash_value) for r in batch.collect())
+
+    q = (out.writeStream.foreachBatch(collect).option("checkpointLocation", os.path.join(scratch, "ckpt"))
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
+    assert sorted(got) == [("sensor_1", 470860948), ("sensor_2", 470860979)]
