@@ -193,3 +193,12 @@ def test_sql_over_a_stream_view(spark, scratch):
          .trigger(availableNow=True).start())
     q.awaitTermination()
     assert sorted(got) == [("sensor_1", 470860948), ("sensor_2", 470860979)]
+
+
+def test_keyed_state_queries_equal_batch(spark, data_dir):
+    from tidepool.plans import behaviour, sensors
+
+    root = os.path.join(data_dir, "sf0.001")
+    assert rows_of(jobs.user_state_profile_stream(spark, root)) == rows_of(behaviour.user_state_profile(spark, root))
+    assert rows_of(jobs.sensor_average_changelog_stream(spark, root)) == rows_of(
+        sensors.sensor_average_changelog(spark, root))

@@ -23,8 +23,7 @@ def read_result(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFra
     return spark.read.format(fmt).load(path)
 
 
-def write_stream_result(stream: DataFrame, path: str, checkpoint: str, fmt: str = "parquet",
-                        trigger_once: bool = True) -> None:
+def write_stream_result(stream: DataFrame, path: str, checkpoint: str, fmt: str = "parquet") -> None:
     """Run a stream into a file sink until its input is drained.  The file
     sink records each batch in its own log, so a batch replayed after a
     failure is committed once."""
