@@ -151,3 +151,18 @@ def test_jdbc_range_read_on_embedded_database(spark):
                            {"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
     assert got.rdd.getNumPartitions() == 4
     assert sorted(r.id for r in got.collect()) == list(range(1, 51))
+
+
+def test_stream_table_watches_a_table_folder(spark, scratch):
+    from tidepool.sources.tables import stream_table
+
+    spark.createDataFrame([(1, "a")], "id long, v string").write.parquet(os.path.join(scratch, "t.parquet"))
+    got = []
+
+    def collect(batch, batch_id):
+        got.extend(tuple(r) for r in batch.collect())
+
+    q = (stream_table(spark, scratch, "t").writeStream.foreachBatch(collect)
+         .option("checkpointLocation", os.path.join(scratch, "ckpt")).trigger(availableNow=True).start())
+    q.awaitTermination()
+    assert got == [(1, "a")]

@@ -28,15 +28,25 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The same table read as a stream of files.
 
-    A file stream watches a folder; the table file is picked from ``root``
-    with a glob filter, so files added to a landing folder later are
-    consumed by the next micro-batch.
+    A table stored as a folder of part files is watched as that folder, so
+    files added later are consumed by the next micro-batch; a table stored
+    as one file is picked from ``root`` with a glob filter.
     """
     schema = read_table(spark, root, name).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    path = table_path(root, name)
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(root)
+    if _is_directory(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
+
+
+def _is_directory(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
 
 
 def read_text_lines(spark: SparkSession, path: str, recursive: bool = True) -> DataFrame:
