@@ -226,3 +226,27 @@ def test_interval_join_stream_equals_batch(spark, data_dir, scratch):
          .option("checkpointLocation", os.path.join(scratch, "ckpt")).trigger(availableNow=True).start())
     q.awaitTermination()
     assert sorted(got) == sorted(tuple(r) for r in behaviour.interval_join_view_purchase(spark, root).collect())
+
+
+def test_window_join_stream_equals_batch(spark, data_dir, scratch):
+    from tidepool.plans import behaviour
+
+    root = os.path.join(data_dir, "sf0.01")
+    events = spark.read.parquet(f"{root}/behaviour_events.parquet")
+    bounds = events.agg(F.min("event_id"), F.max("event_id")).first()
+    step = (bounds[1] - bounds[0]) // 3 + 1
+    folder = os.path.join(scratch, "events")
+    for i in range(3):
+        lo = bounds[0] + i * step
+        events.where((F.col("event_id") >= lo) & (F.col("event_id") < lo + step)).coalesce(1).write.parquet(
+            os.path.join(folder, f"b{i}"))
+    stream = spark.readStream.schema(events.schema).option("maxFilesPerTrigger", 1).parquet(folder + "/*")
+    got = []
+
+    def collect(batch, batch_id):
+        got.extend(tuple(r) for r in batch.collect())
+
+    q = (jobs.window_join_stream(stream).writeStream.outputMode("append").foreachBatch(collect)
+         .option("checkpointLocation", os.path.join(scratch, "ckpt")).trigger(availableNow=True).start())
+    q.awaitTermination()
+    assert sorted(got) == sorted(tuple(r) for r in behaviour.window_join_click_purchase(spark, root).collect())
