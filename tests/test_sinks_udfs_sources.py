@@ -166,3 +166,29 @@ def test_stream_table_watches_a_table_folder(spark, scratch):
          .option("checkpointLocation", os.path.join(scratch, "ckpt")).trigger(availableNow=True).start())
     q.awaitTermination()
     assert got == [(1, "a")]
+
+
+def test_topic_folder_round_trip_and_cached_reuse(spark, scratch):
+    from tidepool.operators.layout import cache_reuse
+    from tidepool.sinks.topic import write_topic_folder
+    from tidepool.sources.streams import stream_topic_folder
+
+    msgs = spark.createDataFrame([(None, "20.5"), (None, None)], "key string, value string")
+    write_topic_folder(msgs, os.path.join(scratch, "topic"), "sensor")
+    back = spark.read.parquet(os.path.join(scratch, "topic"))
+    assert sorted(((r.topic, r.value) for r in back.collect()), key=repr) == [("sensor", "20.5"), ("sensor", None)]
+    kept = cache_reuse(back)
+    assert kept.count() == 2 and kept.storageLevel.useDisk
+    kept.unpersist()
+    folder = os.path.join(scratch, "records")
+    import datetime
+
+    t = datetime.datetime(2026, 3, 2, tzinfo=datetime.timezone.utc)
+    spark.createDataFrame([(0, 5, t, None, b"x")], "partition int, offset long, timestamp timestamp, key binary, "
+                                                  "value binary").write.parquet(os.path.join(folder, "f1"))
+    got = []
+    q = (stream_topic_folder(spark, folder + "/*").writeStream
+         .foreachBatch(lambda b, i: got.extend((r.partition, r.offset) for r in b.collect()))
+         .option("checkpointLocation", os.path.join(scratch, "ckpt")).trigger(availableNow=True).start())
+    q.awaitTermination()
+    assert got == [(0, 5)]

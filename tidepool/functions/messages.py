@@ -17,11 +17,6 @@ MESSAGE_COLUMNS = ["tenant_id", "tenant_name", "dp_name", "dp_address", "date_ti
 _INTEGER = r"^-?[0-9]+\z"
 
 
-def parse_value(value: Column) -> Column:
-    """Bytes or text → VARIANT, null when the text is not JSON."""
-    return F.try_parse_json(value.cast("string"))
-
-
 def is_object(v: Column) -> Column:
     """True when a VARIANT holds a JSON object."""
     return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))

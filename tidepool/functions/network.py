@@ -22,6 +22,3 @@ def ipv4_to_number(col: Column) -> Column:
     value = octets[0] * 16777216 + octets[1] * 65536 + octets[2] * 256 + octets[3]
     return F.when(ok, value)
 
-
-def is_valid_ipv4(col: Column) -> Column:
-    return ipv4_to_number(col).isNotNull()

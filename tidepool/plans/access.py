@@ -49,7 +49,7 @@ def _split_parse(spark: SparkSession, root: str, name: str, strict: bool = False
 def parse_access_log(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
     """Every access line as a typed record or a quarantined line with its
     reason.  Lenient by default; ``strict`` fails on the first bad line."""
-    ok, bad, out = _split_parse(spark, root, "parse_access_log", strict)
+    _ok, _bad, out = _split_parse(spark, root, "parse_access_log", strict)
     return read_result(spark, f"{out}/parsed").select(
         "seq", "date", "host", F.col("port").cast("int").alias("port"), "error"
     )
