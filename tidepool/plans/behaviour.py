@@ -305,9 +305,8 @@ def _consecutive_matches(events: DataFrame, bucket, pattern: list[str], limit_us
 def login_failure_alerts(spark: SparkSession, root: str, n: int = 3, limit_s: int = 60) -> DataFrame:
     """Every run of ``n`` consecutive failed logins of a user within
     ``limit_s`` seconds; successful logins break runs, other events do not."""
-    e = behaviour_events(spark, root,
-        F.col("user_id").isNotNull() & F.col("ts").isNotNull() & F.col("event_type").isin("login_ok", "login_fail")
-    )
+    logins = F.col("event_type").isin("login_ok", "login_fail")
+    e = behaviour_events(spark, root, F.col("user_id").isNotNull() & F.col("ts").isNotNull() & logins)
     return _consecutive_matches(e, _time_bucket(spark, root), ["login_fail"] * n, limit_s * 1_000_000)
 
 
@@ -320,8 +319,8 @@ def view_cart_purchase_sequences(spark: SparkSession, root: str, limit_minutes:
 
 def latest_follow_status(spark: SparkSession, root: str) -> DataFrame:
     """Final follow or unfollow status per (user, target) by event time."""
-    e = behaviour_events(spark, root,
-        F.col("event_type").isin("follow", "unfollow") & F.col("user_id").isNotNull()
+    e = behaviour_events(
+        spark, root, F.col("event_type").isin("follow", "unfollow") & F.col("user_id").isNotNull()
         & F.col("target_id").isNotNull() & F.col("ts").isNotNull()
     )
     latest = F.max(F.struct("ts", "event_id", "event_type"))
@@ -400,8 +399,8 @@ def window_join_click_purchase(spark: SparkSession, root: str) -> DataFrame:
 def interval_join_view_purchase(spark: SparkSession, root: str, within_hours: int = 1) -> DataFrame:
     """Pairs of a product view and the same user's purchase of that product
     within the following hour, both bounds included."""
-    e = behaviour_events(spark, root,
-        F.col("user_id").isNotNull() & F.col("ts").isNotNull() & F.col("product").isNotNull()
+    e = behaviour_events(
+        spark, root, F.col("user_id").isNotNull() & F.col("ts").isNotNull() & F.col("product").isNotNull()
     )
     views = e.where(F.col("event_type") == "view").select(
         "user_id", "product", F.col("event_id").alias("view_id"), F.col("ts").alias("view_ts"))
