@@ -172,3 +172,29 @@ def test_event_time_running_frame_on_stream_equals_batch(spark, scratch, data_di
     got = sorted((r for r in _drain(running_over_event_time_stream(stream), scratch) if r[0] < 10**12), key=repr)
     want = sorted((tuple(r) for r in sensors.over_unbounded_rows(spark, root).collect()), key=repr)
     assert got == want
+
+
+def test_over_frames_on_stream_equal_batch(spark, scratch, data_dir):
+    from tidepool.streaming.state import over_frames_stream
+
+    root = os.path.join(data_dir, "sf0.01")
+    readings = spark.read.parquet(f"{root}/sensor_readings.parquet")
+    bounds = readings.agg(F.min("seq"), F.max("seq"), F.max("timestamp")).first()
+    step = (bounds[1] - bounds[0]) // 3 + 1
+    folder = os.path.join(scratch, "in")
+    for i in range(3):
+        lo = bounds[0] + i * step
+        readings.where((F.col("seq") >= lo) & (F.col("seq") < lo + step)).coalesce(1).write.parquet(
+            os.path.join(folder, f"b{i}"))
+    # A reading far in the future moves the watermark past every real reading; it is left out below.
+    ids = [r.id for r in readings.select("id").distinct().collect()]
+    flush = [(10**12 + i, sid, bounds[2] + 10**9, None) for i, sid in enumerate(ids)]
+    spark.createDataFrame(flush, readings.schema).coalesce(1).write.parquet(os.path.join(folder, "b3"))
+    stream = spark.readStream.schema(readings.schema).option("maxFilesPerTrigger", 1).parquet(folder + "/*")
+    rows = [r for r in _drain(over_frames_stream(stream), scratch) if r[0] < 10**12]
+    frames = {"range_all": sensors.over_unbounded_range, "rows_all": sensors.over_unbounded_rows,
+              "range_span": sensors.over_bounded_range, "rows_k": sensors.over_bounded_rows}
+    for i, (name, fn) in enumerate(frames.items()):
+        got = sorted(((r[0], r[1], r[2], r[3 + 2 * i], r[4 + 2 * i]) for r in rows), key=repr)
+        want = sorted((tuple(r) for r in fn(spark, root).collect()), key=repr)
+        assert got == want, name

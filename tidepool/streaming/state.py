@@ -222,14 +222,14 @@ def _ordered_running(key: tuple, batches: Iterator[pd.DataFrame], state: GroupSt
         buffered = [tuple(x) for x in json.loads(buffered_s)]
     else:
         buffered, total, count, minimum, last_ts, last_seq = [], None, 0, None, None, None
-    late = []
+    pending = {(r[0], r[1]) for r in buffered}
     for pdf in batches:
         for seq, ts, temp in zip(pdf["seq"], pdf["timestamp"], pdf["temperature"]):
             row = (int(ts), int(seq), None if pd.isna(temp) else float(temp))
-            if last_ts is not None and (row[0], row[1]) <= (last_ts, last_seq):
-                late.append(row)
-            else:
+            late = last_ts is not None and (row[0], row[1]) <= (last_ts, last_seq)
+            if not late and (row[0], row[1]) not in pending:
                 buffered.append(row)
+                pending.add((row[0], row[1]))
     wm = state.getCurrentWatermarkMs()
     buffered.sort()
     out = []
@@ -256,7 +256,8 @@ def running_over_event_time_stream(readings: DataFrame, delay: str = "1 hour") -
     the newest event time) passes them, then released in order and folded
     into the running sum and minimum; an event-time timer releases a key's
     readings when no new data comes for it.  A reading older than one
-    already released is too late for its place and is not emitted."""
+    already released is too late for its place and is not emitted; copies
+    of a reading are taken once."""
     schema = "seq long, id string, timestamp long, sum_temp double, min_temp double"
     state = "buffered string, total double, count long, minimum double, last_ts long, last_seq long"
     return (
@@ -265,3 +266,98 @@ def running_over_event_time_stream(readings: DataFrame, delay: str = "1 hour") -
         .groupBy("id")
         .applyInPandasWithState(_ordered_running, schema, state, "append", GroupStateTimeout.EventTimeTimeout)
     )
+
+
+def _over_frames(k: int, span_ms: int):
+    """Release buffered readings in (time, seq) order once the watermark
+    passes them and compute four frames per reading: unbounded range
+    (ties included), unbounded rows, ``span_ms`` range and ``k`` rows."""
+
+    def agg(values):
+        vals = [v for v in values if v is not None]
+        return (sum(vals), min(vals)) if vals else (None, None)
+
+    def run(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.exists:
+            buffered_s, tail_s, total, count, minimum, last_ts, last_seq = state.get
+            buffered = [tuple(x) for x in json.loads(buffered_s)]
+            tail = [tuple(x) for x in json.loads(tail_s)]
+        else:
+            buffered, tail, total, count, minimum, last_ts, last_seq = [], [], None, 0, None, None, None
+        # Copies of a reading (same seq) are taken once: a copy of a buffered
+        # reading is skipped, a copy of a released one is behind the order.
+        pending = {(r[0], r[1]) for r in buffered}
+        for pdf in batches:
+            for seq, ts, temp in zip(pdf["seq"], pdf["timestamp"], pdf["temperature"]):
+                row = (int(ts), int(seq), None if pd.isna(temp) else float(temp))
+                if (row[0], row[1]) in pending:
+                    continue
+                if last_ts is None or (row[0], row[1]) > (last_ts, last_seq):
+                    buffered.append(row)
+                    pending.add((row[0], row[1]))
+        wm = state.getCurrentWatermarkMs()
+        buffered.sort()
+        ready = [r for r in buffered if r[0] <= wm]
+        buffered = [r for r in buffered if r[0] > wm]
+        out = []
+        i = 0
+        while i < len(ready):
+            j = i
+            while j < len(ready) and ready[j][0] == ready[i][0]:
+                j += 1
+            group = ready[i:j]
+            # Running totals for the rows frame, row by row; the range frame
+            # takes the whole group of equal times at once.
+            rows_totals = []
+            for ts, seq, temp in group:
+                if temp is not None:
+                    total = temp if total is None else total + temp
+                    minimum = temp if minimum is None else min(minimum, temp)
+                    count += 1
+                rows_totals.append((total, minimum))
+            range_total, range_min = total, minimum
+            tail.extend(group)
+            # Keep what the bounded frames of this and later groups can need:
+            # the last k rows before the group, and rows within the span.
+            horizon = group[0][0] - span_ms
+            keep_from = max(0, len(tail) - (k + len(group)))
+            tail = [r for idx, r in enumerate(tail) if idx >= keep_from or r[0] >= horizon]
+            for n, ((ts, seq, temp), (rt, rm)) in enumerate(zip(group, rows_totals)):
+                upto = len(tail) - len(group) + n + 1
+                last_k = tail[max(0, upto - k - 1):upto]
+                in_span = [r[2] for r in tail if ts - span_ms <= r[0] <= ts]
+                s_k, m_k = agg([r[2] for r in last_k])
+                s_r, m_r = agg(in_span)
+                out.append((seq, key[0], ts, range_total, range_min, rt, rm, s_r, m_r, s_k, m_k))
+            last_ts, last_seq = group[-1][0], group[-1][1]
+            i = j
+        if buffered:
+            state.setTimeoutTimestamp(max(buffered[0][0], wm + 1))
+        state.update((json.dumps(buffered), json.dumps(tail), total, count, minimum, last_ts, last_seq))
+        if out:
+            yield pd.DataFrame(out, columns=["seq", "id", "timestamp", "sum_range_all", "min_range_all",
+                                             "sum_rows_all", "min_rows_all", "sum_range_span", "min_range_span",
+                                             "sum_rows_k", "min_rows_k"])
+
+    return run
+
+
+def over_frames_stream(readings: DataFrame, k: int = 10, span_ms: int = 60_000, delay: str = "1 hour") -> DataFrame:
+    """The four OVER frames per sensor on a stream, in event-time order:
+    sum and minimum from the first reading up to the reading's time (ties
+    included), over all earlier readings and itself, over the preceding
+    ``span_ms`` (both ends included) and over it and the ``k`` readings
+    before it.  Readings wait in keyed state until the watermark passes
+    them; the state keeps only the readings the bounded frames still need."""
+    schema = ("seq long, id string, timestamp long, sum_range_all double, min_range_all double, "
+              "sum_rows_all double, min_rows_all double, sum_range_span double, min_range_span double, "
+              "sum_rows_k double, min_rows_k double")
+    state = ("buffered string, tail string, total double, count long, minimum double, last_ts long, "
+             "last_seq long")
+    return (
+        readings.withColumn("_ts", F.timestamp_millis("timestamp"))
+        .withWatermark("_ts", delay)
+        .groupBy("id")
+        .applyInPandasWithState(_over_frames(k, span_ms), schema, state, "append",
+                                GroupStateTimeout.EventTimeTimeout)
+    )
