@@ -20,38 +20,42 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 PROFILE_SCHEMA = ("user_id long, last_type string, recent array<string>, events long, spend decimal(22,2), "
                   "mean_purchase double, by_type map<string,bigint>")
-STATE_SCHEMA = "by_type string, spend string, p_sum string, p_cnt long, recent string"
+STATE_SCHEMA = "by_type string, spend_cents long, p_cents long, p_cnt long, recent string"
 
 
 def _update_profile(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState,
                     keep: int = 5) -> Iterator[pd.DataFrame]:
+    """Fold a user's new events into the profile state with vectorised
+    pandas steps; amounts travel as integer cents, so sums stay exact."""
     from decimal import Decimal
 
     if state.exists:
-        by_type_s, spend_s, p_sum_s, p_cnt, recent_s = state.get
+        by_type_s, spend, p_sum, p_cnt, recent_s = state.get
         by_type = json.loads(by_type_s)
-        spend, p_sum, recent = Decimal(spend_s), Decimal(p_sum_s), [tuple(x) for x in json.loads(recent_s)]
+        recent = [tuple(x) for x in json.loads(recent_s)]
     else:
-        by_type, spend, p_sum, p_cnt, recent = {}, Decimal(0), Decimal(0), 0, []
-    for pdf in batches:
-        for ts_us, event_id, etype, amount in zip(pdf["ts_us"], pdf["event_id"], pdf["event_type"], pdf["amount"]):
-            t = "null" if etype is None else etype
-            by_type[t] = by_type.get(t, 0) + 1
-            if amount is not None and not pd.isna(amount):
-                spend += Decimal(str(amount))
-                if etype == "purchase":
-                    p_sum += Decimal(str(amount))
-                    p_cnt += 1
-            recent.append((int(ts_us), int(event_id), etype))
+        by_type, spend, p_sum, p_cnt, recent = {}, 0, 0, 0, []
+    frames = [b for b in batches]
+    if frames:
+        pdf = pd.concat(frames)
+        for t, n in pdf["event_type"].fillna("null").value_counts().items():
+            by_type[t] = by_type.get(t, 0) + int(n)
+        cents = pdf["cents"]
+        spend += int(cents.sum())
+        bought = cents[(pdf["event_type"] == "purchase") & cents.notna()]
+        p_sum += int(bought.sum())
+        p_cnt += int(len(bought))
+        newest = pdf.nlargest(keep, ["ts_us", "event_id"])
+        recent += [(int(a), int(b), c) for a, b, c in zip(newest["ts_us"], newest["event_id"], newest["event_type"])]
         recent = sorted(recent, reverse=True)[:keep]
-    state.update((json.dumps(by_type), str(spend), str(p_sum), int(p_cnt), json.dumps(recent)))
+    state.update((json.dumps(by_type), int(spend), int(p_sum), int(p_cnt), json.dumps(recent)))
     yield pd.DataFrame([{
         "user_id": key[0],
         "last_type": recent[0][2] if recent else None,
         "recent": [r[2] for r in recent],
         "events": sum(by_type.values()),
-        "spend": spend,
-        "mean_purchase": float(p_sum / p_cnt) if p_cnt else None,
+        "spend": Decimal(int(spend)) / 100,
+        "mean_purchase": (p_sum / 100) / p_cnt if p_cnt else None,
         "by_type": by_type,
     }])
 
@@ -67,7 +71,8 @@ def profile_stream(events: DataFrame) -> DataFrame:
         .withWatermark("arrival_ts", "1 hour")
         .dropDuplicatesWithinWatermark(["event_id"])
         .select("user_id", F.unix_micros("ts").alias("ts_us"), "event_id",
-                F.lower(F.trim("event_type")).alias("event_type"), F.col("amount").cast("double").alias("amount"))
+                F.lower(F.trim("event_type")).alias("event_type"),
+                (F.col("amount") * 100).cast("long").alias("cents"))
     )
     return e.groupBy("user_id").applyInPandasWithState(
         _update_profile, PROFILE_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
