@@ -25,8 +25,9 @@ STATE_SCHEMA = "by_type string, spend_cents long, p_cents long, p_cnt long, rece
 
 def _update_profile(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState,
                     keep: int = 5) -> Iterator[pd.DataFrame]:
-    """Fold a user's new events into the profile state with vectorised
-    pandas steps; amounts travel as integer cents, so sums stay exact."""
+    """Fold a user's new events into the profile state.  Groups are small
+    and many, so a plain loop beats per-group pandas calls; amounts travel
+    as integer cents, so sums stay exact."""
     from decimal import Decimal
 
     if state.exists:
@@ -35,18 +36,16 @@ def _update_profile(key: tuple, batches: Iterator[pd.DataFrame], state: GroupSta
         recent = [tuple(x) for x in json.loads(recent_s)]
     else:
         by_type, spend, p_sum, p_cnt, recent = {}, 0, 0, 0, []
-    frames = [b for b in batches]
-    if frames:
-        pdf = pd.concat(frames)
-        for t, n in pdf["event_type"].fillna("null").value_counts().items():
-            by_type[t] = by_type.get(t, 0) + int(n)
-        cents = pdf["cents"]
-        spend += int(cents.sum())
-        bought = cents[(pdf["event_type"] == "purchase") & cents.notna()]
-        p_sum += int(bought.sum())
-        p_cnt += int(len(bought))
-        newest = pdf.nlargest(keep, ["ts_us", "event_id"])
-        recent += [(int(a), int(b), c) for a, b, c in zip(newest["ts_us"], newest["event_id"], newest["event_type"])]
+    for pdf in batches:
+        for ts_us, event_id, etype, cents in zip(pdf["ts_us"], pdf["event_id"], pdf["event_type"], pdf["cents"]):
+            t = "null" if etype is None else etype
+            by_type[t] = by_type.get(t, 0) + 1
+            if cents is not None and not pd.isna(cents):
+                spend += int(cents)
+                if etype == "purchase":
+                    p_sum += int(cents)
+                    p_cnt += 1
+            recent.append((int(ts_us), int(event_id), etype))
         recent = sorted(recent, reverse=True)[:keep]
     state.update((json.dumps(by_type), int(spend), int(p_sum), int(p_cnt), json.dumps(recent)))
     yield pd.DataFrame([{
