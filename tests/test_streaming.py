@@ -250,3 +250,30 @@ def test_window_join_stream_equals_batch(spark, data_dir, scratch):
          .option("checkpointLocation", os.path.join(scratch, "ckpt")).trigger(availableNow=True).start())
     q.awaitTermination()
     assert sorted(got) == sorted(tuple(r) for r in behaviour.window_join_click_purchase(spark, root).collect())
+
+
+def test_hourly_totals_stream_chains_two_aggregations(spark, scratch):
+    import datetime
+
+    t0 = datetime.datetime(2026, 3, 2, tzinfo=datetime.timezone.utc)
+    schema = "event_id long, ts timestamp, user_id long"
+
+    def at(h):
+        return t0 + datetime.timedelta(hours=h)
+
+    frames = [[(1, at(0.1), 7), (2, at(0.2), 7), (3, at(0.3), None), (3, at(0.3), None)],
+              [(4, at(1.5), 8), (5, at(0.9), 9)],
+              [(6, at(50), 1)]]
+    folder = os.path.join(scratch, "events")
+    for i, rows in enumerate(frames):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(os.path.join(folder, f"b{i}"))
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(folder + "/*")
+    out = []
+
+    def collect(batch, batch_id):
+        out.extend((r.window_start.hour, r.events, r.users) for r in batch.collect())
+
+    q = (jobs.hourly_totals_stream(stream).writeStream.outputMode("append").foreachBatch(collect)
+         .option("checkpointLocation", os.path.join(scratch, "ckpt")).trigger(availableNow=True).start())
+    q.awaitTermination()
+    assert sorted(out) == [(0, 4, 2), (1, 1, 1)]
