@@ -304,3 +304,33 @@ def test_sliding_top_products_stream_equals_batch(spark, data_dir, scratch):
     got = sorted(tuple(r) for r in spark.read.parquet(out).drop("batch_id").collect())
     want = sorted(tuple(r) for r in behaviour.sliding_top_products(spark, root).collect())
     assert got == want
+
+
+def test_window_cogroup_stream_equals_batch(spark, data_dir, scratch):
+    import datetime
+
+    from tidepool.plans import behaviour
+
+    root = os.path.join(data_dir, "sf0.001")
+    events = spark.read.parquet(f"{root}/behaviour_events.parquet")
+    bounds = events.agg(F.min("event_id"), F.max("event_id"), F.max("ts")).first()
+    step = (bounds[1] - bounds[0]) // 3 + 1
+    folder = os.path.join(scratch, "events")
+    for i in range(3):
+        lo = bounds[0] + i * step
+        events.where((F.col("event_id") >= lo) & (F.col("event_id") < lo + step)).coalesce(1).write.parquet(
+            os.path.join(folder, f"b{i}"))
+    # A made-up event far after the data closes every real window; its own window stays open.
+    flush = events.limit(1).withColumn("event_id", F.lit(10**15)).withColumn(
+        "ts", F.lit(bounds[2] + datetime.timedelta(days=30)))
+    flush.coalesce(1).write.parquet(os.path.join(folder, "b3"))
+    stream = spark.readStream.schema(events.schema).option("maxFilesPerTrigger", 1).parquet(folder + "/*")
+    got = []
+
+    def collect(batch, batch_id):
+        got.extend(tuple(r) for r in batch.collect())
+
+    q = (jobs.window_cogroup_stream(stream, delay="3 days").writeStream.outputMode("append").foreachBatch(collect)
+         .option("checkpointLocation", os.path.join(scratch, "ckpt")).trigger(availableNow=True).start())
+    q.awaitTermination()
+    assert sorted(got) == sorted(tuple(r) for r in behaviour.window_cogroup_counts(spark, root).collect())
