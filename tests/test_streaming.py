@@ -334,3 +334,46 @@ def test_window_cogroup_stream_equals_batch(spark, data_dir, scratch):
          .option("checkpointLocation", os.path.join(scratch, "ckpt")).trigger(availableNow=True).start())
     q.awaitTermination()
     assert sorted(got) == sorted(tuple(r) for r in behaviour.window_cogroup_counts(spark, root).collect())
+
+
+def test_sequence_streams_equal_batch(spark, data_dir, scratch):
+    import datetime
+
+    from tidepool.plans import behaviour
+    from tidepool.streaming.state import sequence_matches_stream
+
+    root = os.path.join(data_dir, "sf0.01")
+    events = spark.read.parquet(f"{root}/behaviour_events.parquet")
+    bounds = events.agg(F.min("event_id"), F.max("event_id"), F.max("ts")).first()
+    step = (bounds[1] - bounds[0]) // 3 + 1
+    folder = os.path.join(scratch, "events")
+    for i in range(3):
+        lo = bounds[0] + i * step
+        events.where((F.col("event_id") >= lo) & (F.col("event_id") < lo + step)).coalesce(1).write.parquet(
+            os.path.join(folder, f"b{i}"))
+    # Made-up events far after the data move the watermark past every real event.
+    users = events.select("user_id").where("user_id is not null").distinct()
+    flush = users.select("user_id", F.lit(10**15).alias("event_id")) \
+        .withColumn("event_id", F.col("event_id") + F.col("user_id")) \
+        .withColumn("ts", F.lit(bounds[2] + datetime.timedelta(days=30))).withColumn("event_type", F.lit("flush"))
+    full = flush.select(*[F.col(c) if c in flush.columns else F.lit(None).cast(t).alias(c)
+                          for c, t in [(f.name, f.dataType.simpleString()) for f in events.schema.fields]])
+    full.coalesce(1).write.parquet(os.path.join(folder, "b3"))
+    logins = F.lower(F.trim("event_type")).isin("login_ok", "login_fail", "flush")
+    cases = [
+        (events.schema, ["login_fail"] * 3, 60_000_000, logins, behaviour.login_failure_alerts),
+        (events.schema, ["view", "cart", "purchase"], 30 * 60_000_000, F.lit(True),
+         behaviour.view_cart_purchase_sequences),
+    ]
+    for n, (schema, pattern, limit, cond, batch_fn) in enumerate(cases):
+        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(folder + "/*").where(cond)
+        got = []
+
+        def collect(batch, batch_id):
+            got.extend(tuple(r) for r in batch.collect())
+
+        q = (sequence_matches_stream(stream, pattern, limit, delay="3 days").writeStream.outputMode("append")
+             .foreachBatch(collect).option("checkpointLocation", os.path.join(scratch, f"ckpt{n}"))
+             .trigger(availableNow=True).start())
+        q.awaitTermination()
+        assert sorted(got) == sorted(tuple(r) for r in batch_fn(spark, root).collect())

@@ -365,3 +365,63 @@ def over_frames_stream(readings: DataFrame, k: int = 10, span_ms: int = 60_000,
         .applyInPandasWithState(_over_frames(k, span_ms), schema, state, "append",
                                 GroupStateTimeout.EventTimeTimeout)
     )
+
+
+# ------------------------------------------------------------------ event sequences
+
+
+def _sequence_matches(pattern: list[str], limit_us: int):
+    n = len(pattern)
+
+    def run(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.exists:
+            buffered_s, tail_s, last_ts, last_id = state.get
+            buffered = [tuple(x) for x in json.loads(buffered_s)]
+            tail = [tuple(x) for x in json.loads(tail_s)]
+        else:
+            buffered, tail, last_ts, last_id = [], [], None, None
+        pending = {(r[0], r[1]) for r in buffered}
+        for pdf in batches:
+            for ts_us, event_id, etype in zip(pdf["ts_us"], pdf["event_id"], pdf["event_type"]):
+                row = (int(ts_us), int(event_id), etype)
+                late = last_ts is not None and (row[0], row[1]) <= (last_ts, last_id)
+                if not late and (row[0], row[1]) not in pending:
+                    buffered.append(row)
+                    pending.add((row[0], row[1]))
+        wm_us = state.getCurrentWatermarkMs() * 1000
+        buffered.sort()
+        out = []
+        while buffered and buffered[0][0] <= wm_us:
+            row = buffered.pop(0)
+            tail = (tail + [row])[-n:]
+            last_ts, last_id = row[0], row[1]
+            if len(tail) == n and [r[2] for r in tail] == pattern and tail[-1][0] - tail[0][0] <= limit_us:
+                out.append((key[0], tail[0][1], tail[-1][1], tail[0][0], tail[-1][0]))
+        if buffered:
+            state.setTimeoutTimestamp(max(buffered[0][0] // 1000, wm_us // 1000 + 1))
+        state.update((json.dumps(buffered), json.dumps(tail), last_ts, last_id))
+        if out:
+            yield pd.DataFrame(out, columns=["user_id", "first_event_id", "last_event_id", "first_us", "last_us"])
+
+    return run
+
+
+def sequence_matches_stream(events: DataFrame, pattern: list[str], limit_us: int,
+                            delay: str = "1 hour") -> DataFrame:
+    """Runs of ``len(pattern)`` consecutive events of a user, in (event
+    time, event_id) order, whose types equal ``pattern`` and whose span is
+    at most ``limit_us``, on a stream.  Events wait in keyed state until
+    the watermark passes them and are matched in order; state keeps only
+    the last ``len(pattern)`` released events of each user."""
+    e = events.where(F.col("user_id").isNotNull() & F.col("ts").isNotNull()).withWatermark("ts", delay).select(
+        "user_id", "ts", F.unix_micros("ts").alias("ts_us"), "event_id",
+        F.lower(F.trim("event_type")).alias("event_type"))
+    schema = "user_id long, first_event_id long, last_event_id long, first_us long, last_us long"
+    state = "buffered string, tail string, last_ts long, last_id long"
+    return (
+        e.groupBy("user_id")
+        .applyInPandasWithState(_sequence_matches(list(pattern), limit_us), schema, state, "append",
+                                GroupStateTimeout.EventTimeTimeout)
+        .select("user_id", "first_event_id", "last_event_id", F.timestamp_micros("first_us").alias("first_ts"),
+                F.timestamp_micros("last_us").alias("last_ts"))
+    )
