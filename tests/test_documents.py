@@ -2,7 +2,7 @@
 
 import json
 
-from hypothesis import HealthCheck, Phase, given, settings
+from hypothesis import HealthCheck, Phase, example, given, settings
 from hypothesis import strategies as st
 
 from tidepool.operators.documents import deep_merge, fold_json_updates
@@ -25,8 +25,10 @@ def sequential(values):
     return state
 
 
-@settings(max_examples=10, deadline=None, phases=[Phase.generate],
+@settings(max_examples=10, deadline=None, phases=[Phase.explicit, Phase.generate], derandomize=True,
           suppress_health_check=[HealthCheck.function_scoped_fixture])
+@example(values=[{"x": 1}, 5, {"y": {"z": 2}}, {"y": {"x": None}}, None, {}], chunk=2)
+@example(values=[{"x": {"y": 1}}, {"x": 3}, {"x": {"z": "a"}}], chunk=1)
 @given(st.lists(value, min_size=1, max_size=12), st.integers(1, 4))
 def test_chunked_fold_equals_sequential(spark, values, chunk):
     rows = [("d", i, None if v is None else json.dumps(v)) for i, v in enumerate(values)]
