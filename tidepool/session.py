@@ -40,18 +40,22 @@ def build_session(master: str | None = None, app: str = "tidepool", conf: dict |
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and intermediate tables."""
+    """The shared folder for checkpoints and intermediate tables.
+
+    Read from ``spark.checkpoint.dir``, else from the Spark context.  A local
+    session with neither gets a private temporary folder, set on the context
+    because the setting itself is fixed once a session runs.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
+        root = context.getCheckpointDir()
     if not root:
-        master = spark.sparkContext.master or ""
-        if not master.startswith("local"):
+        if not (context.master or "").startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
         root = tempfile.mkdtemp(prefix="tidepool-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
