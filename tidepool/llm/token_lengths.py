@@ -110,7 +110,9 @@ def frequent_words(df: DataFrame, definition: str, text_col: str = "text", rows:
                     seen.update(w for w in lengths.words(part) if len(w) <= 40)
         top = [w for w, _ in seen.most_common(FREQUENT_WORDS)]
         lengths._count(top)
-        yield pa.RecordBatch.from_pydict({"word": top, "length": [lengths.known[w] for w in top]})
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(top, pa.string()), pa.array([lengths.known[w] for w in top], pa.int32())], ["word", "length"]
+        )
 
     sample = df.select(F.col(text_col).cast("string")).limit(rows)
     found = sample.mapInArrow(count, "word string, length int").collect()
