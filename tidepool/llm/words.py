@@ -87,10 +87,16 @@ def _pieces(data: np.ndarray, cuts: np.ndarray):
         begin = end
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray, fold: bool = False):
+def is_mark(data: np.ndarray) -> np.ndarray:
+    """ASCII characters that are neither letters nor digits."""
+    return (data < 128) & ((data | np.uint8(32)) - np.uint8(97) >= 26) & (data - np.uint8(48) >= 10)
+
+
+def word_spans(data: np.ndarray, offsets: np.ndarray, fold: bool = False, marks: bool = True):
     """Start, end and hash of every word, and where each text's words start.
 
-    fold: A-Z count as a-z.
+    fold: A-Z count as a-z.  marks: ASCII marks belong to words; without
+    them they separate words like white space.
     """
     table = _FOLDED if fold else _BYTE
     starts, ends, hashes = [], [], []
@@ -98,7 +104,7 @@ def word_spans(data: np.ndarray, offsets: np.ndarray, fold: bool = False):
         part = data[begin:end]
         n = len(part)
         power, inverse = _tables(n + 1)
-        word = ~is_space(part)
+        word = ~(is_space(part) if marks else is_mark(part))
         edge = np.zeros(n + 1, dtype=bool)  # a text starts here
         edge[offsets[np.searchsorted(offsets, begin) : np.searchsorted(offsets, end, "right")] - begin] = True
         edge[0] = edge[n] = True
