@@ -146,16 +146,20 @@ def find_repeats(df: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 
 def remove_repeats(
-    df: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 20, keep_layout: bool = False
+    df: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 20, keep_layout: bool = False,
+    carry: tuple[str, ...] = (),
 ) -> DataFrame:
     """Every text without the words that find_repeats() marks.
 
     Returns ``id_col``, ``n_words``, ``n_removed`` and ``kept``.  The kept
     words are joined by single spaces, or keep the white space around them
     with ``keep_layout``.  A null text has no words and an empty ``kept``.
+    Other columns are handed on only if ``carry`` names them.
     """
     found = find_repeats(df, id_col, text_col, window)
-    source = df.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
+    carried = F.struct(F.lit(0).alias("none"), *(F.col(c).alias(f"c{i}") for i, c in enumerate(carry)))
+    source = df.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"), carried.alias("carried"))
+    carried_type = source.schema["carried"].dataType.simpleString()
     id_type = source.schema["id"].dataType.simpleString()
 
     def cut(text: str, whole: bool | None, starts) -> tuple[int, int, str]:
@@ -184,15 +188,18 @@ def remove_repeats(
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                rows = [cut(t or "", w, s) for t, w, s in zip(*(c.to_pylist() for c in part.columns[1:]), strict=True)]
+                rows = [cut(t or "", w, s) for t, w, s in zip(*(c.to_pylist() for c in part.columns[1:4]), strict=True)]
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.int64()),
-                     pa.array([r[2] for r in rows], pa.string())],
-                    ["id", "n_words", "n_removed", "kept"],
+                     pa.array([r[2] for r in rows], pa.string()), part.column(4)],
+                    ["id", "n_words", "n_removed", "kept", "carried"],
                 )
 
-    joined = source.join(found, "id", "left").select("id", "text", "whole", "starts")
-    return joined.mapInArrow(apply, f"id {id_type}, n_words long, n_removed long, kept string").withColumnRenamed("id", id_col)
+    joined = source.join(found, "id", "left").select("id", "text", "whole", "starts", "carried")
+    cut_texts = joined.mapInArrow(apply, f"id {id_type}, n_words long, n_removed long, kept string, carried {carried_type}")
+    return cut_texts.select(
+        F.col("id").alias(id_col), "n_words", "n_removed", "kept", *(F.col(f"carried.c{i}").alias(c) for i, c in enumerate(carry))
+    )
 
 
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:

@@ -45,10 +45,11 @@ MEMORY = 1_000_000
 TEXT_AT_ONCE = 2_000_000
 
 
-def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
-    """Vocabulary of a rank file: one base64 token and its rank per line."""
-    rows = spark.read.text(path).where(F.length("value") > 0).collect()
-    return {base64.b64decode(token): int(rank) for token, rank in (r.value.split() for r in rows)}
+def default_ranks(folder: str | None = None) -> dict[bytes, int]:
+    """The multilingual vocabulary in ``folder``, or in $TOKENIZER_DIR if not given."""
+    path = os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    with open(path, "rb") as file:
+        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, filter(bytes.strip, file))}
 
 
 class PrefixEncoder:
@@ -232,13 +233,9 @@ def decode_ids(df: DataFrame, ranks: dict[bytes, int], ids_col: str = "token_ids
     return df.withColumn(to, decode(F.col(ids_col)))
 
 
-def document_tokens(spark: SparkSession, root: str, ranks_path: str | None = None) -> DataFrame:
-    """Encode and decode every document; digests of the ids and of the decoded bytes.
-
-    ranks_path: a rank file; the multilingual one in $TOKENIZER_DIR if not given.
-    """
-    path = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-    ranks = read_ranks(spark, f"file://{path}" if path.startswith("/") else path)
+def document_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Encode and decode every document; digests of the ids and of the decoded bytes."""
+    ranks = default_ranks()
     encoded = encode_texts(spark.read.parquet(table_path(root, "documents")), ranks)
     return decode_ids(encoded, ranks).select(
         "doc_id",
