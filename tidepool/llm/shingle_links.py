@@ -9,9 +9,9 @@ cheaper of the two ways is chosen per band.  Every meeting is checked on the
 whole sets.
 
 Equal sets count as one.  In a group of sets that share a segment, all are
-first compared with one member; after that only members that are still in
-different components are compared, and only if their similarities to that
-member leave it possible that they are similar to each other.
+first compared with one member, then with a few others at random.  After that
+only members that are still in different components are compared, and only if
+their similarities to the first member allow them to be similar to each other.
 """
 
 from __future__ import annotations
@@ -31,6 +31,14 @@ from tidepool.llm.words import mix, run_hashes, text_buffer, word_spans
 from tidepool.session import table_path
 
 
+#: Rounds in which near copies that are still apart meet in small random cells, and
+#: members of a cell.  They save comparisons; what they miss is compared after them.
+MIXING, MIXED = 2, 8
+
+#: Longs that hold the parities of a set.
+SKETCH = 8
+
+
 class Band(NamedTuple):
     """How sets of one range of sizes are cut into segments."""
 
@@ -133,6 +141,15 @@ def _set_key(shingles: np.ndarray) -> int:
     return int(mix(np.array([shingles.sum(dtype=np.uint64) + np.uint64(len(shingles))], np.uint64)).view(np.int64)[0])
 
 
+def parities(shingles: np.ndarray) -> np.ndarray:
+    """For each of SKETCH * 64 groups of hashes, whether the set has an odd number of them.
+
+    Two sets differ in at least as many shingles as their parities differ.
+    """
+    odd = np.bincount((mix(shingles) >> np.uint64(40)).astype(np.int64) % (SKETCH * 64), minlength=SKETCH * 64) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def link_documents(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
     """Group whole texts whose shingle sets have a Jaccard similarity of at least ``percent``.
 
@@ -180,10 +197,12 @@ def link_documents(df: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                     if len(s) and _set_key(s) == node  # an id may stand for several texts
                 ]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.list_(pa.int64()))], ["node", "shingles"]
+                    [pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.list_(pa.int64())),
+                     pa.array([parities(r[1].view(np.uint64)) for r in rows], pa.list_(pa.int64()))],
+                    ["node", "shingles", "parities"],
                 )
 
-    sets = stages.keep(texts.mapInArrow(whole_sets, "node long, shingles array<long>").dropDuplicates(["node"]))
+    sets = stages.keep(texts.mapInArrow(whole_sets, "node long, shingles array<long>, parities array<long>").dropDuplicates(["node"]))
 
     def compared(pairs: DataFrame) -> DataFrame:
         """Shingles in common and in either set, for pairs (a, b)."""
@@ -202,24 +221,47 @@ def link_documents(df: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     # Members of one segment that are still apart.
     distance = checked.select(F.col("a").alias("first"), F.col("b").alias("node"), (1 - F.col("common") / F.col("either")).alias("far"))
-    placed = (
-        members.where("node <> first").join(distance, ["first", "node"]).join(roots, "node", "left")
-        .select("segment", "node", "far", F.coalesce("root", "node").alias("root"))
+    sketch = [F.col("parities")[i].alias(f"p{i}") for i in range(SKETCH)]
+    measured = stages.keep(
+        members.where("node <> first").join(distance, ["first", "node"])
+        .join(sets.select("node", F.size("shingles").alias("size"), *sketch), "node").drop("first")
     )
-    apart = placed.groupBy("segment").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("segment")
-    placed = stages.keep(placed.join(apart, "segment", "left_semi"))
-    groups = placed.select("segment", "root").distinct()
-    meetings = groups.join(groups.select("segment", F.col("root").alias("other")), "segment").where("root < other")
-    left = placed.select("segment", "root", F.col("node").alias("a"), F.col("far").alias("far_a"))
-    right = placed.select("segment", F.col("root").alias("other"), F.col("node").alias("b"), F.col("far").alias("far_b"))
-    rest = (
-        meetings.join(left, ["segment", "root"]).join(right, ["segment", "other"])
-        .where(F.abs(F.col("far_a") - F.col("far_b")) <= 1 - percent / 100 + 1e-9)
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    differ = sum((F.bit_count(F.col(f"p{i}_a").bitwiseXOR(F.col(f"p{i}_b"))) for i in range(SKETCH)), F.lit(0))
+    may_link = (F.abs(F.col("far_a") - F.col("far_b")) <= 1 - percent / 100 + 1e-9) & (
+        differ * (100 + percent) <= (F.col("size_a") + F.col("size_b")) * (100 - percent)
     )
-    more = stages.keep(compared(rest).where(similar).select("a", "b"))
-    if not more.isEmpty():
-        roots = components(more.union(roots.select("node", "root")), stages)
+
+    def still_apart(roots: DataFrame) -> DataFrame:
+        placed = measured.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        apart = placed.groupBy("segment").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("members"))
+        return stages.keep(placed.join(apart.where("low < high").select("segment", "members"), "segment"))
+
+    def side(placed: DataFrame, name: str, *keys: str) -> DataFrame:
+        return placed.select("segment", *keys, F.col("root").alias(f"root_{name}"), F.col("node").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in ("far", "size", *(f"p{i}" for i in range(SKETCH)))))
+
+    def ordered(pairs: DataFrame) -> DataFrame:
+        return pairs.where(may_link).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+    def linked(pairs: DataFrame, roots: DataFrame) -> DataFrame:
+        more = stages.keep(compared(pairs).where(similar).select("a", "b"))
+        return roots if more.isEmpty() else components(more.union(roots.select("node", "root")), stages)
+
+    # In a large group of near copies a few comparisons each join most of them up.
+    placed = still_apart(roots)
+    for turn in range(MIXING):
+        if placed.isEmpty():
+            break
+        cells = F.pow(F.lit(2), F.ceil(F.log2(F.ceil(F.col("members") / MIXED)))).cast("long")
+        mixed = placed.withColumn("cell", F.pmod(F.xxhash64("node", F.lit(turn)), cells))
+        meetings = side(mixed, "a", "cell").join(side(mixed, "b", "cell"), ["segment", "cell"]).where("root_a < root_b")
+        roots = linked(ordered(meetings), roots)
+        placed = still_apart(roots)
+
+    # Whatever is apart now is compared in full, component with component.
+    groups = placed.select("segment", "root").distinct()
+    meetings = groups.select("segment", F.col("root").alias("root_a")).join(groups.select("segment", F.col("root").alias("root_b")), "segment")
+    meetings = meetings.where("root_a < root_b").join(side(placed, "a"), ["segment", "root_a"]).join(side(placed, "b"), ["segment", "root_b"])
+    roots = linked(ordered(meetings), roots)
     placed = described.drop("segments").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = placed.where("root is not null").groupBy("root").agg(F.min("id").alias("component_id"))
     return placed.join(smallest, "root", "left").select(
