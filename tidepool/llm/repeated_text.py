@@ -131,7 +131,8 @@ def find_repeats(df: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 )
 
     suffixes = stages.keep(source.join(below, "id").mapInArrow(descend, f"id {id_type}, node long, start int"))
-    earliest = (
+    # Written first: a plain join of two tables is one whose frequent keys Spark can split.
+    earliest = stages.keep(
         suffixes.groupBy("node").agg(F.min(F.struct("id", "start")).alias("first"), F.count("*").alias("n"))
         .where("n > 1").select("node", F.col("first.id").alias("first_id"), F.col("first.start").alias("first_start"))
     )
@@ -141,7 +142,7 @@ def find_repeats(df: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     )
     whole = copies.select("id", F.lit(True).alias("whole"), F.lit(None).cast("array<int>").alias("starts"))
     found = stages.keep(repeats.select("id", F.lit(False).alias("whole"), "starts").union(whole))
-    stages.drop(suffixes, below, copies)
+    stages.drop(suffixes, earliest, below, copies)
     return found
 
 
