@@ -45,7 +45,7 @@ class Band(NamedTuple):
     low: int
     high: int
     segments: int
-    spare: int  # agreeing segments beyond the first; as many small ones may be left out
+    spare: int  # agreeing segments beyond the first; as many empty ones may be left out
     deletions: bool  # segments also match with one shingle left out
 
 
@@ -54,20 +54,23 @@ def _differ_smaller(size: int, percent: int) -> int:
     return size * (100 - percent) // percent
 
 
+def _high(low: int) -> int:
+    return 2 * low
+
+
 def _plan(low: int, high: int, percent: int) -> Band:
     most = 2 * high * (100 - percent) // (100 + percent)
     spare = 0
-    while True:  # room for the segments of one shingle or none
-        n = most + 1 + spare
-        mean = low / n
-        small = n * (1 + mean) * math.exp(-mean) if n > 1 else 0
-        if small + 3 * math.sqrt(small) <= spare or spare > most:
+    while True:  # room for segments that happen to be empty
+        used = min(_differ_smaller(low, percent), most) + 1 + spare
+        empty = used * math.exp(-low / (most + 1 + spare)) if most else 0
+        if empty + 3 * math.sqrt(empty) <= spare or spare > most:
             break
         spare += 1
     # A shingle that many texts share brings two sets together if nothing else is in its segment in either.
-    exact = n * (1 + 50 * math.exp(-2 * low / n))
+    exact = (most + 1 + spare) * (1 + 20 * math.exp(-2 * low / (most + 1 + spare)))
     halves = (most + 2) // 2
-    deleted = (high + halves) * (1 + 50 * math.exp(-2 * low / halves))
+    deleted = (high + halves) * (1 + 20 * math.exp(-2 * low / halves))
     if most and deleted < exact:
         return Band(low, high, halves, 0, True)
     return Band(low, high, most + 1, spare, False)
@@ -80,15 +83,15 @@ def _band(number: int, percent: int) -> Band:
     if (number, percent) not in _plans:
         low = 1
         for _ in range(number):
-            low = max(low, low * 3 // 2) + 1
-        _plans[number, percent] = _plan(low, max(low, low * 3 // 2), percent)
+            low = _high(low) + 1
+        _plans[number, percent] = _plan(low, _high(low), percent)
     return _plans[number, percent]
 
 
 def band_number(size: int) -> int:
     number, low = 0, 1
-    while size > max(low, low * 3 // 2):
-        low = max(low, low * 3 // 2) + 1
+    while size > _high(low):
+        low = _high(low) + 1
         number += 1
     return number
 
@@ -106,11 +109,11 @@ def _segment_keys(shingles: np.ndarray, number: int, percent: int) -> np.ndarray
     if band.deletions:
         return mix(np.concatenate([content, content[at] - value]) + np.concatenate([place, place[at]]))
     used = min(_differ_smaller(len(shingles), percent) + 1, band.segments) + band.spare
-    keys, small = mix(content + place)[:used], size[:used] <= 1
-    if small.sum() <= band.spare:
-        return keys[~small]
-    # Too many small segments: these meet only those of other sets in the same position.
-    return np.concatenate([keys[~small], mix(keys[small] + np.uint64(1))])
+    keys, empty = mix(content + place)[:used], size[:used] == 0
+    if empty.sum() <= band.spare:
+        return keys[~empty]
+    # Too many empty segments: these meet only those of other sets in the same position.
+    return np.concatenate([keys[~empty], mix(keys[empty] + np.uint64(1))])
 
 
 def segment_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
