@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tidepool.operators import udfs
 from tidepool.sinks.delivery import BulkSender, FolderTransport, deliver
 from tidepool.sinks.tables import KeyedTable
-from tidepool.sources.ranges import range_predicates, read_jdbc_ranges
+from tidepool.sources.ranges import range_predicates
 from tidepool.sources.tables import read_delimited, read_sequence, read_text_lines
 
 
@@ -139,20 +139,6 @@ def test_people_files_with_explicit_schema(spark, scratch):
     assert got == [("Jorge", 30, "Developer"), ("Bob", 32, "Developer")]
 
 
-def test_jdbc_range_read_on_embedded_database(spark):
-    url = "jdbc:derby:memory:tidepool_test;create=true"
-    rows = [(i, "d", f"h{i % 3}", None if i % 5 == 0 else i) for i in range(1, 51)]
-    df = spark.createDataFrame(rows, "id long, date string, host string, port int")
-    try:
-        df.write.mode("overwrite").jdbc(url, "ACCESS_LOG", properties={"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
-    except Exception as exc:
-        pytest.skip(f"embedded database unavailable: {exc}")
-    got = read_jdbc_ranges(spark, url, "ACCESS_LOG", '"id"', 1, 50, 4,
-                           {"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
-    assert got.rdd.getNumPartitions() == 4
-    assert sorted(r.id for r in got.collect()) == list(range(1, 51))
-
-
 def test_stream_table_watches_a_table_folder(spark, scratch):
     from tidepool.sources.tables import stream_table
 

@@ -32,7 +32,8 @@ def long_field(v: Column, path: str) -> Column:
     """A long field that may also arrive as a quoted integer; other JSON
     types (decimals, booleans, objects) give null."""
     text = F.try_variant_get(v, path, "string")
-    return F.when(text.rlike(_INTEGER), text.try_cast("bigint"))
+    kind = F.schema_of_variant(F.variant_get(v, path, "variant"))
+    return F.when(kind.isin("BIGINT", "STRING") & text.rlike(_INTEGER), text.try_cast("bigint"))
 
 
 def string_field(v: Column, path: str) -> Column:
@@ -50,6 +51,8 @@ def decode_messages(topic: DataFrame, strict: bool = False) -> DataFrame:
     columns and ``ok``.  Undecodable records keep their position with null
     message columns and ``ok = false``; in strict mode the first one fails
     the job."""
+    # An object that repeats a key is valid; the last value counts.
+    topic.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     text = F.col("value").cast("string")
     parsed = topic.select("partition", "offset", "timestamp", text.alias("_t"), F.try_parse_json(text).alias("_v"))
     ok = text_is_object(F.col("_t"), F.col("_v"))

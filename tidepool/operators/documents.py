@@ -2,18 +2,15 @@
 
 A request sets every field of its document; its ``errorData`` replaces the
 stored one unless both are JSON objects, in which case they merge key by
-key, recursively, the newer value winning.  That fold is made associative
-by pairing each value with an ``absolute`` flag (a non-object value, or an
-object that has already replaced a non-object, no longer depends on what
-came before):
-
-    op(x, y) = y                           if y.absolute
-             = (x.absolute, merge(x, y))   if x.value is an object
-             = (True, y.value)             otherwise
-
-so a document's requests can be folded per time chunk first and the chunk
-results folded in order after — no document's full history is ever held
-by one Python worker.  Fields other than ``errorData`` are simply the
+key, recursively, the newer value winning.
+
+To fold requests in groups, a partial result must remember, at every depth,
+whether it merges into what came before or replaces it.  So each value goes
+with a mark: ``True`` where it replaces, otherwise a dictionary of the marks
+of its keys, in which a key without a mark merges.  Combining two marked
+values is associative, so a document's requests can be folded per time chunk
+first and the chunk results in order after; no Python worker ever holds a
+document's full history.  Fields other than ``errorData`` are simply the
 newest request's, which Spark computes with ``max_by``.
 """
 
@@ -37,22 +34,38 @@ def deep_merge(old, new):
     return new
 
 
-def fold_pair(x: tuple[bool, object], y: tuple[bool, object]) -> tuple[bool, object]:
-    if y[0]:
-        return y
-    if isinstance(x[1], dict):
-        return (x[0], deep_merge(x[1], y[1]))
-    return (True, y[1])
+def marked(value) -> tuple[bool | dict, object]:
+    """One request's value: objects merge, anything else replaces."""
+    if not isinstance(value, dict):
+        return True, value
+    return {k: mark for k, v in value.items() if (mark := marked(v)[0])}, value
 
 
-def _element(text: str | None) -> tuple[bool, object]:
-    value = None if text is None else json.loads(text)
-    return (not isinstance(value, dict), value)
+def fold_pair(old: tuple[bool | dict, object], new: tuple[bool | dict, object]) -> tuple[bool | dict, object]:
+    """Fold a newer marked value onto an older one."""
+    old_mark, old_value = old
+    new_mark, new_value = new
+    if new_mark is True:
+        return new
+    if not isinstance(old_value, dict):
+        return True, new_value
+    marks = {} if old_mark is True else dict(old_mark)
+    out = dict(old_value)
+    for key, value in new_value.items():
+        pair = (new_mark.get(key, {}), value)
+        if key in out:
+            pair = fold_pair((True if old_mark is True else old_mark.get(key, {}), out[key]), pair)
+        out[key] = pair[1]
+        marks[key] = pair[0]
+    return (True if old_mark is True else {k: m for k, m in marks.items() if m}), out
 
 
-def _ddl(df: DataFrame, names: list[str]) -> str:
-    by_name = {f.name: f for f in df.schema.fields}
-    return ", ".join(f"`{n}` {by_name[n].dataType.simpleString()}" for n in names)
+def _text(value) -> str | None:
+    return None if value is None else json.dumps(value, separators=(",", ":"), ensure_ascii=False)
+
+
+def _value(text: str | None):
+    return None if text is None else json.loads(text)
 
 
 def _fold_sorted(df: DataFrame, keys: list[str], order_cols: list[str], value_col: str,
@@ -62,6 +75,8 @@ def _fold_sorted(df: DataFrame, keys: list[str], order_cols: list[str], value_co
     sorted within each partition, so a task streams through its keys one
     after another and holds only the current key's accumulator."""
     laid = df.repartition(*keys).sortWithinPartitions(*keys, *order_cols)
+    # Keys travel as text: pandas would turn whole numbers with nulls among them into floats.
+    laid = laid.select(*(F.col(k).cast("string").alias(k) for k in keys), *(c for c in df.columns if c not in keys))
     cols = keys + [value_col] + ([flag_col] if flag_col else [])
 
     def run(batches):
@@ -69,18 +84,13 @@ def _fold_sorted(df: DataFrame, keys: list[str], order_cols: list[str], value_co
         out: list[dict] = []
 
         def emit():
-            absolute, value = acc
-            text = None if value is None else json.dumps(value, separators=(",", ":"), ensure_ascii=False)
-            out.append({**dict(zip(keys, current)), "_abs": absolute, "_val": text})
+            out.append({**dict(zip(keys, current)), "_abs": json.dumps(acc[0]), "_val": _text(acc[1])})
 
         for pdf in batches:
             for row in pdf[cols].itertuples(index=False, name=None):
                 key = row[: len(keys)]
                 text = row[len(keys)]
-                if flag_col:
-                    elem = (bool(row[-1]), None if text is None else json.loads(text))
-                else:
-                    elem = _element(text)
+                elem = (json.loads(row[-1]), _value(text)) if flag_col else marked(_value(text))
                 if key != current:
                     if current is not None:
                         emit()
@@ -95,15 +105,16 @@ def _fold_sorted(df: DataFrame, keys: list[str], order_cols: list[str], value_co
         if out:
             yield pd.DataFrame(out, columns=keys + ["_abs", "_val"])
 
-    return laid.mapInPandas(run, _ddl(df, keys) + ", _abs boolean, _val string")
+    folded = laid.mapInPandas(run, ", ".join(f"`{k}` string" for k in keys) + ", _abs string, _val string")
+    return folded.select(*(F.col(k).cast(df.schema[k].dataType).alias(k) for k in keys), "_abs", "_val")
 
 
 def fold_json_states(requests: DataFrame, doc_keys: list[str], order_cols: list[str], value_col: str,
                      chunk: F.Column) -> DataFrame:
     """Per document the folded ``(_abs, _val)`` state of its JSON updates in
-    ``order_cols`` order; ``_abs`` tells whether the state no longer depends
-    on anything before the first update, so it can be folded onto a stored
-    state later with ``combine_states``.
+    ``order_cols`` order; ``_abs`` holds the marks of what replaces earlier
+    values, so the state can be folded onto a stored one later with
+    ``combine_states``.
 
     ``chunk`` must be non-decreasing in ``order_cols`` within a document
     (for example the hour of the request time).  Documents are folded per
@@ -128,19 +139,15 @@ def combine_states(rows: DataFrame, old_abs: str, old_val: str, new_abs: str, ne
     """Fold a newer state onto an older one, row by row (one row per
     document): ``(_abs, _val)`` columns are added.  A missing older state
     (null ``old_abs``) leaves the newer one as it is."""
-    out_schema = _ddl(rows, rows.columns) + ", _abs boolean, _val string"
-
-    def run(batches):
-        for pdf in batches:
-            abs_out, val_out = [], []
-            for oa, ov, na, nv in zip(pdf[old_abs], pdf[old_val], pdf[new_abs], pdf[new_val]):
-                new = (bool(na), None if nv is None else json.loads(nv))
-                if oa is None or pd.isna(oa):
-                    a, v = new
-                else:
-                    a, v = fold_pair((bool(oa), None if ov is None else json.loads(ov)), new)
-                abs_out.append(a)
-                val_out.append(None if v is None else json.dumps(v, separators=(",", ":"), ensure_ascii=False))
-            yield pdf.assign(_abs=abs_out, _val=val_out)
 
-    return rows.mapInPandas(run, out_schema)
+    @F.pandas_udf("_abs string, _val string")
+    def combine(oa: pd.Series, ov: pd.Series, na: pd.Series, nv: pd.Series) -> pd.DataFrame:
+        out = []
+        for old_mark, old, new_mark, new in zip(oa, ov, na, nv):
+            state = (json.loads(new_mark), _value(new))
+            if old_mark is not None:
+                state = fold_pair((json.loads(old_mark), _value(old)), state)
+            out.append((json.dumps(state[0]), _text(state[1])))
+        return pd.DataFrame(out, columns=["_abs", "_val"], dtype=object)
+
+    return rows.withColumn("_state", combine(old_abs, old_val, new_abs, new_val)).select(*rows.columns, "_state.*")

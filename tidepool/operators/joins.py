@@ -1,9 +1,9 @@
 """Joins beyond plain equi-joins: range lookup
 (IP blocks), interval joins, window joins and versioned (as-of) lookups.
 
-Small lookup tables are broadcast only after their row count is checked
-against a bound; above it the same plan runs as a shuffled equi-join on a
-bucket key, where adaptive execution splits skewed partitions.
+All are equi-joins on a key or bucket, so Spark broadcasts a lookup table
+whose size in bytes allows it and shuffles it otherwise, where adaptive
+execution splits skewed partitions.
 """
 
 from __future__ import annotations
@@ -11,19 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def maybe_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows; else
-    ``df`` unchanged.  Counting a lookup table is a small job; a fact table
-    never comes here."""
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def range_lookup(df: DataFrame, key: Column, ranges: DataFrame, lo: str = "ip_lo", hi: str = "ip_hi",
-                 bucket_bits: int = 16, how: str = "left", max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+                 bucket_bits: int = 16, how: str = "left") -> DataFrame:
     """Attach the row of ``ranges`` whose ``[lo, hi]`` holds ``key``.
 
     A pure range condition is a nested-loop join, so both sides get an
@@ -34,7 +23,7 @@ def range_lookup(df: DataFrame, key: Column, ranges: DataFrame, lo: str = "ip_lo
     buckets = ranges.withColumn(
         "_b", F.explode(F.sequence(F.shiftright(F.col(lo), bucket_bits), F.shiftright(F.col(hi), bucket_bits)))
     )
-    buckets = maybe_broadcast(buckets, max_broadcast_rows).alias("_r")
+    buckets = buckets.alias("_r")
     left = df.withColumn("_k", key).withColumn("_b", F.shiftright(F.col("_k"), bucket_bits)).alias("_l")
     cond = (F.col("_l._b") == F.col("_r._b")) & F.col("_l._k").between(F.col(f"_r.{lo}"), F.col(f"_r.{hi}"))
     joined = left.join(buckets, cond, how)

@@ -1,37 +1,20 @@
-"""Distinct counts with a fixed memory bound per group (k minimum values).
+"""Distinct counts with a fixed memory bound per group.
 
-Each value is hashed to 64 bits; a group keeps only its ``k`` smallest
-distinct hashes.  With at most ``k`` distinct values the count is exact;
-beyond that it is estimated as ``(k - 1) / u`` where ``u`` is the k-th
-smallest hash scaled to ``(0, 1]``, with relative standard error about
-``1 / sqrt(k - 2)`` (1.6 % for k = 4096).
-
-The plan is two aggregations: a distinct of ``(group, hash)`` that is
-combined on the map side, then ``row_number() <= k`` per group, which Spark
-plans as a group limit applied before the shuffle, so no task receives
-more than ``k`` hashes per group from any one input task.
+A theta sketch keeps at most ``2 ** log_entries`` hashes per group.  It is
+exact below that many distinct values and has a relative standard error of
+about ``1 / sqrt(2 ** log_entries)`` above.  Sketches are built on the map
+side, so a group's shuffled state doesn't grow with its values.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_TWO64 = 18446744073709551616.0
-
-
-def _unit_hash(col: Column) -> Column:
-    """xxhash64 mapped to (0, 1] as a double."""
-    h = F.xxhash64(col).cast("decimal(20,0)")
-    unsigned = F.when(h < 0, h + F.lit(_TWO64).cast("decimal(20,0)")).otherwise(h)
-    return ((unsigned + 1) / F.lit(_TWO64)).cast("double")
-
 
-def kmv_distinct(df: DataFrame, group_cols: list[str], value: str, k: int = 4096, name: str = "estimate") -> DataFrame:
-    """Estimated distinct count of ``value`` per group, exact up to ``k``."""
-    hashed = df.where(F.col(value).isNotNull()).select(*group_cols, _unit_hash(F.col(value)).alias("_u"))
-    distinct = hashed.distinct()
-    w = Window.partitionBy(*group_cols).orderBy("_u")
-    kept = distinct.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k)
-    est = F.when(F.count(F.lit(1)) < k, F.count(F.lit(1)).cast("double")).otherwise((k - 1) / F.max("_u"))
-    return kept.groupBy(*group_cols).agg(est.alias(name))
+def approximate_distinct(df: DataFrame, group_cols: list[str], value: str, log_entries: int = 12,
+                         name: str = "estimate") -> DataFrame:
+    """Estimated number of distinct non-null values per group; groups without any are left out."""
+    sketch = F.theta_sketch_agg(value, log_entries)
+    return df.where(F.col(value).isNotNull()).groupBy(*group_cols).agg(
+        F.theta_sketch_estimate(sketch).cast("double").alias(name))

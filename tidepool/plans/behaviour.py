@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from tidepool.functions.network import ipv4_to_number
 from tidepool.operators import scan
-from tidepool.operators.joins import interval_join, maybe_broadcast, range_lookup, version_intervals
-from tidepool.operators.sketch import kmv_distinct
+from tidepool.operators.joins import interval_join, range_lookup, version_intervals
+from tidepool.operators.sketch import approximate_distinct
 from tidepool.session import work_dir
 from tidepool.sinks.files import read_result, write_result, write_split
 from tidepool.sources.tables import read_table
@@ -228,10 +228,10 @@ def unique_visitors_hourly(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def unique_visitors_hourly_approx(spark: SparkSession, root: str, k: int = 4096) -> DataFrame:
-    """Estimated distinct users per hour with at most ``k`` hashes kept per
-    window; exact while a window has fewer than ``k`` users."""
-    return kmv_distinct(_visitor_rows(spark, root), ["w"], "user_id", k, "uv_est").select(*_window_cols(), "uv_est")
+def unique_visitors_hourly_approx(spark: SparkSession, root: str, log_entries: int = 12) -> DataFrame:
+    """Estimated distinct users per hour from a sketch of fixed size per
+    window; exact while a window has fewer users than the sketch entries."""
+    return approximate_distinct(_visitor_rows(spark, root), ["w"], "user_id", log_entries, "uv_est").select(*_window_cols(), "uv_est")
 
 
 def channel_stats(spark: SparkSession, root: str) -> DataFrame:
@@ -337,7 +337,7 @@ def user_state_profile(spark: SparkSession, root: str, recent: int = 5) -> DataF
     the recent types from ``row_number() <= recent``, which is limited per
     task before the shuffle, so neither part gathers a user's events."""
     e = behaviour_events(spark, root, F.col("user_id").isNotNull() & F.col("ts").isNotNull())
-    by_type = e.groupBy("user_id", "event_type").agg(
+    by_type = e.groupBy("user_id", F.coalesce("event_type", F.lit("null")).alias("_type")).agg(
         F.count(F.lit(1)).alias("_n"),
         F.sum("amount").alias("_spend"),
         F.sum(F.when(F.col("event_type") == "purchase", F.col("amount"))).alias("_p_sum"),
@@ -347,7 +347,7 @@ def user_state_profile(spark: SparkSession, root: str, recent: int = 5) -> DataF
         F.sum("_n").alias("events"),
         F.coalesce(F.sum("_spend"), F.lit(0)).cast("decimal(22,2)").alias("spend"),
         (F.sum("_p_sum").cast("double") / F.sum("_p_cnt")).alias("mean_purchase"),
-        F.map_from_entries(F.collect_list(F.struct(F.coalesce("event_type", F.lit("null")), "_n"))).alias("by_type"),
+        F.map_from_entries(F.collect_list(F.struct("_type", "_n"))).alias("by_type"),
     )
     w = Window.partitionBy("user_id").orderBy(F.desc("ts"), F.desc("event_id"))
     last = e.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= recent).groupBy("user_id").agg(
@@ -472,7 +472,6 @@ def match_rules(events: DataFrame, rules: DataFrame) -> DataFrame:
         "rule_id", "version", "valid_from", "_valid_to", F.col("event_type").alias("_r_type"),
         F.col("channel").alias("_r_channel"), "min_amount", "action", "label",
     )
-    r = maybe_broadcast(r)
     e = events.where(F.col("ts").isNotNull())
     cond = (e["event_type"] == r["_r_type"]) & (e["ts"] >= r["valid_from"]) & (
         r["_valid_to"].isNull() | (e["ts"] < r["_valid_to"]))

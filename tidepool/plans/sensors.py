@@ -15,10 +15,10 @@ from tidepool.functions.hashing import scaled_hash
 from tidepool.functions.strings import double_text
 from tidepool.operators import scan
 from tidepool.operators.udfs import partial_average_states, register_average_aggregate
-from tidepool.session import work_dir
+from tidepool.session import table_path, work_dir
 from tidepool.sinks.delivery import FolderTransport, deliver
 from tidepool.sinks.files import read_result, write_result
-from tidepool.sources.tables import read_table
+from tidepool.sources.tables import inline_table, read_table
 
 
 
@@ -330,10 +330,13 @@ def sensor_average_changelog(spark: SparkSession, root: str) -> DataFrame:
     s = scan.running(r, ["id"], ["seq"], bucket,
                      {"_sum": ("sum", "temperature"), "_cnt": ("sum", "_has"), "_rn": ("count", "_one")})
     avg = F.when(F.col("_cnt") > 0, F.col("_sum") / F.col("_cnt"))
-    prev_cnt = F.col("_cnt") - F.col("_has")
-    prev_sum = F.col("_sum") - F.coalesce("temperature", F.lit(0.0))
-    prev = F.when(prev_cnt > 0, prev_sum / prev_cnt)
-    s = s.withColumn("_avg", avg).withColumn("_prev", prev)
+    s = s.withColumn("_avg", avg).withColumn("_bk", bucket)
+    # The previous average is the previous row's own, which may be in an earlier bucket.
+    in_bucket, over_buckets = Window.partitionBy("id", "_bk").orderBy("seq"), Window.partitionBy("id").orderBy("_bk")
+    ends = s.groupBy("id", "_bk").agg(F.max_by("_avg", "seq").alias("_end"))
+    ends = ends.select("id", "_bk", F.lag("_end").over(over_buckets).alias("_before"))
+    s = s.withColumn("_at", F.row_number().over(in_bucket)).withColumn("_lag", F.lag("_avg").over(in_bucket))
+    s = s.join(ends, ["id", "_bk"]).withColumn("_prev", F.when(F.col("_at") == 1, F.col("_before")).otherwise(F.col("_lag")))
     s = s.withColumn(
         "_msgs",
         F.when(F.col("_rn") == 1, 1).when(~F.col("_avg").eqNullSafe(F.col("_prev")), 2).otherwise(0).cast("bigint"),
@@ -350,6 +353,14 @@ def sensor_average_changelog(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def inline_control_table(spark: SparkSession, root: str, rows: list[tuple] | None = None) -> DataFrame:
+    """A control table of ``(id, duration_ms)`` pairs: the caller's literal
+    rows, or the stored switch commands if none are given."""
+    if rows is not None:
+        return inline_table(spark, rows, "id string, duration_ms bigint")
+    return spark.read.parquet(table_path(root, "switch_commands")).select("id", F.col("duration_ms").cast("bigint"))
+
+
 # ------------------------------------------------------------------ writers
 
 
@@ -540,3 +551,5 @@ SELECT seq, 'sensor' AS index,
                 COALESCE(CAST(temperature AS VARCHAR), 'null') || ')'}) AS doc
 FROM sensor_readings
 """
+
+INLINE_CONTROL_TABLE_SQL = "SELECT id, CAST(duration_ms AS BIGINT) AS duration_ms FROM switch_commands"

@@ -11,7 +11,8 @@ idempotent or ordered upserts.
 Stores are reached through a transport object created on the executor.
 ``FolderTransport`` appends each bulk to files under a shared folder; a
 client for a real store implements the same ``send(bulk)``/``close()``
-(and optionally ``abort()``, called instead of ``close()`` on failure).
+(and optionally ``begin(run)``, told which delivery it belongs to, and
+``abort()``, called instead of ``close()`` on failure).
 """
 
 from __future__ import annotations
@@ -51,6 +52,10 @@ class FolderTransport:
         self.attempt = f"{self.path}/_attempt-{uuid.uuid4().hex}.jsonl"
         self.handle = open(self.attempt, "w", encoding="utf-8")
 
+    def begin(self, run: str) -> None:
+        """Name the file after the delivery, so that later ones add to the folder."""
+        self.final = f"{self.path}/part-{run}-{os.path.basename(self.final)[5:]}"
+
     def send(self, bulk: list[dict]) -> None:
         for req in bulk:
             self.handle.write(json.dumps(req, ensure_ascii=False, default=str) + "\n")
@@ -123,8 +128,12 @@ def deliver(
         # partitioning: every task writes its own share.
         laid_out = requests
 
+    run = uuid.uuid4().hex
+
     def send_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         transport = make_transport()
+        if hasattr(transport, "begin"):
+            transport.begin(run)
         sender = BulkSender(transport, **sender_args)
         sent = 0
         try:

@@ -61,14 +61,12 @@ def _update_profile(key: tuple, batches: Iterator[pd.DataFrame], state: GroupSta
 
 def profile_stream(events: DataFrame) -> DataFrame:
     """A stream of behaviour events → updated profile rows per user (update
-    mode).  Copies of an event (same ``event_id``) are dropped while their
-    arrival times lie within an hour of each other; the watermark is on
-    arrival time, which rises with the stream, so events with late device
-    clocks are never dropped for being old."""
+    mode).  Copies of an event (same ``event_id``) are dropped.  There is no
+    watermark, so an event counts however late it arrives; the ids seen are
+    kept in the state store."""
     e = (
         events.where(F.col("user_id").isNotNull() & F.col("ts").isNotNull())
-        .withWatermark("arrival_ts", "1 hour")
-        .dropDuplicatesWithinWatermark(["event_id"])
+        .dropDuplicates(["event_id"])
         .select("user_id", F.unix_micros("ts").alias("ts_us"), "event_id",
                 F.lower(F.trim("event_type")).alias("event_type"),
                 (F.col("amount") * 100).cast("long").alias("cents"))
