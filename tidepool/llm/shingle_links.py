@@ -184,7 +184,10 @@ def link_documents(df: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     described = stages.keep(source.mapInArrow(describe, f"id {id_type}, n_shingles long, node long, segments array<long>"))
     met = described.select("node", F.explode("segments").alias("segment"))
     shared = met.groupBy("segment").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
-    members = stages.keep(met.join(shared.select("segment", "first"), "segment").distinct())
+    shared = stages.keep(shared.select("segment", "first"))  # its shuffle files go before the next ones come
+    members = stages.keep(met.join(shared, "segment").distinct())
+    everything, described = described, stages.keep(described.drop("segments"))
+    stages.drop(everything, shared)
 
     # The whole sets of all that met, from one text per set.
     needed = members.select("node").distinct()
@@ -236,8 +239,8 @@ def link_documents(df: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     def still_apart(roots: DataFrame) -> DataFrame:
         placed = measured.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        apart = placed.groupBy("segment").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("members"))
-        return stages.keep(placed.join(apart.where("low < high").select("segment", "members"), "segment"))
+        apart = placed.groupBy("segment").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("members"), F.min_by("root", "far").alias("main"))
+        return stages.keep(placed.join(apart.where("low < high").select("segment", "members", "main"), "segment"))
 
     def side(placed: DataFrame, name: str, *keys: str) -> DataFrame:
         return placed.select("segment", *keys, F.col("root").alias(f"root_{name}"), F.col("node").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in ("far", "size", *(f"p{i}" for i in range(SKETCH)))))
@@ -258,14 +261,15 @@ def link_documents(df: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         mixed = placed.withColumn("cell", F.pmod(F.xxhash64("node", F.lit(turn)), cells))
         meetings = side(mixed, "a", "cell").join(side(mixed, "b", "cell"), ["segment", "cell"]).where("root_a < root_b")
         roots = linked(ordered(meetings), roots)
-        placed = still_apart(roots)
+        before, placed = placed, still_apart(roots)
+        stages.drop(before)
 
-    # Whatever is apart now is compared in full, component with component.
-    groups = placed.select("segment", "root").distinct()
-    meetings = groups.select("segment", F.col("root").alias("root_a")).join(groups.select("segment", F.col("root").alias("root_b")), "segment")
-    meetings = meetings.where("root_a < root_b").join(side(placed, "a"), ["segment", "root_a"]).join(side(placed, "b"), ["segment", "root_b"])
+    # Whatever is apart now is compared in full.  One of two members that are
+    # apart is always outside the segment's main component.
+    meetings = side(placed, "a").join(side(placed.where("root <> main"), "b"), "segment").where("root_a <> root_b")
     roots = linked(ordered(meetings), roots)
-    placed = described.drop("segments").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    stages.drop(members, sets, checked, measured, placed)
+    placed = described.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = placed.where("root is not null").groupBy("root").agg(F.min("id").alias("component_id"))
     return placed.join(smallest, "root", "left").select(
         F.col("id").alias(id_col), "n_shingles", F.coalesce("component_id", "id").alias("component_id")
