@@ -1,6 +1,7 @@
 """The bucketed running scan against a one-task brute force, with a hot key."""
 
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -76,3 +77,23 @@ def test_row_halo_gives_neighbours(spark):
         own = sorted(rn for rn, halo in members if not halo)
         halo = sorted(rn for rn, halo in members if halo)
         assert halo == [rn for rn in (own[0] - 2, own[0] - 1) if rn >= 1]
+
+
+@pytest.mark.parametrize("uneven", [False, True])
+def test_buckets_stay_small_with_uneven_times(spark, uneven):
+    """Two clocks are far off, and half of the rows may lie in a short burst."""
+    times = [-(10**15), 10**16] + [i * 1000 if i % 2 or not uneven else 5_000_000 + i for i in range(20_000)]
+    df = spark.createDataFrame([(t,) for t in times], "t long")
+    bucket = scan.order_buckets(df, "t", rows_per_bucket=500)
+    placed = df.select("t", bucket(F.col("t")).alias("b")).orderBy("t").collect()
+    numbers = [r.b for r in placed]
+    assert numbers == sorted(numbers)
+    assert max(Counter(numbers).values()) <= 1000
+    width = scan.bucket_width(df, "t", minimum=10, rows_per_bucket=500)
+    assert max(Counter(t // width for t in times).values()) <= 1000
+
+
+def test_equal_times_and_small_tables_make_one_bucket(spark):
+    df = spark.createDataFrame([(7,)] * 50, "t long")
+    for rows in (10, 100):
+        assert df.select(scan.order_buckets(df, "t", rows)(F.col("t")).alias("b")).distinct().count() == 1

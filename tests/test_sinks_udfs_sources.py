@@ -1,13 +1,16 @@
 """Writers, user functions and readers."""
 
+import json
 import os
+import time
+import uuid
 
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from tidepool.operators import udfs
-from tidepool.sinks.delivery import BulkSender, FolderTransport, deliver
+from tidepool.sinks.delivery import BulkSender, deliver, write_requests
 from tidepool.sinks.tables import KeyedTable
 from tidepool.sources.ranges import range_predicates
 from tidepool.sources.tables import read_delimited, read_sequence, read_text_lines
@@ -51,20 +54,57 @@ def test_bulk_sender_retries_with_backoff():
         BulkSender(FlakyTransport(9), bulk_actions=1, max_retries=2, sleep=lambda s: None).add({"i": 0})
 
 
-def test_delivery_keeps_order_per_document(spark, scratch):
-    rows = [("d1", 3), ("d2", 1), ("d1", 1), ("d1", 2), ("d2", 2)]
-    df = spark.createDataFrame(rows, "doc string, pos long").repartition(3)
-    deliver(df, lambda: FolderTransport(os.path.join(scratch, "store")), ["doc"], ["pos"], partitions=2,
-            bulk_actions=2)
-    got = {}
-    import json
+def test_a_waiting_bulk_is_sent_by_age():
+    t = FlakyTransport(0)
+    sender = BulkSender(t, flush_interval_s=0.05)
+    sender.add({"i": 1})
+    deadline = time.monotonic() + 10
+    while not t.sent and time.monotonic() < deadline:
+        time.sleep(0.01)
+    assert t.sent == [{"i": 1}]
+
+
+def test_a_late_failure_reaches_the_caller():
+    sender = BulkSender(FlakyTransport(9), flush_interval_s=0.01, max_retries=1, sleep=lambda s: None)
+    sender.add({"i": 1})
+    deadline = time.monotonic() + 10
+    while sender.failure is None and time.monotonic() < deadline:
+        time.sleep(0.01)
+    with pytest.raises(OSError):
+        sender.flush()
+
+
+def test_delivery_keeps_order_and_long_ids(spark, scratch):
+    sent, log = os.path.join(scratch, "sent"), os.path.join(scratch, "log")
+    os.makedirs(sent)
 
-    for name in sorted(os.listdir(os.path.join(scratch, "store"))):
-        for line in open(os.path.join(scratch, "store", name)):
+    class FileTransport:
+        def __init__(self):
+            self.file = open(os.path.join(sent, uuid.uuid4().hex), "w")
+
+        def send(self, bulk):
+            self.file.writelines(json.dumps(r) + "\n" for r in bulk)
+
+        def close(self):
+            self.file.close()
+
+    rows = [("d1", 3, None), ("d2", 1, None), ("d1", 1, 9007199254740993), ("d1", 2, None), ("d2", 2, 5)]
+    df = spark.createDataFrame(rows, "doc string, pos long, tenant long").repartition(3)
+    deliver(df, log, ["doc"], ["pos"], FileTransport, partitions=2, bulk_actions=2)
+    got = {}
+    for name in os.listdir(sent):
+        for line in open(os.path.join(sent, name)):
             r = json.loads(line)
-            got.setdefault(r["doc"], []).append(r["pos"])
-    assert all(len(v) == len(set(v)) for v in got.values())
-    assert sorted(got["d1"]) == [1, 2, 3] and sorted(got["d2"]) == [1, 2]
+            got.setdefault(r["doc"], []).append((r["pos"], r["tenant"]))
+    assert got == {"d1": [(1, 9007199254740993), (2, None), (3, None)], "d2": [(1, None), (2, 5)]}
+    assert sorted(map(tuple, spark.read.schema(df.schema).json(log).collect()), key=repr) == sorted(rows, key=repr)
+
+
+def test_later_requests_add_to_the_store_folder(spark, scratch):
+    df = spark.range(10).withColumn("empty", F.lit(None).cast("string"))
+    for _ in range(2):
+        write_requests(df, os.path.join(scratch, "store"), [], [])
+    assert spark.read.json(os.path.join(scratch, "store")).count() == 20
 
 
 def test_rich_map_opens_and_closes_once_per_task(spark, scratch):

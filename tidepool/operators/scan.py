@@ -18,7 +18,8 @@ split across buckets, and the result equals the one-task window exactly
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,28 +30,66 @@ SUPPORTED = ("sum", "count", "min", "max", "first", "last")
 ROWS_PER_BUCKET = "spark.tidepool.scan.rowsPerBucket"
 
 
-def bucket_width(df: DataFrame, col: str | Column, rows_per_bucket: int | None = None, minimum: int = 1) -> int:
-    """A bucket width for a numeric order column (positions, ids, epoch
-    times) such that a bucket holds about ``rows_per_bucket`` rows of the
-    whole table (default: the session setting
-    ``spark.tidepool.scan.rowsPerBucket``, else one million), so no bucket
-    of any key — however hot — is larger.  The number of buckets grows with
-    the data.  Runs one aggregate over the column (three numbers come
-    back)."""
+#: Shares of the rows between which a table's order values count as evenly spread:
+#: 32 equal ones, and narrow ones at both ends for clocks that are far off.
+QUANTILES = sorted({i / 32 for i in range(33)} | {1e-4, 1e-3, 1 - 1e-3, 1 - 1e-4})
+
+
+def _cells(df: DataFrame, col: str | Column, rows_per_bucket: int | None) -> list[tuple[int, int, int]]:
+    """Ranges of an integer order column as (start, end, buckets to cut it into).
+
+    Empty if the whole table fits into one bucket.  At most one row of
+    quantiles reaches the driver.
+    """
     if rows_per_bucket is None:
         rows_per_bucket = int(df.sparkSession.conf.get(ROWS_PER_BUCKET, "1000000"))
     c = F.col(col) if isinstance(col, str) else col
-    row = df.agg(F.min(c).alias("lo"), F.max(c).alias("hi"), F.count(c).alias("n")).collect()[0]
-    if row["lo"] is None or not row["n"]:
-        return max(1, minimum)
-    span = int(row["hi"]) - int(row["lo"]) + 1
-    buckets = max(1, -(-int(row["n"]) // rows_per_bucket))
-    return max(minimum, -(-span // buckets))
+    rows = df.agg(F.count(c)).first()[0]
+    if rows <= rows_per_bucket:
+        return []
+    borders = df.agg(F.percentile_approx(c.cast("bigint"), QUANTILES, 100_000)).first()[0]
+    return [
+        (low, high, max(1, math.ceil(rows * (upto - share) / rows_per_bucket)))
+        for low, high, share, upto in zip(borders[:-1], borders[1:], QUANTILES[:-1], QUANTILES[1:], strict=True)
+        if low < high
+    ]
+
+
+def order_buckets(df: DataFrame, col: str | Column, rows_per_bucket: int | None = None) -> Callable[[Column], Column]:
+    """A function from order values (positions, ids, epoch times) to bucket
+    numbers that never fall as the value rises.
+
+    A bucket holds about ``rows_per_bucket`` rows of the whole table at most
+    (default: the session setting ``spark.tidepool.scan.rowsPerBucket``, else
+    one million), however unevenly the values are spread; equal values stay
+    together.  So no bucket of any key, however hot, is larger.
+    """
+    pieces, first = [], 0
+    for low, high, cells in _cells(df, col, rows_per_bucket):
+        pieces.append((low, -(-(high - low) // cells), first))
+        first += cells
 
+    def number(value: Column, among: list[tuple[int, int, int]]) -> Column:
+        if len(among) == 1:
+            low, width, first = among[0]
+            return F.floor((value - low) / width) + first
+        half = len(among) // 2
+        return F.when(value < among[half][0], number(value, among[:half])).otherwise(number(value, among[half:]))
 
-def ordinal_bucket_width(df: DataFrame, col: str, rows_per_bucket: int | None = None) -> int:
-    """``bucket_width`` for an integer position or id column."""
-    return bucket_width(df, col, rows_per_bucket)
+    return lambda value: number(value, pieces) if pieces else F.lit(0).cast("bigint")
+
+
+def bucket_width(df: DataFrame, col: str | Column, minimum: int, rows_per_bucket: int | None = None) -> int:
+    """One width for all buckets of an integer order column, for frames that
+    reach into the bucket before (``with_time_halo``).
+
+    Where values lie densest a bucket holds about ``rows_per_bucket`` rows;
+    elsewhere it holds fewer.  Never less than ``minimum``.
+    """
+    ranges = _cells(df, col, rows_per_bucket)
+    if not ranges:
+        return max(minimum, 1 << 62)
+    return max(minimum, min(-(-(high - low) // cells) for low, high, cells in ranges))
 
 
 def _keyed(value: str, order: Sequence[str]) -> Column:

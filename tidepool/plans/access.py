@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.operators import scan
-from tidepool.operators.layout import key_by, place_by, rebalance, with_partition_id
+from tidepool.operators.layout import cache_reuse, key_by, place_by, rebalance, with_partition_id
 from tidepool.operators.records import (
     explode_fields,
     lines_as_maps,
@@ -70,12 +70,11 @@ def access_log_running_total(spark: SparkSession, root: str, strict: bool = Fals
     the host's first date.  Bad lines go to a quarantine folder; totals are
     written as result files."""
     ok, _bad, out = _split_parse(spark, root, "access_log_running_total", strict)
-    width = scan.ordinal_bucket_width(ok, "seq")
     totals = scan.running(
         ok,
         keys=["host"],
         order=["seq"],
-        bucket=F.floor(F.col("seq") / width),
+        bucket=scan.order_buckets(ok, "seq")(F.col("seq")),
         aggs={"port_total": ("sum", "port"), "first_date": ("first", "date")},
     ).select("seq", F.col("first_date").alias("date"), "host", F.col("port_total").cast("bigint").alias("port_total"))
     write_result(totals, f"{out}/totals")
@@ -103,13 +102,24 @@ def _access_log(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "access_log")
 
 
+def above_host_average(spark: SparkSession, root: str) -> DataFrame:
+    """Log rows whose measure exceeds their host's average.
+
+    These rows feed both the averages and the comparison, so they are
+    kept after the first use instead of being read twice."""
+    log = _access_log(spark, root).where(F.col("host").isNotNull() & F.col("port").isNotNull())
+    kept = cache_reuse(log.select("id", "host", "port"))
+    averages = kept.groupBy("host").agg(F.avg("port").alias("mean_port"))
+    return kept.join(averages, "host").where(F.col("port") > F.col("mean_port")).select("id", "host", "port", "mean_port")
+
+
 def rolling_port_sum(spark: SparkSession, root: str) -> DataFrame:
     """Per host (null is one host), the running sum of the measure in id
     order, null measures counted as 0, as a 64-bit total."""
     log = _access_log(spark, root).select("id", "host", F.coalesce("port", F.lit(0)).cast("bigint").alias("port"))
-    width = scan.ordinal_bucket_width(log, "id")
+    bucket = scan.order_buckets(log, "id")(F.col("id"))
     return scan.running(
-        log, keys=["host"], order=["id"], bucket=F.floor(F.col("id") / width), aggs={"port_total": ("sum", "port")}
+        log, keys=["host"], order=["id"], bucket=bucket, aggs={"port_total": ("sum", "port")}
     ).select("id", "host", "port_total")
 
 
@@ -281,6 +291,12 @@ WITH parsed AS ({PARSED_ACCESS_LINES_SQL})
 SELECT seq, date, host, port FROM parsed WHERE error IS NULL AND port >= 3000
 """
 
+ABOVE_HOST_AVERAGE_SQL = """
+SELECT id, host, port, mean_port FROM (
+  SELECT id, host, port, avg(port) OVER (PARTITION BY host) AS mean_port FROM access_log WHERE host IS NOT NULL AND port IS NOT NULL) t
+WHERE port > mean_port
+"""
+
 ROLLING_PORT_SUM_SQL = """
 SELECT id, host,
        CAST(SUM(COALESCE(port, 0)) OVER (PARTITION BY host ORDER BY id

@@ -41,12 +41,10 @@ def _window_cols(w: str = "w"):
     return [F.col(f"{w}.start").alias("window_start"), F.col(f"{w}.end").alias("window_end")]
 
 
-def _time_bucket(spark: SparkSession, root: str, col: str = "ts", minimum: int = 1):
-    """Buckets of a timestamp column sized to the event table
-    (``scan.bucket_width`` on the stored table, a scan of one column)."""
+def _time_bucket(spark: SparkSession, root: str, col: str = "ts"):
+    """Buckets of a timestamp column of the stored event table (``scan.order_buckets``)."""
     micros = F.unix_micros(F.col(col))
-    raw = read_table(spark, root, "behaviour_events")
-    return F.floor(micros / scan.bucket_width(raw, F.unix_micros(F.col(col)), minimum=minimum))
+    return scan.order_buckets(read_table(spark, root, "behaviour_events"), micros)(micros)
 
 
 # ------------------------------------------------------------------ new-user flag and location
@@ -366,8 +364,9 @@ def over_arrival_time(spark: SparkSession, root: str, span_s: int = 60, k: int =
         "event_id", "user_id", F.unix_micros("arrival_ts").alias("_a")
     )
     span = span_s * 1_000_000
-    width = scan.bucket_width(read_table(spark, root, "behaviour_events"), F.unix_micros("arrival_ts"), minimum=span)
-    bucket = F.floor(F.col("_a") / width)
+    raw = read_table(spark, root, "behaviour_events")
+    width = scan.bucket_width(raw, F.unix_micros("arrival_ts"), minimum=span)
+    bucket = scan.order_buckets(raw, F.unix_micros("arrival_ts"))(F.col("_a"))
     e = e.withColumn("_one", F.lit(1))
     e = scan.running(e, ["user_id"], ["_a", "event_id"], bucket, {"c_rows_all": ("count", "_one")})
     e = scan.running(e, ["user_id"], ["_a"], bucket, {"c_range_all": ("count", "_one")}, frame="range")

@@ -8,15 +8,17 @@ through ``operators.scan`` so that the hot sensor is split across tasks.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidepool.functions.hashing import scaled_hash
 from tidepool.functions.strings import double_text
 from tidepool.operators import scan
-from tidepool.operators.udfs import partial_average_states, register_average_aggregate
+from tidepool.operators.udfs import partial_average_states, register_average_aggregate, top_n_table_aggregate
 from tidepool.session import table_path, work_dir
-from tidepool.sinks.delivery import FolderTransport, deliver
+from tidepool.sinks.delivery import write_requests
 from tidepool.sinks.files import read_result, write_result
 from tidepool.sources.tables import inline_table, read_table
 
@@ -35,10 +37,9 @@ def _raw(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "sensor_readings")
 
 
-def _time_bucket(spark: SparkSession, root: str, minimum: int = 1):
-    """Buckets of event time sized to the table (``scan.bucket_width`` on
-    the stored table, a scan of one column)."""
-    return F.floor(F.col("timestamp") / scan.bucket_width(_raw(spark, root), "timestamp", minimum=minimum))
+def _time_bucket(spark: SparkSession, root: str):
+    """Buckets of event time of the stored readings (``scan.order_buckets``)."""
+    return scan.order_buckets(_raw(spark, root), "timestamp")(F.col("timestamp"))
 
 
 # ------------------------------------------------------------------ hashes
@@ -108,6 +109,12 @@ def sensor_top2_temperatures(spark: SparkSession, root: str, n: int = 2) -> Data
     )
 
 
+def sensor_top2_table_aggregate(spark: SparkSession, root: str, n: int = 2) -> DataFrame:
+    """The ``n`` highest temperatures per sensor through a table aggregate
+    of the caller's own, which keeps at most ``n`` values per sensor and task."""
+    return top_n_table_aggregate(_readings(spark, root), "id", "temperature", n)
+
+
 def sensor_minute_stats(spark: SparkSession, root: str, size: str = "1 minute") -> DataFrame:
     """Incrementally reduced statistics per sensor and minute window."""
     r = _readings(spark, root).withColumn("ts", F.timestamp_millis("timestamp"))
@@ -144,15 +151,15 @@ def sensor_hourly_median(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------------ gate
 
 
-def gate_readings(readings: DataFrame, commands: DataFrame, width_us: int) -> DataFrame:
+def gate_readings(readings: DataFrame, commands: DataFrame, bucket: Callable[[Column], Column]) -> DataFrame:
     """Readings that arrive while their sensor's gate is open.
 
     Each command opens its sensor's gate at ``ts`` and closes it at
     ``ts + duration``; every close acts.  Opens, closes and readings are
     merged in time order (close, open, reading at equal times) and a reading
     passes when the last gate event before it is an open — a running
-    "last value" per sensor, computed split into time buckets of
-    ``width_us``.  Readings never change the gate, so a stream of readings
+    "last value" per sensor, computed split into time buckets
+    (``bucket`` of epoch microseconds).  Readings never change the gate, so a stream of readings
     can be checked batch by batch against the command table.
     """
     cmds = commands.where(F.col("duration_ms") > 0)
@@ -168,7 +175,7 @@ def gate_readings(readings: DataFrame, commands: DataFrame, width_us: int) -> Da
     )
     merged = gates.unionByName(reads).withColumn("_tie", F.coalesce("seq", F.lit(-1)))
     state = scan.running(
-        merged, keys=["id"], order=["t_us", "kind", "_tie"], bucket=F.floor(F.col("t_us") / width_us),
+        merged, keys=["id"], order=["t_us", "kind", "_tie"], bucket=bucket(F.col("t_us")),
         aggs={"open": ("last", "flag")},
     )
     return state.where((F.col("kind") == 2) & F.col("open")).select("seq", "id", "timestamp", "temperature")
@@ -176,15 +183,15 @@ def gate_readings(readings: DataFrame, commands: DataFrame, width_us: int) -> Da
 
 def sensor_switch_gate(spark: SparkSession, root: str) -> DataFrame:
     """Readings that pass their sensor's switch gate (see ``gate_readings``)."""
-    width = scan.bucket_width(_raw(spark, root), F.col("timestamp") * 1000)
-    return gate_readings(_readings(spark, root), read_table(spark, root, "switch_commands"), width)
+    bucket = scan.order_buckets(_raw(spark, root), F.col("timestamp") * 1000)
+    return gate_readings(_readings(spark, root), read_table(spark, root, "switch_commands"), bucket)
 
 
 # ------------------------------------------------------------------ event-time windows with lateness
 
 
 def tag_late_readings(readings: DataFrame, size_ms: int = 5000, disorder_ms: int = 3000,
-                      lateness_ms: int = 3000, seq_width: int | None = None) -> DataFrame:
+                      lateness_ms: int = 3000, bucket: Column | None = None) -> DataFrame:
     """Mark each reading late or on time.
 
     Readings arrive in ``seq`` order; the watermark before a reading is the
@@ -193,8 +200,9 @@ def tag_late_readings(readings: DataFrame, size_ms: int = 5000, disorder_ms: int
     The running maximum over all readings is computed per seq bucket and
     combined with the bucket prefixes, so no task sees the whole stream.
     """
-    width = seq_width or scan.ordinal_bucket_width(readings, "seq")
-    m = scan.running(readings, keys=[], order=["seq"], bucket=F.floor(F.col("seq") / width),
+    if bucket is None:
+        bucket = scan.order_buckets(readings, "seq")(F.col("seq"))
+    m = scan.running(readings, keys=[], order=["seq"], bucket=bucket,
                      aggs={"_m": ("max", "timestamp")}, exclusive=True)
     start = F.floor(F.col("timestamp") / size_ms) * size_ms
     return m.withColumn("_start", start).withColumn(
@@ -211,7 +219,7 @@ def sensor_window_count(spark: SparkSession, root: str, size_ms: int = 5000, dis
                         lateness_ms: int = 3000) -> DataFrame:
     """Readings per sensor and 5-second window, late readings dropped."""
     tagged = tag_late_readings(_readings(spark, root), size_ms, disorder_ms, lateness_ms,
-                               scan.ordinal_bucket_width(_raw(spark, root), "seq"))
+                               scan.order_buckets(_raw(spark, root), "seq")(F.col("seq")))
     return (
         tagged.where(~F.col("late"))
         .groupBy("id", "_start")
@@ -226,7 +234,7 @@ def late_rows_side_output(spark: SparkSession, root: str, size_ms: int = 5000, d
     next to the counts in one pass over the tagged readings."""
     out = work_dir(spark, "late_rows_side_output")
     tagged = tag_late_readings(_readings(spark, root), size_ms, disorder_ms, lateness_ms,
-                               scan.ordinal_bucket_width(_raw(spark, root), "seq"))
+                               scan.order_buckets(_raw(spark, root), "seq")(F.col("seq")))
     status = F.when(F.col("late"), "late").otherwise("counted").alias("status")
     write_result(tagged.select("seq", "id", "timestamp", "temperature", "_start", status), f"{out}/tagged",
                  partition_by=["status"])
@@ -325,8 +333,7 @@ def sensor_average_changelog(spark: SparkSession, root: str) -> DataFrame:
     """
     r = _readings(spark, root).withColumn("_has", F.col("temperature").isNotNull().cast("bigint")) \
         .withColumn("_one", F.lit(1))
-    width = scan.ordinal_bucket_width(_raw(spark, root), "seq")
-    bucket = F.floor(F.col("seq") / width)
+    bucket = scan.order_buckets(_raw(spark, root), "seq")(F.col("seq"))
     s = scan.running(r, ["id"], ["seq"], bucket,
                      {"_sum": ("sum", "temperature"), "_cnt": ("sum", "_has"), "_rn": ("count", "_one")})
     avg = F.when(F.col("_cnt") > 0, F.col("_sum") / F.col("_cnt"))
@@ -379,8 +386,7 @@ def append_sensor_documents(spark: SparkSession, root: str, index: str = "sensor
     r = _reading_text(read_table(spark, root, "sensor_readings"))
     docs = r.select("seq", F.lit(index).alias("index"), F.to_json(F.struct(F.col("_text").alias("data"))).alias("doc"))
     out = work_dir(spark, "append_sensor_documents")
-    deliver(docs.withColumn("op", F.lit("index")), lambda: FolderTransport(f"{out}/store"),
-            group_cols=[], order_cols=[])
+    write_requests(docs.withColumn("op", F.lit("index")), f"{out}/store", group_cols=[], order_cols=[])
     return spark.read.schema("seq long, index string, doc string, op string").json(f"{out}/store").drop("op")
 
 
@@ -411,7 +417,7 @@ def latest_sensor_value_hash(spark: SparkSession, root: str, hash_name: str = "s
                       double_text(F.col("temperature")).alias("value"), "seq")
     final = writes.groupBy("hash", "field").agg(F.max_by("value", "seq").alias("value"))
     out = work_dir(spark, "latest_sensor_value_hash")
-    deliver(final, lambda: FolderTransport(f"{out}/store"), group_cols=[], order_cols=[])
+    write_requests(final, f"{out}/store", group_cols=[], order_cols=[])
     return spark.read.schema("hash string, field string, value string").json(f"{out}/store")
 
 
@@ -428,6 +434,8 @@ SELECT id, temperature, CAST(rank AS INTEGER) AS rank FROM (
 WHERE rank <= 2
 """
 
+SENSOR_TOP2_TABLE_AGGREGATE_SQL = SENSOR_TOP2_TEMPERATURES_SQL
+
 SENSOR_MINUTE_STATS_SQL = f"""
 SELECT id, make_timestamp(CAST(floor(timestamp / 60000) * 60000000 AS BIGINT)) AS window_start,
        make_timestamp(CAST(floor(timestamp / 60000) * 60000000 + 60000000 AS BIGINT)) AS window_end,

@@ -10,6 +10,9 @@ tenant id as text (``null`` when missing).
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from typing import Any
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +20,7 @@ from tidepool.functions.messages import decode_messages, encode_document
 from tidepool.operators import scan
 from tidepool.operators.documents import fold_json_updates
 from tidepool.session import work_dir
-from tidepool.sinks.delivery import FolderTransport, deliver
+from tidepool.sinks.delivery import LogOnly, deliver
 from tidepool.sinks.files import read_result, write_result
 from tidepool.sources.tables import read_table
 
@@ -124,23 +127,23 @@ def upsert_daily_index(spark: SparkSession, root: str) -> DataFrame:
                        "error_data")
 
 
-def bulk_document_requests(spark: SparkSession, root: str) -> DataFrame:
-    """Deliver every upsert request in bulk, one writer per document, in
-    order, with retries; returns the delivery log, one row per request,
-    with each request's position within its document."""
+def bulk_document_requests(spark: SparkSession, root: str, make_transport: Callable[[], Any] = LogOnly) -> DataFrame:
+    """Deliver every upsert request, one writer per document, in order,
+    in bulks of 1000 or every 5 seconds, with retries; returns the delivery
+    log, one row per request, with each request's position within its
+    document.  ``make_transport`` connects to a live store."""
     reqs = upsert_requests(decoded(spark, root, distinct=True))
     micros = F.unix_micros("timestamp")
     numbered = scan.row_numbers(reqs, ["index_name", "doc_id"], ["timestamp", "partition", "offset"],
-                                F.floor(micros / scan.bucket_width(_topic(spark, root), micros)), name="pos")
+                                scan.order_buckets(_topic(spark, root), micros)(micros), name="pos")
     log = numbered.select("index_name", "doc_id", "partition", "offset", "pos",
                           F.to_json(F.struct("tenant_id", "tenant_name", "dp_name", "dp_address", "date_time",
                                              "error_data"), {"ignoreNullFields": "false"}).alias("doc"))
     out = work_dir(spark, "bulk_document_requests")
-    deliver(log, lambda: FolderTransport(f"{out}/store"), group_cols=["index_name", "doc_id"], order_cols=["pos"],
-            flush_interval_s=5.0, max_retries=5, backoff_s=1.0)
+    deliver(log, f"{out}/log", ["index_name", "doc_id"], ["pos"], make_transport, flush_interval_s=5.0, max_retries=5, backoff_s=1.0)
     delivered = spark.read.schema(
         "index_name string, doc_id string, partition int, offset long, pos long, doc string"
-    ).json(f"{out}/store")
+    ).json(f"{out}/log")
     return delivered.dropDuplicates(["partition", "offset"]).select("index_name", "doc_id", "partition", "offset", "pos")
 
 

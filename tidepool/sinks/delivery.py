@@ -1,78 +1,46 @@
 """Writers for external stores: document indices, key-value hashes and
 message topics.
 
-The DataFrame shapes the requests; a thin writer on the executors sends
-them.  Requests are grouped so that all requests for one document go
-through one task, sent in their order, in bulks that are flushed by size
-or by age and retried with exponential backoff.  Delivery is at least
-once: a retried bulk may send a request again, so requests must be
-idempotent or ordered upserts.
-
-Stores are reached through a transport object created on the executor.
-``FolderTransport`` appends each bulk to files under a shared folder; a
-client for a real store implements the same ``send(bulk)``/``close()``
-(and optionally ``begin(run)``, told which delivery it belongs to, and
-``abort()``, called instead of ``close()`` on failure).
+The DataFrame shapes the requests.  All requests for one document lie in one
+partition, in their order.  ``write_requests`` has Spark write them as JSON
+lines to a folder, from which a store can load them.  ``deliver`` sends them to
+a live store from the executors, in bulks that are flushed by size or by age
+and retried with exponential backoff, and has Spark log what was sent.  It
+delivers at least once: a retried bulk may send a request again, so requests
+must be idempotent or ordered upserts.
+
+A live store is reached through a transport object created on the executor,
+with ``send(bulk)`` and ``close()``, and optionally ``abort()``, called instead
+of ``close()`` on failure.
 """
 
 from __future__ import annotations
 
-import json
-import os
+import threading
 import time
-import uuid
 from collections.abc import Callable, Iterator
 from typing import Any
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
-class FolderTransport:
-    """Appends each bulk as JSON lines to a file under ``path``.
-
-    Inside a task the bulks go to a hidden attempt file that is renamed to
-    ``part-<stage>-<partition>.jsonl`` when the transport closes, so a
-    retried task replaces its earlier attempt instead of adding to it.
-    """
-
-    def __init__(self, path: str):
-        if path.startswith("file:"):
-            path = path[len("file:"):]
-        self.path = path.rstrip("/")
-        os.makedirs(self.path, exist_ok=True)
-        from pyspark import TaskContext
-
-        ctx = TaskContext.get()
-        if ctx is not None:
-            self.final = f"{self.path}/part-{ctx.stageId():05d}-{ctx.partitionId():05d}.jsonl"
-        else:
-            self.final = f"{self.path}/part-{uuid.uuid4().hex}.jsonl"
-        self.attempt = f"{self.path}/_attempt-{uuid.uuid4().hex}.jsonl"
-        self.handle = open(self.attempt, "w", encoding="utf-8")
-
-    def begin(self, run: str) -> None:
-        """Name the file after the delivery, so that later ones add to the folder."""
-        self.final = f"{self.path}/part-{run}-{os.path.basename(self.final)[5:]}"
+class LogOnly:
+    """A transport for stores that load the delivery log instead of taking requests."""
 
     def send(self, bulk: list[dict]) -> None:
-        for req in bulk:
-            self.handle.write(json.dumps(req, ensure_ascii=False, default=str) + "\n")
-        self.handle.flush()
+        pass
 
     def close(self) -> None:
-        self.handle.close()
-        os.replace(self.attempt, self.final)
-
-    def abort(self) -> None:
-        """Drop this attempt's file after a failure; nothing is published."""
-        self.handle.close()
-        os.remove(self.attempt)
+        pass
 
 
 class BulkSender:
-    """Buffers requests and sends them in bulks with retries."""
+    """Buffers requests and sends them in bulks with retries.
+
+    A timer sends a bulk that has waited ``flush_interval_s``, also when no
+    further request comes.  If that fails, the next call raises the error.
+    """
 
     def __init__(self, transport: Any, bulk_actions: int = 1000, flush_interval_s: float = 5.0,
                  max_retries: int = 5, backoff_s: float = 1.0, sleep: Callable[[float], None] = time.sleep):
@@ -83,20 +51,48 @@ class BulkSender:
         self.backoff_s = backoff_s
         self.sleep = sleep
         self.buffer: list[dict] = []
-        self.last_flush = time.monotonic()
+        self.lock = threading.Lock()
+        self.timer: threading.Timer | None = None
+        self.failure: Exception | None = None
 
     def add(self, request: dict) -> None:
-        self.buffer.append(request)
-        if len(self.buffer) >= self.bulk_actions or time.monotonic() - self.last_flush >= self.flush_interval_s:
-            self.flush()
+        with self.lock:
+            if self.failure:
+                raise self.failure
+            self.buffer.append(request)
+            if len(self.buffer) >= self.bulk_actions:
+                self._send()
+            elif self.timer is None:
+                self.timer = threading.Timer(self.flush_interval_s, self._send_aged)
+                self.timer.daemon = True
+                self.timer.start()
 
     def flush(self) -> None:
-        if not self.buffer:
-            self.last_flush = time.monotonic()
-            return
+        with self.lock:
+            if self.failure:
+                raise self.failure
+            self._send()
+
+    def discard(self) -> None:
+        """Forget what is buffered."""
+        with self.lock:
+            self.buffer = []
+            self._send()
+
+    def _send_aged(self) -> None:
+        with self.lock:
+            try:
+                self._send()
+            except Exception as error:
+                self.failure = error
+
+    def _send(self) -> None:
+        if self.timer is not None:
+            self.timer.cancel()
+            self.timer = None
         bulk, self.buffer = self.buffer, []
         delay = self.backoff_s
-        for attempt in range(self.max_retries + 1):
+        for attempt in range(self.max_retries + 1 if bulk else 0):
             try:
                 self.transport.send(bulk)
                 break
@@ -105,50 +101,59 @@ class BulkSender:
                     raise
                 self.sleep(delay)
                 delay *= 2
-        self.last_flush = time.monotonic()
+
+
+def _laid_out(requests: DataFrame, group_cols: list[str], order_cols: list[str], partitions: int | None) -> DataFrame:
+    """Each group in one partition and in order; without groups, rows stay where they are."""
+    if not group_cols:
+        return requests
+    placed = requests.repartition(partitions, *group_cols) if partitions else requests.repartition(*group_cols)
+    return placed.sortWithinPartitions(*group_cols, *order_cols)
+
+
+def write_requests(
+    requests: DataFrame, path: str, group_cols: list[str], order_cols: list[str], partitions: int | None = None, mode: str = "append"
+) -> None:
+    """Add every request to a folder of JSON lines, nulls included.
+
+    A group of ``group_cols`` lies in one file, in ``order_cols`` order.
+    Later calls add to the folder, unless ``mode`` is ``overwrite``.
+    """
+    (_laid_out(requests, group_cols, order_cols, partitions).write.mode(mode)
+     .option("ignoreNullFields", "false").option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").json(path))
 
 
 def deliver(
     requests: DataFrame,
-    make_transport: Callable[[], Any],
+    log: str,
     group_cols: list[str],
     order_cols: list[str],
+    make_transport: Callable[[], Any] = LogOnly,
     partitions: int | None = None,
     **sender_args: Any,
 ) -> None:
-    """Send every request row, in ``order_cols`` order within each group of
-    ``group_cols``; one task owns each group, so a document's requests never
-    race.  With no ``group_cols`` the rows are sent where they are.  Runs in
-    the executors' Python workers, one writer per task."""
-    if group_cols:
-        laid_out = requests.repartition(partitions, *group_cols) if partitions else requests.repartition(*group_cols)
-        laid_out = laid_out.sortWithinPartitions(*group_cols, *order_cols)
-    else:
-        # Requests without an order between them (appends) keep their input
-        # partitioning: every task writes its own share.
-        laid_out = requests
-
-    run = uuid.uuid4().hex
-
-    def send_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Send every request and add those sent to the folder ``log`` as JSON lines.
+
+    One task sends all requests of a group of ``group_cols``, in ``order_cols``
+    order, so a document's requests never race.  ``sender_args`` go to
+    ``BulkSender``.  A retried task sends its requests again, but the log
+    keeps one row for each.
+    """
+
+    def send_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         transport = make_transport()
-        if hasattr(transport, "begin"):
-            transport.begin(run)
         sender = BulkSender(transport, **sender_args)
-        sent = 0
         try:
-            for pdf in batches:
-                clean = pdf.astype(object).where(pdf.notna(), None)
-                for request in clean.to_dict("records"):
+            for batch in batches:
+                for request in batch.to_pylist():
                     sender.add(request)
-                    sent += 1
-            sender.flush()
+                sender.flush()
+                yield batch
         except BaseException:
+            sender.discard()
             getattr(transport, "abort", transport.close)()
             raise
         transport.close()
-        yield pd.DataFrame({"sent": [sent]})
 
-    # Arrow batches carry the rows to the Python writers; the tiny count
-    # that comes back only forces the job.
-    laid_out.mapInPandas(send_partition, "sent long").agg(F.sum("sent")).collect()
+    placed = _laid_out(requests, group_cols, order_cols, partitions)
+    write_requests(placed.mapInArrow(send_partition, requests.schema), log, [], [])
