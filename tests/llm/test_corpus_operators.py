@@ -133,6 +133,35 @@ def test_items_are_found_and_clean_texts_left_alone(spark, docs, rows):
     assert sorted((r.doc_id, r.item_id, r.kind) for r in found) == [(100 + i, i, "copy") for i in range(5)]
 
 
+def test_altered_items_are_found_as_without_a_search_for_places(spark):
+    """Items with words left out or replaced, against a comparison at every word."""
+    rng = random.Random(12)
+    items = [(i, sentence(rng, "yy", 10 + 5 * i)) for i in range(9)]
+    texts = []
+    for share in (1, 0.8, 0.7, 0.6, 0.5):
+        for _, item in items:
+            words = item.split()
+            answer = len(words) - max(1, len(words) // 4)
+            changed = set(rng.sample(range(answer), min(answer, round((1 - share) * len(words)))))
+            kept = [w if i not in changed else sentence(rng, "xx", 1) for i, w in enumerate(words) if i not in changed or rng.random() < 0.7]
+            texts.append((len(texts), " ".join([sentence(rng, "yy", rng.randint(1, 40)), *kept, sentence(rng, "yy", 30)])))
+    want = set()
+    for i, text in texts:
+        words = text.split()
+        for j, item in items:
+            asked = item.split()
+            n, answer = len(asked), asked[-max(1, len(asked) // 4) :]
+            known, last = contamination._positions(asked), contamination._positions(answer)
+            for at in range(len(words)):
+                share = contamination.common_subsequence(known, n, words[at : at + n + n // 4]) / n
+                around = words[max(0, at - n - 24) : at + 2 * n + 24]
+                if share >= 0.75 or share >= 0.55 and contamination.common_subsequence(last, len(answer), around) >= 0.8 * len(answer):
+                    want.add((i, j))
+    found = contamination.find_items(spark.createDataFrame(texts, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == want
+    assert want >= {(9 * k + j, j) for k in range(4) for j in range(9)}
+
+
 def test_vector_links_equal_brute_force(spark):
     rng = np.random.default_rng(3)
     centres = rng.standard_normal((40, 16))
