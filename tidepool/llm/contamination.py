@@ -13,22 +13,18 @@ from collections.abc import Iterator
 from itertools import accumulate
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.llm.words import bounded_sample, text_buffer, word_spans
+from tidepool.llm.words import text_buffer, word_spans
 from tidepool.session import table_path
 
-#: Words per half passage; a passage is two halves, and each half is in two passages.
-HALF = 12
+#: Groups of hashed words, to pass over most words of a text at once.
+VOCABULARY = 1 << 15
 
-#: Hashed words, strong directions that are weakened, and dimensions of the latent space.
-VOCABULARY, DIRECTIONS, DIMENSIONS = 1 << 15, 16, 64
-
-#: Texts whose passages shape the latent space, at most.
-FIT_ROWS = 4_000
+#: Words on both sides of a match, besides the item's length, where its answer may stand.
+MARGIN = 24
 
 #: Items searched for in one pass over the texts.  A larger set takes more passes.
 ITEMS_PER_PASS = 5_000
@@ -41,8 +37,6 @@ NEEDED = 0.1
 #: as a paraphrase if the answer is there too.
 COPY, PARAPHRASE = 0.75, 0.55
 
-_SLOTS = 64  # groups of hashed words whose sums travel together
-
 
 def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     data, offsets = text_buffer(texts)
@@ -54,107 +48,6 @@ def _buckets(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(40)).astype(np.int64) % VOCABULARY
 
 
-def _halves(starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """First word of every half passage, and its text."""
-    count = -(-np.diff(starts) // HALF)
-    text = np.repeat(np.arange(len(count)), count)
-    place = np.arange(len(text)) - np.repeat(np.cumsum(count) - count, count)
-    return starts[text] + place * HALF, text
-
-
-def passage_vectors(hashes: np.ndarray, starts: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sum of the table's rows over the words of every passage; first word; text."""
-    first, text = _halves(starts)
-    if not len(first):
-        return np.zeros((0, table.shape[1]), table.dtype), first, text
-    sums = np.empty((len(first), table.shape[1]), table.dtype)
-    step = 2048
-    at = _buckets(hashes)
-    for i in range(0, len(first), step):
-        begin = first[i]
-        end = first[i + step] if i + step < len(first) else len(hashes)
-        sums[i : i + step] = np.add.reduceat(table[at[begin:end]], first[i : i + step] - begin)
-    joined = sums.copy()
-    follows = np.flatnonzero(text[1:] == text[:-1])
-    joined[follows] += sums[follows + 1]
-    alone = np.append(True, text[1:] != text[:-1]) | np.append(text[1:] == text[:-1], False)
-    return joined[alone], first[alone], text[alone]  # a last half is in the passage before it
-
-
-def document_frequencies(df: DataFrame, text_col: str) -> np.ndarray:
-    """In how many texts each hashed word occurs, over all texts."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(VOCABULARY, np.int64)
-        for batch in batches:
-            hashes, starts = _words(batch.column(0))
-            text = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
-            seen = np.unique(text * VOCABULARY + _buckets(hashes))
-            total += np.bincount(seen % VOCABULARY, minlength=VOCABULARY)
-        at = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], ["word", "texts"])
-
-    rows = df.select(F.col(text_col).cast("string")).mapInArrow(count, "word long, texts long")
-    found = rows.groupBy("word").agg(F.sum("texts").alias("texts")).toPandas()  # at most VOCABULARY rows
-    out = np.zeros(VOCABULARY)
-    out[found["word"].to_numpy(np.int64)] = found["texts"]
-    return out
-
-
-def strong_directions(texts: DataFrame, idf: np.ndarray, rounds: int = 2) -> tuple[np.ndarray, np.ndarray]:
-    """Leading right singular vectors and values of the texts' TF-IDF passages.
-
-    Starts from random directions and multiplies them by the matrix and its
-    transpose, ``rounds`` times.  texts: one string column.
-    """
-    context = texts.sparkSession.sparkContext
-    basis = np.random.default_rng(11).standard_normal((VOCABULARY, DIRECTIONS + 8)).astype(np.float32)
-    strength = np.zeros(DIRECTIONS + 8)
-    for _ in range(rounds):
-        shared = context.broadcast((idf[:, None] * basis).astype(np.float32))
-
-        def multiply(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            table = shared.value
-            total = np.zeros_like(table)
-            for batch in batches:
-                for at in range(0, batch.num_rows, 200):
-                    hashes, starts = _words(batch.column(0).slice(at, 200))
-                    if not len(hashes):
-                        continue
-                    vectors, first, _ = passage_vectors(hashes, starts, table)
-                    buckets = _buckets(hashes)
-                    owner = np.searchsorted(first, np.arange(len(hashes)), "right") - 1
-                    order = np.argsort(buckets, kind="stable")
-                    change = np.flatnonzero(np.append(True, np.diff(buckets[order]) > 0))
-                    total[buckets[order][change]] += np.add.reduceat(vectors[owner[order]], change)
-            total *= idf[:, None].astype(np.float32)
-            parts = np.split(total, _SLOTS)
-            yield pa.RecordBatch.from_arrays([pa.array(range(_SLOTS), pa.int32()), pa.array([p.tobytes() for p in parts])], ["slot", "sums"])
-
-        def add(rows: pd.DataFrame) -> pd.DataFrame:
-            total = sum(np.frombuffer(x, np.float32).astype(np.float64) for x in rows["sums"])
-            return pd.DataFrame({"slot": rows["slot"].iloc[:1], "sums": [total.astype(np.float32).tobytes()]})
-
-        parts = texts.mapInArrow(multiply, "slot int, sums binary").groupBy("slot").applyInPandas(add, "slot int, sums binary").collect()
-        if not parts:
-            break
-        sums = [np.frombuffer(r.sums, np.float32) for r in sorted(parts, key=lambda r: r.slot)]
-        basis, strength, _ = np.linalg.svd(np.concatenate(sums).reshape(basis.shape), full_matrices=False)
-    return basis, np.sqrt(strength)
-
-
-def latent_table(texts: DataFrame, idf: np.ndarray) -> np.ndarray:
-    """The latent vector of every hashed word, times its inverse document frequency."""
-    basis, strength = strong_directions(texts, idf)
-    if not strength.any():
-        basis = np.zeros_like(basis)
-    weaken = 1 - strength[DIRECTIONS] / np.maximum(strength[:DIRECTIONS], 1e-9)
-    space = np.random.default_rng(5).standard_normal((VOCABULARY, DIMENSIONS)) / np.sqrt(DIMENSIONS)
-    strong = basis[:, :DIRECTIONS].astype(np.float64)
-    space -= strong @ (weaken[:, None] * (strong.T @ space))
-    return (idf[:, None] * space).astype(np.float32)
-
-
 def common_subsequence(item: dict[int, int], length: int, words: list[int]) -> int:
     """Length of the longest common subsequence; item: bits of its positions by word."""
     full = (1 << length) - 1
@@ -260,7 +153,7 @@ def best_match(words: np.ndarray, places: list[int], item: tuple) -> tuple[float
             if share >= COPY:
                 best = share, "copy"
                 continue
-            around = words[max(0, begin + i - length - 2 * HALF) : begin + i + 2 * length + 2 * HALF].tolist()
+            around = words[max(0, begin + i - length - MARGIN) : begin + i + 2 * length + MARGIN].tolist()
             if common_subsequence(answer_bits, answer_length, around) >= 0.8 * answer_length:
                 best = share, "paraphrase"
     return best
