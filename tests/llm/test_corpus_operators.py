@@ -179,6 +179,21 @@ def test_vector_links_equal_brute_force(spark):
     assert got == want | {r[0]: (0, r[0], True) for r in odd}
 
 
+def test_pairs_are_linked_beside_a_large_group(spark):
+    """Many pairs just over the threshold, in one label with a group of near copies."""
+    rng = np.random.default_rng(8)
+    one, aside = rng.standard_normal((2, 3000, 64))
+    one /= np.linalg.norm(one, axis=1)[:, None]
+    aside -= (aside * one).sum(1)[:, None] * one
+    aside /= np.linalg.norm(aside, axis=1)[:, None]
+    two = 0.935 * one + np.sqrt(1 - 0.935**2) * aside
+    x = np.concatenate([one, two, one[:1] + rng.normal(0, 0.01, (1500, 64))])
+    table = spark.createDataFrame([(i, r.tolist(), 1) for i, r in enumerate(x)], "vec_id long, embedding array<double>, label int")
+    got = {r.vec_id: r.component_id for r in vector_links.link_vectors(table).collect()}
+    assert [got[3000 + i] for i in range(3000)] == list(range(3000))
+    assert {got[i] for i in range(6000, 7500)} == {0}
+
+
 def test_licence_families(spark, docs):
     texts = spark.createDataFrame([(1, "Some text.\nReleased under the MIT License.\nMore."), (2, "plain words"), (3, None)], "doc_id long, text string")
     got = {r.doc_id: r.families for r in licences.find_notices(texts, licences.fit_notices(docs)).collect()}

@@ -4,9 +4,10 @@ Every vector keeps a list of its nearest neighbours so far.  The first lists
 come from groups on the same side of random planes.  Then neighbours of
 neighbours meet: all vectors in one list are compared, and who is closer
 enters the other's list.  Vectors over the threshold are bound together
-whenever they meet, also when a list is full.  An audit compares some vectors
-with all others; while it finds missing bonds, another round with new planes
-follows.
+whenever they meet, also when a list is full.  Lists that are full of such
+vectors get twice the room for the next round, which has new planes.  An audit
+compares some vectors with all others.  The search ends when the audit is
+content and a round with new planes has joined nothing more.
 
 Bound vectors form components.  Within each one, every pair is compared in
 double precision, block by block, which enlarges full lists to all links.
@@ -14,6 +15,7 @@ double precision, block by block, which enlarges full lists to all links.
 
 from __future__ import annotations
 
+import itertools
 import math
 
 import numpy as np
@@ -25,11 +27,11 @@ from tidepool.llm.components import components
 from tidepool.llm.stages import Stages
 from tidepool.session import table_path
 
-#: Neighbours kept per vector, sets of planes per round, and vectors compared at once.
+#: Neighbours kept per vector at first, sets of planes per round, and vectors compared at once.
 NEIGHBOURS, TREES, BLOCK = 10, 8, 128
 
-#: Vectors audited per round, the share of their bonds that must be found, and rounds at most.
-AUDITED, RECALL, ROUNDS = 200, 0.99, 5
+#: Vectors audited, and the share of a vector's bonds that must be found on average.
+AUDITED, RECALL = 200, 0.99
 
 _FOUND = "node long, other long, near float, bond boolean"
 
@@ -39,7 +41,7 @@ def _matrix(column: pd.Series, kind=np.float32) -> np.ndarray:
 
 
 def _meet(rows: pd.DataFrame, threshold: float) -> pd.DataFrame:
-    """Compare all vectors of each group; rows: cell, node, worst, vector."""
+    """Compare all vectors of each group; rows: cell, node, worst, room, vector."""
     out = []
     for _, group in rows.groupby("cell", sort=False):
         group = group.drop_duplicates("node").sort_values("node")
@@ -48,9 +50,10 @@ def _meet(rows: pd.DataFrame, threshold: float) -> pd.DataFrame:
         x, node, worst = _matrix(group["vector"]), group["node"].to_numpy(), group["worst"].to_numpy()
         near = x @ x.T
         np.fill_diagonal(near, -2)
-        best = np.argsort(-near, axis=1)[:, :NEIGHBOURS]
+        room = group["room"].to_numpy()
+        best = np.argsort(-near, axis=1)[:, : room.max()]
         mine = np.arange(len(node))[:, None]
-        closer = near[mine, best] > worst[:, None]
+        closer = (near[mine, best] > worst[:, None]) & (np.arange(best.shape[1]) < room[:, None])
         a, b = np.nonzero(closer)[0], best[closer]
         out.append(pd.DataFrame({"node": node[a], "other": node[b], "near": near[a, b], "bond": False}))
         linked = near >= threshold - 1e-6
@@ -119,12 +122,12 @@ def link_vectors(
     vectors = nodes.select("node", "vector")
 
     def met(placed: DataFrame) -> DataFrame:
-        """Neighbours and bonds found in groups; placed: group, node, worst, vector."""
+        """Neighbours and bonds found in groups; placed: group, node, worst, room, vector."""
         sized = placed.join(placed.groupBy("group").agg(F.count("*").alias("size")), "group")
         part = F.pmod(F.xxhash64("node", "group"), F.ceil(F.col("size") / BLOCK))  # large groups meet in parts
         cell = F.xxhash64("group", part)
         return (
-            sized.select(cell.alias("cell"), "node", "worst", "vector")
+            sized.select(cell.alias("cell"), "node", "worst", "room", "vector")
             .groupBy(F.pmod("cell", F.lit(8 * cells)).alias("slot"))
             .applyInPandas(lambda rows: _meet(rows, threshold), _FOUND)
         )
@@ -144,33 +147,37 @@ def link_vectors(
 
         placed = nodes.select("node", "label", "vector", F.posexplode(sides("vector")).alias("tree", "side"))
         group = F.xxhash64("label", F.octet_length("vector"), "tree", "side")
-        return placed.select(group.alias("group"), "node", F.lit(-2.0).cast("float").alias("worst"), "vector")
+        return placed.select(group.alias("group"), "node", F.lit(-2.0).cast("float").alias("worst"), F.lit(NEIGHBOURS).alias("room"), "vector")
 
-    def nearest(found: DataFrame) -> DataFrame:
-        """The best neighbours of every node."""
-        top = F.slice(F.sort_array(F.collect_set(F.struct("near", "other")), asc=False), 1, NEIGHBOURS)
-        return found.groupBy("node").agg(top.alias("list"))
-
-    audited = _audit(nodes, threshold, AUDITED / max(1, count), stages)
-    bonds, lists = None, None
-    for turn in range(ROUNDS):
-        found = stages.keep(met(planes(turn)))
-        seen = found.where("not bond").select("node", "other", "near")
+    def nearest(found: DataFrame, lists: DataFrame | None) -> DataFrame:
+        """The best neighbours of every node, from those found and its list so far."""
+        seen = found.where("not bond").select("node", "other", "near", F.lit(NEIGHBOURS).alias("room"))
         if lists is not None:
-            seen = seen.union(lists.select("node", F.explode("list").alias("n")).select("node", "n.other", "n.near"))
-        lists = stages.keep(nearest(seen))
+            seen = seen.union(lists.select("node", F.explode("list").alias("n"), "room").select("node", "n.other", "n.near", "room"))
+        top = F.slice(F.sort_array(F.collect_set(F.struct("near", "other")), asc=False), F.lit(1), F.max("room"))
+        return seen.groupBy("node").agg(top.alias("list"), F.max("room").alias("room"))
+
+    # A little over the threshold, so that rounding can't ask for bonds that single precision doesn't see.
+    audited = _audit(nodes, threshold + 1e-6, AUDITED / max(1, count), stages)
+    bonds, lists, bound = None, None, -1
+    for turn in itertools.count():
+        found = stages.keep(met(planes(turn)))
+        first = stages.keep(nearest(found, lists))
         # Neighbours of neighbours: all that have, or are in, one vector's list.
-        pairs = lists.select("node", F.explode("list.other").alias("other"))
-        worst = lists.select("node", F.when(F.size("list") < NEIGHBOURS, -2.0).otherwise(F.element_at("list.near", -1)).cast("float").alias("worst"))
+        pairs = first.select("node", F.explode("list.other").alias("other"))
+        worst = first.select("node", "room", F.when(F.size("list") < F.col("room"), -2.0).otherwise(F.element_at("list.near", -1)).cast("float").alias("worst"))
         around = pairs.select(F.col("node").alias("group"), F.col("other").alias("node")).union(pairs.select(F.col("other").alias("group"), "node"))
-        around = around.union(lists.select(F.col("node").alias("group"), "node")).distinct()
+        around = around.union(first.select(F.col("node").alias("group"), "node")).distinct()
         joined = stages.keep(met(around.join(worst, "node").join(vectors, "node")))
         new = found.union(joined).where("bond").select(F.col("node").alias("a"), F.col("other").alias("b")).distinct()
+        old = [x for x in (bonds, lists) if x is not None]
         bonds = stages.keep(new if bonds is None else bonds.union(new).distinct())
-        lists = stages.keep(nearest(joined.where("not bond").select("node", "other", "near").union(
-            lists.select("node", F.explode("list").alias("n")).select("node", "n.other", "n.near"))))
+        full = (F.size("list") >= F.col("room")) & (F.element_at("list.near", -1) >= threshold)
+        lists = stages.keep(nearest(joined, first).withColumn("room", F.when(full, 2 * F.col("room")).otherwise(F.col("room"))))
+        stages.drop(found, first, joined, *old)
         roots = components(bonds, stages)
-        if _recall(audited, roots) >= RECALL:
+        before, bound = bound, roots.count()
+        if not bits or (bound == before and _recall(audited, roots) >= RECALL):  # without planes, all have met
             break
 
     placed = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
@@ -226,11 +233,12 @@ def _audit(nodes: DataFrame, threshold: float, share: float, stages: Stages) ->
 
 
 def _recall(audited: DataFrame, roots: DataFrame) -> float:
-    """Share of the audited links whose two ends are in one component."""
+    """Share of a vector's links whose two ends are in one component, on average over the audited vectors."""
     a, b = (roots.select(F.col("node").alias(c), F.col("root").alias(f"root_{c}")) for c in "ab")
     both = audited.join(a, "a", "left").join(b, "b", "left")
     same = F.coalesce("root_a", "a") == F.coalesce("root_b", "b")
-    return both.agg(F.avg(same.cast("double"))).first()[0] or (1.0 if audited.isEmpty() else 0.0)
+    found = both.groupBy("a").agg(F.avg(same.cast("double")).alias("share")).agg(F.avg("share")).first()[0]
+    return 1.0 if found is None else found
 
 
 def linked_embeddings(spark: SparkSession, root: str) -> DataFrame:
