@@ -210,6 +210,18 @@ def test_main_text_of_pages(spark):
     assert got == {1: "A & B\n\nFirst part of it, long enough.\n\nSecond.", 2: "", 3: "", 4: "just text"}
 
 
+def test_every_layout_of_a_host_keeps_its_own_container(spark):
+    """Two common layouts on one host, and more layouts on another than a host's list holds."""
+    def page(name, i):
+        return f'<html><body><div class="box"><p>Weather {i}.</p></div><div class="{name}"><p>{"Long text of the article. " * 9}{i}</p><p>End.</p></div></body></html>'
+
+    names = "abcdefghijklmnopqrstuvwxyz"
+    rows = [(i, "http://two.example/", page("xy"[i % 2], i)) for i in range(20)]
+    rows += [(i, "http://many.example/", page(f"l{names[i % 26]}", i)) for i in range(20, 98)]
+    got = {r.page_id: r.text for r in page_text.extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"{'Long text of the article. ' * 9}{i}\n\nEnd." for i in range(98)}
+
+
 def test_quality_of_texts_left_out_of_training(spark):
     rng = random.Random(6)
     rows = [(i, sentence(rng) if i % 2 else sentence(rng).upper().replace(" ", "!! "), i % 2) for i in range(200)]

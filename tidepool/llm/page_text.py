@@ -1,9 +1,10 @@
 """Main text of web pages, by the layout that a host's pages agree on.
 
-Every page proposes containers for its main text, each named by its path of
-tags and classes with digits left out.  The proposals are summed per host, and
-each page is then read again through the path its host prefers.  A page that
-has none of the preferred paths uses its own best container.
+Every page votes for the best container of its main text, named by its path of
+tags and classes with digits left out.  A host prefers the paths that most pages
+with such a container vote for, so each of its layouts has its own, and what
+encloses several of them has none.  Each page is then read again through the
+most preferred path on it, or its own best container if it has none of them.
 """
 
 from __future__ import annotations
@@ -146,6 +147,10 @@ def container_scores(blocks: list[tuple[tuple[str, ...], str, int]]) -> dict[str
     return scores
 
 
+def best_container(scores: dict[str, float]) -> str:
+    return max(scores, key=lambda p: (scores[p], p), default="")
+
+
 def main_text(page: str | None, preferred: list[str] | None = None) -> str:
     """Blocks of the first preferred container on the page, else of its best one."""
     blocks = blocks_of(page or "")
@@ -153,7 +158,7 @@ def main_text(page: str | None, preferred: list[str] | None = None) -> str:
     scores = container_scores(blocks)
     chosen = next((p for p in preferred or () if scores.get(p, 0) > 0), None)
     if chosen is None:
-        chosen = max(scores, key=lambda p: (scores[p], p), default="")
+        chosen = best_container(scores)
     return "\n\n".join(text for path, text in named if path == chosen or path.startswith(f"{chosen}>") or not chosen)
 
 
@@ -169,23 +174,26 @@ def extract_pages(df: DataFrame, id_col: str = "page_id", url_col: str = "url",
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            votes: dict[tuple[str, str], float] = defaultdict(float)
+            votes: dict[tuple[str, str], list[int]] = defaultdict(lambda: [0, 0])
             for url, page in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 scores = container_scores(blocks_of(page or ""))
-                best = max(scores.values(), default=0)
+                best = best_container(scores)
                 for path, score in scores.items():
-                    if best > 0 and score > 0:
-                        votes[host_of(url), path] += (score / best) ** 2
+                    if score > 0:
+                        count = votes[host_of(url), path]
+                        count[0] += path == best
+                        count[1] += 1
             yield pa.RecordBatch.from_arrays(
                 [pa.array([k[0] for k in votes], pa.string()), pa.array([k[1] for k in votes], pa.string()),
-                 pa.array(list(votes.values()), pa.float64())],
-                ["_host", "path", "votes"],
+                 *(pa.array([v[i] for v in votes.values()], pa.int64()) for i in (0, 1))],
+                ["_host", "path", "votes", "pages"],
             )
 
-    rank = Window.partitionBy("_host").orderBy(F.desc("votes"), "path")
+    rank = Window.partitionBy("_host").orderBy(F.desc("share"), "path")
     profiles = (
-        pages.select(url_col, "_html").mapInArrow(vote, "_host string, path string, votes double")
-        .groupBy("_host", "path").agg(F.round(F.sum("votes"), 6).alias("votes"))
+        pages.select(url_col, "_html").mapInArrow(vote, "_host string, path string, votes long, pages long")
+        # One page more than there are, so that a container seen once doesn't outrank a layout.
+        .groupBy("_host", "path").agg((F.sum("votes") / (F.sum("pages") + 1)).alias("share")).where("share >= 0.5")
         .withColumn("rank", F.row_number().over(rank)).where(F.col("rank") <= PATHS_PER_HOST)
         .groupBy("_host").agg(F.sort_array(F.collect_list(F.struct("rank", "path"))).getField("path").alias("_paths"))
     )
