@@ -200,6 +200,15 @@ def test_licence_families(spark, docs):
     assert got == {1: ["MIT"], 2: [], 3: []}
 
 
+def test_notices_are_found_where_many_texts_start_with_them(spark, rows):
+    mit = "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files (the \"Software\"), to deal"
+    bsd = "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions are met:"
+    texts = [(i, f"{(mit, bsd)[i % 2]}\n{rows[i][1]}" if i < 40 else rows[i][1]) for i in range(60)]
+    table = spark.createDataFrame(texts, "doc_id long, text string")
+    got = {r.doc_id: r.families for r in licences.find_notices(table, licences.fit_notices(table)).collect()}
+    assert got == {i: [("MIT", "BSD")[i % 2]] if i < 40 else [] for i in range(60)}
+
+
 def test_main_text_of_pages(spark):
     page = (
         '<html><head><title>T</title><script>"</p>"</script></head><body><nav><a href="/">Home</a></nav><div class="post7"><h1>A &amp; B</h1>'

@@ -88,6 +88,33 @@ def _words(line: str) -> list[str]:
     return ["#" if w[0].isdigit() else w for w in _WORD.findall(line.lower())]
 
 
+def _shares(words: list[str], notice: list[str]) -> tuple[float, float]:
+    """Share of all their words that a line and a notice have in common, and of the notice's."""
+    line, known = set(words), set(notice)
+    return len(line & known) / len(line | known), len(line & known) / len(known)
+
+
+def _like_notice(words: list[str]) -> bool:
+    """Whether a line is a known notice or a wrapped part of one."""
+    for notice in (_words(n) for notices in NOTICES.values() for n in notices):
+        alike, inside = _shares(words, notice)
+        if alike >= ALIKE or inside >= 0.9 or len(set(words) & set(notice)) >= max(5, 0.75 * len(set(words))):
+            return True
+    return False
+
+
+def cue_words() -> set[str]:
+    """Words of which every line that is much like a notice has one.
+
+    Such a line has at least half of the notice's words, so more than half of
+    them are cues: those found anyway, then the longest.
+    """
+    cues = set()
+    for notice in (set(_words(n)) for notices in NOTICES.values() for n in notices):
+        cues |= set(sorted(notice, key=lambda w: (_CUE.search(w) is None, -len(w), w))[: len(notice) // 2 + 1])
+    return cues
+
+
 def _features(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Hashed words and word pairs of a line, and their counts."""
     data, offsets = text_buffer(pa.array([" ".join(words)]))
@@ -101,7 +128,7 @@ def fit_notices(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", r
     sample = bounded_sample(df.where(F.col(text_col).isNotNull()), rows, id_col)
     lines = F.filter(F.split(F.col(text_col).cast("string"), "\n"), lambda x: ~x.rlike(_CUE.pattern))
     picked = sample.select(F.explode(F.slice(lines, 1, LINES_PER_TEXT)).alias("line")).select(F.substring("line", 1, 500).alias("line"))
-    ordinary = sorted(r.line for r in picked.collect())
+    ordinary = sorted(r.line for r in picked.collect() if not _like_notice(_words(r.line)))
     rng = np.random.default_rng(3)
     data = [(ORDINARY, *_features(words)) for line in ordinary if (words := _words(line))]
     for family, notices in NOTICES.items():
@@ -111,8 +138,7 @@ def fit_notices(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", r
                 kept = [w for w in words if rng.random() > 0.1 * (worn > 0)] or words
                 before, after = (_words(str(rng.choice(ordinary)))[:4] if ordinary and worn % 3 == 2 else [] for _ in range(2))
                 data.append((family, *_features(before + kept + after)))
-    common = {w for line in ordinary for w in _words(line)}
-    return train(data) | {"cues": {w for n in NOTICES.values() for x in n for w in _words(x)} - common - {"#"}}
+    return train(data) | {"cues": cue_words()}
 
 
 def classify(model: dict, line: str) -> tuple[str, float]:
@@ -127,8 +153,7 @@ def classify(model: dict, line: str) -> tuple[str, float]:
     family, score = model["names"][int(p.argmax())], float(p.max())
     if family == ORDINARY:
         return family, score
-    alike = max(len(set(words) & set(n)) / len(set(words) | set(n)) for n in map(_words, NOTICES[family]))
-    inside = max(len(set(words) & set(n)) / len(set(n)) for n in map(_words, NOTICES[family]))
+    alike, inside = map(max, zip(*(_shares(words, _words(n)) for n in NOTICES[family]), strict=True))
     if score >= CONFIDENT and (alike >= ALIKE or inside >= 0.9):
         return family, score
     return (UNKNOWN, 1 - float(p[model["names"].index(ORDINARY)]) if ORDINARY in model["names"] else score) if _CUE.search(line) else (ORDINARY, score)
@@ -148,7 +173,7 @@ def find_notices(df: DataFrame, model: dict, id_col: str = "doc_id", text_col: s
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
-        cue = re.compile(rf"(?i)licen[sc]|copyright|spdx|\b(?:{'|'.join(sorted(map(re.escape, model['cues'])))})\b")
+        cue = re.compile(rf"(?i)licen[sc]|copyright|spdx|(?<![^\W\d_])(?:{'|'.join(sorted(map(re.escape, model['cues'])))})(?![^\W\d_])")
         known: dict[str, tuple[str, float]] = {}
         for batch in batches:
             rows = []
