@@ -58,8 +58,10 @@ def interval_join(left: DataFrame, right: DataFrame, keys: list[str], left_ts: s
     return out.select(*cols)
 
 
-def version_intervals(versions: DataFrame, key: str, valid_from: str) -> DataFrame:
+def version_intervals(versions: DataFrame, key: str, valid_from: str, version: str) -> DataFrame:
     """Give each version of a (small) versioned table the end of its
-    validity: the next version's start for the same key, or null."""
-    w = Window.partitionBy(key).orderBy(valid_from)
+    validity: the next version's start for the same key, or null.  Of
+    versions with the same start, the greatest is in force and the others
+    end as they begin."""
+    w = Window.partitionBy(key).orderBy(valid_from, version)
     return versions.withColumn("_valid_to", F.lead(valid_from).over(w))

@@ -76,7 +76,10 @@ def order_buckets(df: DataFrame, col: str | Column, rows_per_bucket: int | None
         half = len(among) // 2
         return F.when(value < among[half][0], number(value, among[:half])).otherwise(number(value, among[half:]))
 
-    return lambda value: number(value, pieces) if pieces else F.lit(0).cast("bigint")
+    if pieces:
+        return lambda value: number(value, pieces)
+    # Not a plain constant: Spark would fold it out of the join of the bucket totals, which then has no key.
+    return lambda value: F.coalesce(value.cast("bigint") * 0, F.lit(0).cast("bigint"))
 
 
 def bucket_width(df: DataFrame, col: str | Column, minimum: int, rows_per_bucket: int | None = None) -> int:

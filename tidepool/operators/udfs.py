@@ -145,6 +145,8 @@ def partial_average_states(df: DataFrame, key: str, value: str) -> DataFrame:
                 acc[k] = (s + float(row["sum"]), c + int(row["count"]))
             for k in b[key].drop_duplicates():
                 acc.setdefault(k, (0.0, 0))
+        if not acc:
+            return
         yield pd.DataFrame(
             {key: list(acc.keys()), "acc_sum": [v[0] for v in acc.values()], "acc_count": [v[1] for v in acc.values()]}
         )

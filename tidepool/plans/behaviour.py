@@ -467,7 +467,7 @@ def match_rules(events: DataFrame, rules: DataFrame) -> DataFrame:
     Rule versions get validity intervals; the (size-checked, broadcast)
     rule table is joined on event type and interval, and the version's
     channel and minimum amount are then checked."""
-    r = version_intervals(rules, "rule_id", "valid_from").select(
+    r = version_intervals(rules, "rule_id", "valid_from", "version").select(
         "rule_id", "version", "valid_from", "_valid_to", F.col("event_type").alias("_r_type"),
         F.col("channel").alias("_r_channel"), "min_amount", "action", "label",
     )
@@ -697,7 +697,7 @@ UNION ALL SELECT 'main', event_id FROM e WHERE event_id NOT IN (SELECT event_id
 
 APPLY_VERSIONED_RULES_SQL = f"""
 WITH e AS (SELECT * FROM ({EVENTS_SQL}) WHERE ts IS NOT NULL),
-v AS (SELECT e.event_id, r.rule_id, arg_max(r.version, r.valid_from) AS version
+v AS (SELECT e.event_id, r.rule_id, arg_max(r.version, (r.valid_from, r.version)) AS version
       FROM e JOIN event_rules r ON r.valid_from <= e.ts GROUP BY e.event_id, r.rule_id)
 SELECT e.event_id, r.rule_id, r.version, r.action, r.label
 FROM v JOIN e USING (event_id) JOIN event_rules r ON r.rule_id = v.rule_id AND r.version = v.version

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tidepool.functions.hashing import scaled_hash
 from tidepool.functions.strings import double_text
 from tidepool.operators import scan
+from tidepool.operators.tops import top_changes
 from tidepool.operators.udfs import partial_average_states, register_average_aggregate, top_n_table_aggregate
 from tidepool.session import table_path, work_dir
 from tidepool.sinks.delivery import write_requests
@@ -360,6 +361,17 @@ def sensor_average_changelog(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def sensor_top2_changelog(spark: SparkSession, root: str, n: int = 2) -> DataFrame:
+    """Every change in each sensor's ``n`` highest temperatures as a retract changelog.
+
+    Readings count in seq order.  Added rows minus withdrawn ones leave the
+    sensor's highest temperatures.
+    """
+    bucket = scan.order_buckets(_raw(spark, root), "seq")(F.col("seq"))
+    changes = top_changes(_readings(spark, root), "id", "temperature", "seq", bucket, n)
+    return changes.select("seq", F.col("key").alias("id"), "rank", "is_add", F.col("value").alias("temperature"))
+
+
 def inline_control_table(spark: SparkSession, root: str, rows: list[tuple] | None = None) -> DataFrame:
     """A control table of ``(id, duration_ms)`` pairs: the caller's literal
     rows, or the stored switch commands if none are given."""
@@ -561,3 +573,14 @@ FROM sensor_readings
 """
 
 INLINE_CONTROL_TABLE_SQL = "SELECT id, CAST(duration_ms AS BIGINT) AS duration_ms FROM switch_commands"
+
+SENSOR_TOP2_CHANGELOG_SQL = """
+WITH r AS (SELECT DISTINCT seq, id, temperature AS t FROM sensor_readings WHERE temperature IS NOT NULL),
+a AS (SELECT *, MAX(t) OVER w AS old1 FROM r WINDOW w AS (PARTITION BY id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
+b AS (SELECT *, CASE WHEN old1 IS NOT NULL THEN LEAST(t, old1) END AS second FROM a),
+c AS (SELECT *, MAX(second) OVER w AS old2 FROM b WINDOW w AS (PARTITION BY id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
+s AS (SELECT seq, id, 1 AS rank, old1 AS old, GREATEST(t, old1) AS new FROM c
+      UNION ALL SELECT seq, id, 2, old2, GREATEST(second, old2) FROM c)
+SELECT seq, id, rank, TRUE AS is_add, new AS temperature FROM s WHERE new IS DISTINCT FROM old
+UNION ALL SELECT seq, id, rank, FALSE, old FROM s WHERE new IS DISTINCT FROM old AND old IS NOT NULL
+"""

@@ -1,7 +1,12 @@
-"""Web server log jobs: page traffic and visitors by province."""
+"""Web server log jobs: page traffic, visitors by province, and what visitors searched for."""
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,6 +75,58 @@ def web_visitors_by_province(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("requests"), F.countDistinct("client").alias("clients"))
 
 
+_ESCAPES = re.compile(rb"%([0-9A-Fa-f]{2})")
+
+
+def decode_term(text: str) -> str:
+    """A name or value of a query string as it was typed; one with a broken escape or invalid UTF-8 as it was sent."""
+    raw = text.replace("+", " ").encode()
+    if raw.count(b"%") != len(_ESCAPES.findall(raw)):
+        return text
+    try:
+        return _ESCAPES.sub(lambda m: bytes.fromhex(m[1].decode()), raw).decode()
+    except UnicodeDecodeError:
+        return text
+
+
+def register_query_terms(spark: SparkSession, name: str = "query_terms") -> None:
+    """Register a table function ``name(TABLE(requests))`` that splits query strings.
+
+    requests: ``day, path, client, query``.  Returns one row per piece between
+    ``&``, with its decoded name and value; empty pieces give none.  It takes
+    whole Arrow batches and decodes each distinct piece of a batch once.
+    """
+
+    @F.arrow_udtf(returnType="day date, path string, client string, name string, value string")
+    class QueryTerms:
+        def eval(self, requests: pa.RecordBatch) -> Iterator[pa.Table]:
+            split = pc.split_pattern(requests.column("query"), "&")
+            pieces, owner = pc.list_flatten(split), pc.list_parent_indices(split)
+            filled = pc.not_equal(pieces, "")
+            pieces, owner = pieces.filter(filled).dictionary_encode(), owner.filter(filled)
+            terms = [tuple(map(decode_term, piece.partition("=")[::2])) for piece in pieces.dictionary.to_pylist()]
+            columns = {c: requests.column(c).take(owner) for c in ("day", "path", "client")}
+            for i, column in enumerate(("name", "value")):
+                columns[column] = pa.array([t[i] for t in terms], pa.string()).take(pieces.indices)
+            yield pa.table(columns)
+
+    spark.udtf.register(name, QueryTerms)
+
+
+def search_and_campaign_terms(spark: SparkSession, root: str) -> DataFrame:
+    """How often each name and value came in query strings, per UTC day and path, and from how many clients."""
+    lines = parse_server_log(read_table(spark, root, "server_log"))
+    at = F.instr("target", "?")
+    requests = lines.where(F.col("valid") & (at > 0)).select(
+        F.to_date("ts").alias("day"), "path", "client", F.expr("substring(target, instr(target, '?') + 1)").alias("query")
+    )
+    register_query_terms(spark)
+    return spark.sql(
+        "SELECT day, path, name, value, count(*) AS uses, count(DISTINCT client) AS clients "
+        "FROM query_terms(TABLE({requests})) GROUP BY day, path, name, value", requests=requests
+    )
+
+
 # Result SQL for DuckDB over the same tables; the tests compare each job with it.
 
 PARSED_SERVER_LOG_SQL = """
