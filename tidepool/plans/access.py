@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 
 from tidepool.operators import scan
 from tidepool.operators.layout import cache_reuse, key_by, place_by, rebalance, with_partition_id
@@ -31,7 +32,7 @@ def _parsed_lines(spark: SparkSession, root: str, strict: bool = False) -> DataF
     return parse_access_lines(read_table(spark, root, "access_lines"), "line", strict=strict)
 
 
-def _split_parse(spark: SparkSession, root: str, name: str, strict: bool = False) -> tuple[DataFrame, DataFrame, str]:
+def _written_parse(spark: SparkSession, root: str, name: str, strict: bool = False) -> tuple[DataFrame, str]:
     """Parse the lines once and write valid rows and the quarantine in one
     pass, partitioned by status; later stages read the written table, which
     also cuts the lineage."""
@@ -40,7 +41,12 @@ def _split_parse(spark: SparkSession, root: str, name: str, strict: bool = False
         "status", F.when(F.col("error").isNull(), "ok").otherwise("quarantine")
     )
     write_result(parsed, f"{out}/parsed", partition_by=["status"])
-    table = read_result(spark, f"{out}/parsed")
+    return read_result(spark, f"{out}/parsed", parsed.schema), out
+
+
+def _split_parse(spark: SparkSession, root: str, name: str, strict: bool = False) -> tuple[DataFrame, DataFrame, str]:
+    """The written records, the lines set aside, and their folder."""
+    table, out = _written_parse(spark, root, name, strict)
     ok = table.where(F.col("status") == "ok").drop("status", "error")
     bad = table.where(F.col("status") == "quarantine").select("seq", "error")
     return ok, bad, out
@@ -49,8 +55,8 @@ def _split_parse(spark: SparkSession, root: str, name: str, strict: bool = False
 def parse_access_log(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
     """Every access line as a typed record or a quarantined line with its
     reason.  Lenient by default; ``strict`` fails on the first bad line."""
-    _ok, _bad, out = _split_parse(spark, root, "parse_access_log", strict)
-    return read_result(spark, f"{out}/parsed").select(
+    table, _ = _written_parse(spark, root, "parse_access_log", strict)
+    return table.select(
         "seq", "date", "host", F.col("port").cast("int").alias("port"), "error"
     )
 
@@ -78,7 +84,7 @@ def access_log_running_total(spark: SparkSession, root: str, strict: bool = Fals
         aggs={"port_total": ("sum", "port"), "first_date": ("first", "date")},
     ).select("seq", F.col("first_date").alias("date"), "host", F.col("port_total").cast("bigint").alias("port_total"))
     write_result(totals, f"{out}/totals")
-    return read_result(spark, f"{out}/totals")
+    return read_result(spark, f"{out}/totals", totals.schema)
 
 
 def access_log_port_filter(spark: SparkSession, root: str, threshold: int = 3000) -> DataFrame:
@@ -87,7 +93,7 @@ def access_log_port_filter(spark: SparkSession, root: str, threshold: int = 3000
     ok, _bad, out = _split_parse(spark, root, "access_log_port_filter")
     kept = ok.where(F.col("port") >= threshold).select("seq", "date", "host", "port")
     write_result(kept, f"{out}/kept")
-    return read_result(spark, f"{out}/kept")
+    return read_result(spark, f"{out}/kept", kept.schema)
 
 
 def rich_map_task_setup(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
@@ -218,7 +224,7 @@ def write_result_files(spark: SparkSession, root: str) -> DataFrame:
     log = _access_log(spark, root)
     write_result(log, out)
     write_result(log, out)
-    return read_result(spark, out).select("id", "date", "host", "port")
+    return read_result(spark, out, log.schema).select("id", "date", "host", "port")
 
 
 def custom_sink_delivery(spark: SparkSession, root: str) -> DataFrame:
@@ -227,7 +233,7 @@ def custom_sink_delivery(spark: SparkSession, root: str) -> DataFrame:
     out = work_dir(spark, "custom_sink_delivery")
     stream = stream_table(spark, root, "access_log")
     deliver_batches(stream, batch_folder_sink(f"{out}/delivered"), f"{out}/checkpoint")
-    return read_result(spark, f"{out}/delivered")
+    return read_result(spark, f"{out}/delivered", stream.schema.add("batch_id", IntegerType()))
 
 
 def idempotent_sql_table_write(spark: SparkSession, root: str, batches: int = 4) -> DataFrame:

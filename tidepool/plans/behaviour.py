@@ -166,7 +166,7 @@ def behaviour_daily_report(spark: SparkSession, root: str) -> DataFrame:
     )
     out = work_dir(spark, "behaviour_daily_report")
     write_result(report, out, partition_by=["day"])
-    return read_result(spark, out).select(
+    return read_result(spark, out, report.schema).select(
         F.col("day").cast("date").alias("day"), "province", "os", "events", "users", "new_users", "purchases", "revenue"
     )
 
@@ -458,7 +458,7 @@ def side_outputs_by_rule(spark: SparkSession, root: str) -> DataFrame:
     )
     out = work_dir(spark, "side_outputs_by_rule")
     write_split(routed, out, "tag")
-    return read_result(spark, out).select("tag", "event_id")
+    return read_result(spark, out, routed.schema).select("tag", "event_id")
 
 
 def match_rules(events: DataFrame, rules: DataFrame) -> DataFrame:

@@ -64,7 +64,9 @@ def user_retention_cohorts(spark: SparkSession, root: str) -> DataFrame:
     events = read_table(spark, root, "behaviour_events").where("user_id is not null and ts is not null")
     out = work_dir(spark, "user_retention_cohorts")
     write_retention(events.select("user_id", F.to_date("ts").alias("day")), f"{out}/daily", f"{out}/cohorts")
-    return read_result(spark, f"{out}/cohorts")
+    return read_result(
+        spark, f"{out}/cohorts", "first_day date, day date, cohort_users bigint, active_users bigint, retention double"
+    )
 
 
 # Result SQL for DuckDB over the same tables; the tests compare each job with it.

@@ -237,9 +237,9 @@ def late_rows_side_output(spark: SparkSession, root: str, size_ms: int = 5000, d
     tagged = tag_late_readings(_readings(spark, root), size_ms, disorder_ms, lateness_ms,
                                scan.order_buckets(_raw(spark, root), "seq")(F.col("seq")))
     status = F.when(F.col("late"), "late").otherwise("counted").alias("status")
-    write_result(tagged.select("seq", "id", "timestamp", "temperature", "_start", status), f"{out}/tagged",
-                 partition_by=["status"])
-    tagged_back = read_result(spark, f"{out}/tagged")
+    tagged = tagged.select("seq", "id", "timestamp", "temperature", "_start", status)
+    write_result(tagged, f"{out}/tagged", partition_by=["status"])
+    tagged_back = read_result(spark, f"{out}/tagged", tagged.schema)
     counts = tagged_back.where(F.col("status") == "counted").groupBy("id", "_start").agg(F.count(F.lit(1)).alias("cnt")) \
         .select("id", *_window_cols(size_ms), "cnt")
     write_result(counts, f"{out}/counts")
@@ -414,7 +414,7 @@ def sensor_values_to_topic(spark: SparkSession, root: str, topic: str = "sensor"
     )
     out = work_dir(spark, "sensor_values_to_topic")
     write_result(msgs, f"{out}/topic", partition_by=["topic"])
-    return read_result(spark, f"{out}/topic").select("seq", "value")
+    return read_result(spark, f"{out}/topic", msgs.schema).select("seq", "value")
 
 
 def latest_sensor_value_hash(spark: SparkSession, root: str, hash_name: str = "sensor") -> DataFrame:

@@ -46,7 +46,7 @@ def decode_tenant_messages(spark: SparkSession, root: str, strict: bool = False)
     out = work_dir(spark, "decode_tenant_messages")
     d = decoded(spark, root, strict).withColumn("status", F.when(F.col("ok"), "ok").otherwise("quarantine"))
     write_result(d.drop("timestamp"), out, partition_by=["status"])
-    return read_result(spark, out).select(
+    return read_result(spark, out, d.drop("timestamp").schema).select(
         F.col("partition").cast("int").alias("partition"), "offset", "tenant_id", "tenant_name", "dp_name",
         "dp_address", "date_time", "error_data", "ok",
     )

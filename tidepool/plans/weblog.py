@@ -53,7 +53,7 @@ def _parsed(spark: SparkSession, root: str, name: str) -> DataFrame:
     parsed = parse_server_log(read_table(spark, root, "server_log")).withColumn(
         "status_group", F.when(F.col("valid"), "valid").otherwise("invalid"))
     write_result(parsed, f"{out}/parsed", partition_by=["status_group"])
-    table = read_result(spark, f"{out}/parsed")
+    table = read_result(spark, f"{out}/parsed", parsed.schema)
     write_result(table.where(F.col("status_group") == "invalid").agg(F.count(F.lit(1)).alias("invalid_lines")),
                  f"{out}/report")
     return table.where(F.col("status_group") == "valid")

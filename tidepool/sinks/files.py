@@ -6,6 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def write_result(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None,
@@ -19,8 +20,10 @@ def write_result(df: DataFrame, path: str, fmt: str = "parquet", partition_by: l
     return path
 
 
-def read_result(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    return spark.read.format(fmt).load(path)
+def read_result(spark: SparkSession, path: str, schema: StructType | str, fmt: str = "parquet") -> DataFrame:
+    """A written result with the schema that it was written with; a result
+    without rows may have left no file to take it from."""
+    return spark.read.schema(schema).format(fmt).load(path)
 
 
 def write_stream_result(stream: DataFrame, path: str, checkpoint: str, fmt: str = "parquet") -> None:
