@@ -110,6 +110,24 @@ def test_similar_sets_share_a_segment():
                 assert len(np.intersect1d(shingle_links.segment_keys(a, percent), shingle_links.segment_keys(b, percent)))
 
 
+def test_outlines_rule_out_no_similar_sets(spark):
+    rng, rows = np.random.default_rng(3), []
+    for percent in (80, 90):
+        for n in (400, 520, 1000, 1030, 4100):
+            pool = rng.integers(0, 2**63, 2 * n).astype(np.uint64)
+            for kept in (1.0, percent / 100, percent / 100 - 0.3):
+                a, b = np.unique(pool[:n]), np.unique(pool[: int(n * kept) + 1])
+                if rng.random() < 0.5:
+                    a, b = b, a
+                similar = 100 * len(np.intersect1d(a, b)) >= percent * len(np.union1d(a, b))
+                lists = [None if (o := shingle_links.outlines(x)) is None else o.tolist() for x in (a, b)]
+                rows.append((percent, len(a), len(b), *lists, similar))
+    table = spark.createDataFrame(rows, "percent int, size_a long, size_b long, outlines_a array<long>, outlines_b array<long>, similar boolean")
+    for percent in (80, 90):
+        found = table.where(f"percent = {percent}").select("similar", "size_a", shingle_links._may_be_similar(percent).alias("may")).collect()
+        assert all(r.may for r in found if r.similar) and not all(r.may for r in found)
+
+
 def test_repeats_equal_brute_force(docs, rows):
     seen, want = set(), {}
     for i, text, *_ in rows:

@@ -5,13 +5,15 @@ can differ in plus one, so that one segment must agree.  Sets meet where a
 segment's content is equal.  How many segments there are depends on the set's
 size band.  Where segments would be too small to tell sets apart, fewer ones
 are used and each also stands for its content with one shingle left out; the
-cheaper of the two ways is chosen per band.  Every meeting is checked on the
-whole sets.
+cheaper of the two ways is chosen per band.
+
+Sets that meet are first compared by their sizes and by parities of groups of
+shingles, which show most pairs to be too different.  The others are checked on
+the whole sets, for which their texts are read again.
 
 Equal sets count as one.  In a group of sets that share a segment, all are
 first compared with one member, then with a few others at random.  After that
-only members that are still in different components are compared, and only if
-their similarities to the first member allow them to be similar to each other.
+only members that are still in different components are compared.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.llm.components import components
@@ -144,15 +146,46 @@ def _set_key(shingles: np.ndarray) -> int:
     return int(mix(np.array([shingles.sum(dtype=np.uint64) + np.uint64(len(shingles))], np.uint64)).view(np.int64)[0])
 
 
-def parities(shingles: np.ndarray) -> np.ndarray:
-    """For each of SKETCH * 64 groups of hashes, whether the set has an odd number of them.
+def parities(shingles: np.ndarray, longs: int = SKETCH) -> np.ndarray:
+    """For each of ``longs`` * 64 groups of hashes, whether the set has an odd number of them.
 
     Two sets differ in at least as many shingles as their parities differ.
     """
-    odd = np.bincount((mix(shingles) >> np.uint64(40)).astype(np.int64) % (SKETCH * 64), minlength=SKETCH * 64) & 1
+    odd = np.bincount((mix(shingles) >> np.uint64(32)).astype(np.int64) % (longs * 64), minlength=longs * 64) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
+def outline_longs(size: int) -> int:
+    """Longs that the parities of a set need so that they still tell it from others; a power of two."""
+    return max(SKETCH, 1 << max(0, size - 1).bit_length() >> 6)
+
+
+def outlines(shingles: np.ndarray) -> np.ndarray | None:
+    """Parities of a large set, once as long as it needs and once twice as long.
+
+    Similar sets are of similar size, so one of both is as long as one of the
+    other set's.  None where the short parities are enough.
+    """
+    longs = outline_longs(len(shingles))
+    return None if longs == SKETCH else np.concatenate([parities(shingles, longs), parities(shingles, 2 * longs)])
+
+
+def _may_be_similar(percent: int) -> Column:
+    """Whether the outlines of two sets (size, outlines) leave room for the similarity."""
+    short = {n: F.size(f"outlines_{n}") / 3 for n in "ab"}  # longs of the shorter one of a set's two
+
+    def outline(name: str, longs: Column) -> Column:
+        mine = short[name].cast("int")
+        return F.when(mine == longs, F.slice(f"outlines_{name}", F.lit(1), mine)).otherwise(F.slice(f"outlines_{name}", mine + 1, 2 * mine))
+
+    longs = F.greatest(short["a"], short["b"]).cast("int")
+    apart = F.zip_with(outline("a", longs), outline("b", longs), lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    differ = F.aggregate(apart, F.lit(0), lambda total, n: total + F.coalesce(n, F.lit(0)))
+    room = differ * (100 + percent) <= (F.col("size_a") + F.col("size_b")) * (100 - percent)
+    small = F.col("outlines_a").isNull() | F.col("outlines_b").isNull()
+    return F.when(small, True).otherwise(room)
+
+
 def link_documents(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
     """Group whole texts whose shingle sets have a Jaccard similarity of at least ``percent``.
 
@@ -176,23 +209,26 @@ def link_documents(df: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.array([len(s) for s in sets], pa.int64()),
                      pa.array([_set_key(s) if ok else None for s, ok in zip(sets, named, strict=True)], pa.int64()),
-                     pa.array([segment_keys(s, percent).view(np.int64) if ok else [] for s, ok in zip(sets, named, strict=True)],
-                              pa.list_(pa.int64()))],
-                    ["id", "n_shingles", "node", "segments"],
+                     *(pa.array([f(s) if ok else None for s, ok in zip(sets, named, strict=True)], pa.list_(pa.int64()))
+                       for f in (lambda s: segment_keys(s, percent).view(np.int64), parities, outlines))],
+                    ["id", "n_shingles", "node", "segments", "parities", "outlines"],
                 )
 
-    described = stages.keep(source.mapInArrow(describe, f"id {id_type}, n_shingles long, node long, segments array<long>"))
-    met = described.select("node", F.explode("segments").alias("segment"))
-    shared = met.groupBy("segment").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
+    columns = f"id {id_type}, n_shingles long, node long, segments array<long>, parities array<long>, outlines array<long>"
+    described = stages.keep(source.mapInArrow(describe, columns))
+    # One text stands for all that have the same set.
+    sketch = [f"p{i}" for i in range(SKETCH)]
+    chosen = stages.keep(described.where("node is not null").groupBy("node").agg(F.min("id").alias("id")))
+    standing = described.join(chosen, ["node", "id"])
+    columns = ["node", "id", F.col("n_shingles").alias("size"), "outlines", *(F.col("parities")[i].alias(p) for i, p in enumerate(sketch))]
+    nodes = stages.keep(standing.select(*columns).dropDuplicates(["node"]))  # an id may be repeated
+    met = standing.select("node", F.explode("segments").alias("segment"))
+    # Most segments occur once, so totals per task before the shuffle would only take space.
+    shared = met.repartition("segment").groupBy("segment").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
     shared = stages.keep(shared.select("segment", "first"))  # its shuffle files go before the next ones come
     members = stages.keep(met.join(shared, "segment").distinct())
-    everything, described = described, stages.keep(described.drop("segments"))
-    stages.drop(everything, shared)
-
-    # The whole sets of all that met, from one text per set.
-    needed = members.select("node").distinct()
-    chosen = described.where("node is not null").groupBy("node").agg(F.min("id").alias("id")).join(needed, "node", "left_semi")
-    texts = source.join(chosen, "id").select("node", "text")
+    everything, described = described, stages.keep(described.select("id", "n_shingles", "node"))
+    stages.drop(everything, chosen, shared)
 
     def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -203,53 +239,57 @@ def link_documents(df: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                     if len(s) and _set_key(s) == node  # an id may stand for several texts
                 ]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.list_(pa.int64())),
-                     pa.array([parities(r[1].view(np.uint64)) for r in rows], pa.list_(pa.int64()))],
-                    ["node", "shingles", "parities"],
+                    [pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.list_(pa.int64()))], ["node", "shingles"]
                 )
 
-    sets = stages.keep(texts.mapInArrow(whole_sets, "node long, shingles array<long>, parities array<long>").dropDuplicates(["node"]))
+    differ = sum((F.bit_count(F.col(f"{p}_a").bitwiseXOR(F.col(f"{p}_b"))) for p in sketch), F.lit(0))
+    may_link = (differ * (100 + percent) <= (F.col("size_a") + F.col("size_b")) * (100 - percent)) & (
+        F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent
+    )
+
+    def described_as(name: str, columns: list[str]) -> list[Column]:
+        return [F.col(c).alias(f"{c}_{name}") for c in columns]
 
-    def compared(pairs: DataFrame) -> DataFrame:
-        """Shingles in common and in either set, for pairs (a, b)."""
+    def similar(pairs: DataFrame) -> DataFrame:
+        """Those of the pairs (a, b) whose whole sets are similar; only their texts are read again."""
+        pairs = stages.keep(
+            pairs.join(nodes.select(F.col("node").alias("a"), *described_as("a", ["size", "outlines"])), "a")
+            .join(nodes.select(F.col("node").alias("b"), *described_as("b", ["size", "outlines"])), "b")
+            .where(_may_be_similar(percent)).select("a", "b")
+        )
+        needed = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+        needed = stages.keep(nodes.select("node", "id").join(needed, "node", "left_semi"))
+        texts = source.join(needed, "id").select("node", "text")
+        sets = stages.keep(texts.mapInArrow(whole_sets, "node long, shingles array<long>").dropDuplicates(["node"]))
         common = F.size(F.array_intersect("left", "right"))
-        return (
+        found = stages.keep(
             pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("left")), "a")
             .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("right")), "b")
-            .select("a", "b", common.alias("common"), (F.size("left") + F.size("right") - common).alias("either"))
+            .where(common * 100 >= (F.size("left") + F.size("right") - common) * percent).select("a", "b")
         )
+        stages.drop(pairs, needed, sets)
+        return found
 
-    similar = F.col("common") * 100 >= F.col("either") * percent
+    firsts, others = (nodes.select(F.col("node").alias(n), *described_as(n, ["size", *sketch])) for n in "ab")
     to_first = members.where("node <> first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
-    checked = stages.keep(compared(to_first))
-    links = checked.where(similar).select("a", "b")
-    roots = components(links, stages)
+    roots = components(similar(to_first.join(firsts, "a").join(others, "b").where(may_link).select("a", "b")), stages)
 
     # Members of one segment that are still apart.
-    distance = checked.select(F.col("a").alias("first"), F.col("b").alias("node"), (1 - F.col("common") / F.col("either")).alias("far"))
-    sketch = [F.col("parities")[i].alias(f"p{i}") for i in range(SKETCH)]
-    measured = stages.keep(
-        members.where("node <> first").join(distance, ["first", "node"])
-        .join(sets.select("node", F.size("shingles").alias("size"), *sketch), "node").drop("first")
-    )
-    differ = sum((F.bit_count(F.col(f"p{i}_a").bitwiseXOR(F.col(f"p{i}_b"))) for i in range(SKETCH)), F.lit(0))
-    may_link = (F.abs(F.col("far_a") - F.col("far_b")) <= 1 - percent / 100 + 1e-9) & (
-        differ * (100 + percent) <= (F.col("size_a") + F.col("size_b")) * (100 - percent)
-    )
+    measured = stages.keep(members.drop("first").join(nodes.drop("id", "outlines"), "node"))
 
     def still_apart(roots: DataFrame) -> DataFrame:
         placed = measured.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        apart = placed.groupBy("segment").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("members"), F.min_by("root", "far").alias("main"))
+        apart = placed.groupBy("segment").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("members"), F.min_by("root", "node").alias("main"))
         return stages.keep(placed.join(apart.where("low < high").select("segment", "members", "main"), "segment"))
 
     def side(placed: DataFrame, name: str, *keys: str) -> DataFrame:
-        return placed.select("segment", *keys, F.col("root").alias(f"root_{name}"), F.col("node").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in ("far", "size", *(f"p{i}" for i in range(SKETCH)))))
+        return placed.select("segment", *keys, F.col("node").alias(name), *described_as(name, ["root", "size", *sketch]))
 
     def ordered(pairs: DataFrame) -> DataFrame:
         return pairs.where(may_link).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
     def linked(pairs: DataFrame, roots: DataFrame) -> DataFrame:
-        more = stages.keep(compared(pairs).where(similar).select("a", "b"))
+        more = similar(pairs)
         return roots if more.isEmpty() else components(more.union(roots.select("node", "root")), stages)
 
     # In a large group of near copies a few comparisons each join most of them up.
@@ -268,7 +308,7 @@ def link_documents(df: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     # apart is always outside the segment's main component.
     meetings = side(placed, "a").join(side(placed.where("root <> main"), "b"), "segment").where("root_a <> root_b")
     roots = linked(ordered(meetings), roots)
-    stages.drop(members, sets, checked, measured, placed)
+    stages.drop(members, nodes, measured, placed)
     placed = described.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = placed.where("root is not null").groupBy("root").agg(F.min("id").alias("component_id"))
     return placed.join(smallest, "root", "left").select(
