@@ -3,8 +3,8 @@
 Every vector keeps a list of its nearest neighbours so far.  The first lists
 come from groups on the same side of random planes.  Then neighbours of
 neighbours meet: all vectors in one list are compared, and who is closer
-enters the other's list.  Vectors over the threshold are bound together
-whenever they meet, also when a list is full.  Lists that are full of such
+enters the other's list.  Vectors that are linked, directly or over others
+that they meet with, are bound together at once, also when a list is full.  Lists that are full of such
 vectors get twice the room for the next round, which has new planes.  An audit
 compares some vectors with all others.  The search ends when the audit is
 content and a round with new planes has joined nothing more.
@@ -40,6 +40,17 @@ def _matrix(column: pd.Series, kind=np.float32) -> np.ndarray:
     return np.frombuffer(b"".join(column), np.float64).reshape(len(column), -1).astype(kind)
 
 
+def _smallest_reachable(linked: np.ndarray) -> np.ndarray:
+    """For each row of a table of links, the smallest row reachable over them."""
+    least = np.arange(len(linked))
+    while True:
+        following = np.minimum(least, np.where(linked, least[None, :], len(least)).min(axis=1))
+        following = following[following]
+        if (following == least).all():
+            return least
+        least = following
+
+
 def _meet(rows: pd.DataFrame, threshold: float) -> pd.DataFrame:
     """Compare all vectors of each group; rows: cell, node, worst, room, vector."""
     out = []
@@ -56,9 +67,13 @@ def _meet(rows: pd.DataFrame, threshold: float) -> pd.DataFrame:
         closer = (near[mine, best] > worst[:, None]) & (np.arange(best.shape[1]) < room[:, None])
         a, b = np.nonzero(closer)[0], best[closer]
         out.append(pd.DataFrame({"node": node[a], "other": node[b], "near": near[a, b], "bond": False}))
-        linked = near >= threshold - 1e-6
-        first = linked.argmax(1)  # the smallest vector that each one is bound to
-        a = np.flatnonzero(linked.any(1))
+        linked = near >= threshold
+        a, b = np.nonzero(np.abs(near - threshold) < 1e-5)  # too close for single precision
+        if len(a):
+            exact = _matrix(group["vector"], np.float64)
+            linked[a, b] = np.einsum("ij,ij->i", exact[a], exact[b]) >= threshold
+        first = _smallest_reachable(linked)
+        a = np.flatnonzero(first < np.arange(len(node)))
         out.append(pd.DataFrame({"node": node[a], "other": node[first[a]], "near": near[a, first[a]], "bond": True}))
     return pd.concat(out) if out else pd.DataFrame({"node": [], "other": [], "near": [], "bond": []})
 
