@@ -34,6 +34,7 @@ _HOST = re.compile(r"^\s*(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)
 _RAW = frozenset("script style textarea title noscript template iframe svg math xmp".split())
 #: Elements that are never part of the main text.
 _ASIDE = frozenset("nav header footer aside form menu dialog button select head object".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _CONTAINERS = frozenset("html body main article section div table tbody td th tr center blockquote ul ol dl details".split())
 _BLOCKS = _CONTAINERS | frozenset(
     "p h1 h2 h3 h4 h5 h6 li dt dd pre hr figure figcaption caption address summary hgroup thead tfoot fieldset".split()
@@ -54,12 +55,17 @@ def host_of(url: str | None) -> str:
     return found[1].lower() if found else ""
 
 
-def _describe(tag: str, attributes: str) -> tuple[str, bool]:
-    """An element's part of a path, and whether it is set aside."""
+def _describe(tag: str, attributes: str) -> tuple[str, bool, bool]:
+    """An element's part of a path, whether it is set aside, and whether it may be.
+
+    A name such as ``sidebar`` says what the element is.  One such as
+    ``with-sidebar`` may also say what is in or beside it.
+    """
     if not attributes.strip():
-        return tag, tag in _ASIDE
+        return tag, tag in _ASIDE, False
     found = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _ATTRIBUTE.finditer(attributes)}
     names = f"{found.get('class', '')} {found.get('id', '')} {found.get('role', '')}"
+    whole = {re.sub(r"[^a-z]+", "", n) for n in names.lower().split()}
     words = set(re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", names).lower()))
     unseen = (
         re.search(r"(?:^|\s)hidden(?:\s|=|$)", attributes) is not None
@@ -67,13 +73,20 @@ def _describe(tag: str, attributes: str) -> tuple[str, bool]:
         or "display:none" in found.get("style", "").replace(" ", "")
     )
     label = ".".join([tag, *sorted(re.sub(r"\d+", "", c) for c in found.get("class", "").split())])
-    return label, tag in _ASIDE or unseen or (tag not in ("html", "body") and bool(words & _ASIDE_WORDS))
+    named = tag not in ("html", "body")
+    return label, tag in _ASIDE or unseen or (named and bool(whole & _ASIDE_WORDS)), named and bool(words & _ASIDE_WORDS)
 
 
 def blocks_of(page: str) -> list[tuple[tuple[str, ...], str, int]]:
-    """Text blocks in page order: path of the containers, text, characters in links."""
+    """Text blocks in page order: path of the containers, text, characters in links.
+
+    An element that may be set aside is, unless it holds most of the page's
+    text and no article stands beside it.  Headings in an article's own header
+    belong to the article.
+    """
     out: list[tuple[tuple[str, ...], str, int]] = []
-    stack: list[tuple[str, str, bool]] = []
+    doubts: list[tuple[int, ...]] = []
+    stack: list[tuple[str, str, int, int]] = []  # tag, label, what it adds to aside, number if in doubt
     pieces: list[str] = []
     aside = linked = 0
     in_link = False
@@ -84,6 +97,7 @@ def blocks_of(page: str) -> list[tuple[tuple[str, ...], str, int]]:
             text = " ".join(entities.unescape("".join(pieces)).split())
             if text:
                 out.append((tuple(s[1] for s in stack), text, min(linked, len(text))))
+                doubts.append(tuple(s[3] for s in stack if s[3]))
             pieces.clear()
         linked = 0
 
@@ -113,6 +127,8 @@ def blocks_of(page: str) -> list[tuple[tuple[str, ...], str, int]]:
             if not aside:
                 close_block()
             in_link = False
+            if not closing and stack and (stack[-1][0] == "p" or stack[-1][0] == name == "li"):
+                aside -= stack.pop()[2]  # these end where the next one begins
         if closing:
             if any(s[0] == name for s in stack):
                 while True:
@@ -121,15 +137,33 @@ def blocks_of(page: str) -> list[tuple[tuple[str, ...], str, int]]:
                     if popped[0] == name:
                         break
         elif name in _CONTAINERS or name in _ASIDE:
-            label, apart = _describe(name, tag[3])
-            stack.append((name, label, apart))
+            label, apart, doubtful = _describe(name, tag[3])
+            stack.append((name, label, int(apart), at if doubtful and not apart else 0))
             aside += apart
-        elif tag[3].strip() and name in _BLOCKS and name not in ("hr", "p", "li") and _describe(name, tag[3])[1]:
-            stack.append((name, name, True))
+        elif aside == 1 and name in _HEADINGS and stack[-1][0] == "header" and any(s[0] in ("article", "main") for s in stack):
+            stack.append((name, name, -1, 0))
+            aside = 0
+        elif tag[3].strip() and name in _BLOCKS and name != "hr" and any(_describe(name, tag[3])[1:]):
+            stack.append((name, name, 1, 0))
             aside += 1
     if not aside:
         close_block()
-    return out
+    return _without_doubtful(out, doubts) if any(doubts) else out
+
+
+def _without_doubtful(
+    blocks: list[tuple[tuple[str, ...], str, int]], doubts: list[tuple[int, ...]],
+) -> list[tuple[tuple[str, ...], str, int]]:
+    """Leave out elements in doubt, but for those that hold most of the text; doubts: the elements around each block."""
+    sizes: dict[int, int] = defaultdict(int)
+    for (_, text, _), around in zip(blocks, doubts, strict=True):
+        for element in around:
+            sizes[element] += len(text)
+    half = sum(len(text) for _, text, _ in blocks) / 2
+    article = any(not around and any(c.split(".")[0] in ("article", "main") for c in path)
+                  for (path, _, _), around in zip(blocks, doubts, strict=True))
+    kept = {element for element, size in sizes.items() if size > half and not article}
+    return [block for block, around in zip(blocks, doubts, strict=True) if kept.issuperset(around)]
 
 
 def container_scores(blocks: list[tuple[tuple[str, ...], str, int]]) -> dict[str, float]:
