@@ -18,6 +18,7 @@ only members that are still in different components are compared.
 
 from __future__ import annotations
 
+import functools
 import math
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -37,6 +38,9 @@ from tidepool.session import table_path
 #: members of a cell.  They save comparisons; what they miss is compared after them.
 MIXING, MIXED = 2, 8
 
+#: Parts in which segments are brought together, one after another; each needs its share of the disk.
+PARTS = 3
+
 #: Longs that hold the parities of a set.
 SKETCH = 8
 
@@ -223,12 +227,17 @@ def link_documents(df: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     columns = ["node", "id", F.col("n_shingles").alias("size"), "outlines", *(F.col("parities")[i].alias(p) for i, p in enumerate(sketch))]
     nodes = stages.keep(standing.select(*columns).dropDuplicates(["node"]))  # an id may be repeated
     met = standing.select("node", F.explode("segments").alias("segment"))
-    # Most segments occur once, so totals per task before the shuffle would only take space.
-    shared = met.repartition("segment").groupBy("segment").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
-    shared = stages.keep(shared.select("segment", "first"))  # its shuffle files go before the next ones come
-    members = stages.keep(met.join(shared, "segment").distinct())
+    parts = []
+    for part in range(PARTS):
+        some = met.where(F.pmod("segment", F.lit(PARTS)) == part)
+        # Most segments occur once, so totals per task before the shuffle would only take space.
+        shared = some.repartition("segment").groupBy("segment").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
+        shared = stages.keep(shared.select("segment", "first"))  # its shuffle files go before the next ones come
+        parts.append(stages.keep(some.join(shared, "segment").distinct()))
+        stages.drop(shared)
+    members = stages.keep(functools.reduce(DataFrame.union, parts))
     everything, described = described, stages.keep(described.select("id", "n_shingles", "node"))
-    stages.drop(everything, chosen, shared)
+    stages.drop(everything, chosen, *parts)
 
     def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
