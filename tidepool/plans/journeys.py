@@ -1,4 +1,4 @@
-"""How users get from looking to buying, and whether they come back."""
+"""How users get from looking to buying, what brought them in, and whether they come back."""
 
 from __future__ import annotations
 
@@ -33,6 +33,33 @@ def product_conversion_funnel(spark: SparkSession, root: str) -> DataFrame:
     return counts.withColumn("conversion", F.col("bought") / F.col("viewed"))
 
 
+def channel_attribution(spark: SparkSession, root: str) -> DataFrame:
+    """Purchases and revenue per UTC day, credited to the channels that first and last brought the buyer in.
+
+    The channels are those of the buyer's earlier events other than purchases;
+    null stands for purchases without any.  The purchase's own doesn't count.
+    """
+    bought = F.coalesce(F.col("event_type") == "purchase", F.lit(False))
+    events = behaviour_events(
+        spark, root, F.col("user_id").isNotNull() & F.col("ts").isNotNull() & (bought | F.col("channel").isNotNull())
+    ).select("user_id", "ts", "event_id", "amount", bought.alias("bought"), F.when(~bought, F.col("channel")).alias("touch"))
+    time = F.unix_micros("ts")
+    bucket = scan.order_buckets(read_table(spark, root, "behaviour_events"), time)(time)
+    touched = scan.running(
+        events, ["user_id"], ["ts", "event_id"], bucket, {"first": ("first", "touch"), "last": ("last", "touch")}
+    ).where("bought")
+    credits = F.explode(F.array(*(F.struct(F.lit(which).alias("which"), F.col(which).alias("channel")) for which in ("first", "last"))))
+    credited = touched.select(F.to_date("ts").alias("day"), "amount", credits.alias("c")).select("day", "amount", "c.*")
+    totals = []
+    for which in ("first", "last"):
+        revenue = F.sum(F.when(F.col("which") == which, F.col("amount")))
+        totals += [
+            F.count_if(F.col("which") == which).alias(f"{which}_purchases"),
+            F.coalesce(revenue, F.lit(0)).cast("decimal(22,2)").alias(f"{which}_revenue"),
+        ]
+    return credited.groupBy("day", "channel").agg(*totals)
+
+
 def write_retention(days: DataFrame, daily_path: str, cohorts_path: str) -> None:
     """Two reports from one kept result: daily active users, and how many of each day's new users come back.
 
@@ -91,3 +118,15 @@ c AS (SELECT first_day, COUNT(DISTINCT user_id) AS cohort_users FROM f GROUP BY
 SELECT first_day, day, cohort_users, COUNT(*) AS active_users, COUNT(*) / cohort_users AS retention
 FROM f JOIN c USING (first_day) GROUP BY first_day, day, cohort_users
 """
+
+CHANNEL_ATTRIBUTION_SQL = f"""
+WITH e AS (SELECT *, CASE WHEN event_type IS DISTINCT FROM 'purchase' THEN channel END AS touch FROM ({EVENTS_SQL})
+           WHERE user_id IS NOT NULL AND ts IS NOT NULL),
+t AS (SELECT *, FIRST_VALUE(touch IGNORE NULLS) OVER w AS first, LAST_VALUE(touch IGNORE NULLS) OVER w AS last FROM e
+      WINDOW w AS (PARTITION BY user_id ORDER BY ts, event_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+p AS (SELECT *, CAST(timezone('UTC', ts) AS DATE) AS day FROM t WHERE event_type = 'purchase'),
+c AS (SELECT day, first AS channel, 1 AS f, 0 AS l, amount FROM p UNION ALL SELECT day, last, 0, 1, amount FROM p)
+SELECT day, channel, SUM(f) AS first_purchases, COALESCE(SUM(amount) FILTER (f = 1), 0) AS first_revenue,
+       SUM(l) AS last_purchases, COALESCE(SUM(amount) FILTER (l = 1), 0) AS last_revenue
+FROM c GROUP BY day, channel
+"""

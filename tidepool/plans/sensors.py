@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tidepool.functions.hashing import scaled_hash
 from tidepool.functions.strings import double_text
 from tidepool.operators import scan
+from tidepool.operators.sliding import RunningMedian, over_rows_before
 from tidepool.operators.tops import top_changes
 from tidepool.operators.udfs import partial_average_states, register_average_aggregate, top_n_table_aggregate
 from tidepool.session import table_path, work_dir
@@ -372,6 +373,20 @@ def sensor_top2_changelog(spark: SparkSession, root: str, n: int = 2) -> DataFra
     return changes.select("seq", F.col("key").alias("id"), "rank", "is_add", F.col("value").alias("temperature"))
 
 
+def sensor_spikes(spark: SparkSession, root: str, before: int = 20, limit: float = 20.0) -> DataFrame:
+    """Readings more than ``limit`` degrees off the median of the sensor's ``before`` readings just before them.
+
+    Earlier spikes stay among those readings.  A reading with fewer before it
+    isn't judged; one without a temperature is ignored.
+    """
+    readings = _readings(spark, root, F.col("temperature").isNotNull() & ~F.isnan("temperature"))
+    judged = over_rows_before(
+        readings.select("seq", "id", "timestamp", F.col("temperature").cast("double").alias("temperature")),
+        ["id"], ["timestamp", "seq"], _time_bucket(spark, root), "temperature", before, RunningMedian, "typical",
+    )
+    return judged.where(F.abs(F.col("temperature") - F.col("typical")) > limit).select("seq", "id", "temperature", "typical")
+
+
 def inline_control_table(spark: SparkSession, root: str, rows: list[tuple] | None = None) -> DataFrame:
     """A control table of ``(id, duration_ms)`` pairs: the caller's literal
     rows, or the stored switch commands if none are given."""
@@ -584,3 +599,10 @@ s AS (SELECT seq, id, 1 AS rank, old1 AS old, GREATEST(t, old1) AS new FROM c
 SELECT seq, id, rank, TRUE AS is_add, new AS temperature FROM s WHERE new IS DISTINCT FROM old
 UNION ALL SELECT seq, id, rank, FALSE, old FROM s WHERE new IS DISTINCT FROM old AND old IS NOT NULL
 """
+
+SENSOR_SPIKES_SQL = f"""
+WITH r AS (SELECT * FROM {_DISTINCT_READINGS} r WHERE temperature IS NOT NULL AND NOT isnan(temperature)),
+m AS (SELECT *, MEDIAN(temperature) OVER w AS typical, COUNT(*) OVER w AS n FROM r
+      WINDOW w AS (PARTITION BY id ORDER BY timestamp, seq ROWS BETWEEN 20 PRECEDING AND 1 PRECEDING))
+SELECT seq, id, temperature, typical FROM m WHERE n = 20 AND ABS(temperature - typical) > 20
+"""

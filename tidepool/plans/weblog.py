@@ -1,4 +1,4 @@
-"""Web server log jobs: page traffic, visitors by province, and what visitors searched for."""
+"""Web server log jobs: page traffic and flows, visitors by province, and what visitors searched for."""
 
 from __future__ import annotations
 
@@ -7,10 +7,11 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.functions.network import ipv4_to_number
+from tidepool.operators import scan
 from tidepool.operators.joins import range_lookup
 from tidepool.session import work_dir
 from tidepool.sinks.files import read_result, write_result
@@ -59,11 +60,15 @@ def _parsed(spark: SparkSession, root: str, name: str) -> DataFrame:
     return table.where(F.col("status_group") == "valid")
 
 
+def _page_views(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Successful GET requests."""
+    return _parsed(spark, root, name).where((F.upper("method") == "GET") & F.col("status").isin(200, 304))
+
+
 def page_traffic(spark: SparkSession, root: str) -> DataFrame:
     """Successful GET requests per path and UTC hour; the invalid-line
     count is written next to the result."""
-    v = _parsed(spark, root, "page_traffic").where(
-        (F.upper("method") == "GET") & F.col("status").isin(200, 304))
+    v = _page_views(spark, root, "page_traffic")
     return v.groupBy(F.date_trunc("hour", "ts").alias("window_start"), "path").agg(F.count(F.lit(1)).alias("views"))
 
 
@@ -75,6 +80,35 @@ def web_visitors_by_province(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("requests"), F.countDistinct("client").alias("clients"))
 
 
+def page_moves(views: DataFrame, bucket: Column, gap_minutes: int = 30) -> DataFrame:
+    """How often visitors went from one page to another.
+
+    views: ``client``, ``ts``, ``seq`` and ``path``.  A visit starts with a
+    move from null and ends with one to null; a longer pause than
+    ``gap_minutes`` ends it.  ``bucket`` is as for ``scan.running``.
+    """
+    seen = views.select("client", "ts", "seq", "path", F.struct("ts", "path").alias("view"))
+    seen = scan.running(seen, ["client"], ["ts", "seq"], bucket, {"before": ("last", "view")}, exclusive=True)
+    same_visit = F.unix_micros("ts") - F.unix_micros("before.ts") <= gap_minutes * 60_000_000
+    into = seen.groupBy(F.when(same_visit, F.col("before.path")).alias("came"), F.col("path").alias("went")).agg(F.count("*").alias("n"))
+
+    def move(from_path: Column, to_path: Column, moves: Column) -> Column:
+        return F.struct(from_path.alias("from_path"), to_path.alias("to_path"), moves.alias("moves"))
+
+    # Of the views of a page, those that no move leaves are the last of their visit.
+    came, went, n, nowhere = F.col("came"), F.col("went"), F.col("n"), F.lit(None).cast("string")
+    counted = F.array(move(came, went, n), move(went, nowhere, n), move(came, nowhere, -n))
+    moves = into.select(F.inline(counted)).where("from_path is not null or to_path is not null")
+    return moves.groupBy("from_path", "to_path").agg(F.sum("moves").alias("moves")).where("moves > 0")
+
+
+def site_page_flows(spark: SparkSession, root: str) -> DataFrame:
+    """Where visits begin, which page follows which, and where visits end."""
+    views = _page_views(spark, root, "site_page_flows")
+    time = F.unix_micros("ts")
+    return page_moves(views, scan.order_buckets(views, time)(time))
+
+
 _ESCAPES = re.compile(rb"%([0-9A-Fa-f]{2})")
 
 
@@ -154,3 +188,12 @@ n AS (SELECT v.*, CASE WHEN regexp_full_match(trim(client), '[0-9]{{1,3}}\\.[0-9
 SELECT CAST(timezone('UTC', ts) AS DATE) AS day, r.province, COUNT(*) AS requests, COUNT(DISTINCT client) AS clients
 FROM n LEFT JOIN ip_ranges r ON n.ip_num BETWEEN r.ip_lo AND r.ip_hi GROUP BY 1, r.province
 """
+
+SITE_PAGE_FLOWS_SQL = f"""
+WITH v AS (SELECT * FROM ({PARSED_SERVER_LOG_SQL}) WHERE upper(method) = 'GET' AND status IN (200, 304)),
+p AS (SELECT *, LAG(ts) OVER w AS before, LAG(path) OVER w AS came, LEAD(ts) OVER w AS after FROM v
+      WINDOW w AS (PARTITION BY client ORDER BY ts, seq)),
+m AS (SELECT CASE WHEN ts <= before + INTERVAL 30 MINUTE THEN came END AS from_path, path AS to_path FROM p
+      UNION ALL SELECT path, NULL FROM p WHERE after IS NULL OR after > ts + INTERVAL 30 MINUTE)
+SELECT from_path, to_path, COUNT(*) AS moves FROM m GROUP BY ALL
+"""
