@@ -13,14 +13,17 @@ with those on both sides.
 
 from __future__ import annotations
 
+import array
 import functools
 import itertools
 import re
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,9 +31,9 @@ from pyspark.sql.types import StringType
 
 from tidepool.llm.copies import look_up
 from tidepool.llm.stages import Stages
-from tidepool.llm.vocabularies import ByteVocabulary
+from tidepool.llm.vocabularies import ByteVocabulary, joined_tokens
 from tidepool.llm.words import WHITE_SPACE, mix
-from tidepool.session import table_path
+from tidepool.session import small_batches, table_path
 
 #: Least length of a chunk, in characters; shorter texts are encoded where they are.
 LEAST = 256
@@ -38,6 +41,9 @@ LEAST = 256
 #: A cut comes about every 2**CUT_BITS characters after the least length.
 CUT_BITS = 9
 
+#: Texts cut at once.
+ROWS = 100
+
 #: Bits of the filter that tells shared chunks, 8 MB.  Where a corpus has so many
 #: shared chunks that it fills up, more chunks travel than need to, and results stay the same.
 FILTER_BITS = 1 << 26
@@ -97,7 +103,9 @@ class Chunker:
             value[step:] += value[:-step] << np.uint32(step)
         kind = self.kinds[points]
         border = (kind[1:] & SPACE > 0) & (kind[:-1] & BLANK == 0) | (kind[1:] == MARK) & (kind[:-1] == WORD)
-        border = np.union1d(np.flatnonzero(border) + 1, starts)
+        border = np.concatenate([[True], border, [True]])
+        border[starts] = True
+        border = np.flatnonzero(border)
         cut = np.flatnonzero(value >> np.uint32(32 - self.cut_bits) == 0) + 1
         cut = cut[cut < len(points)]
         before = border[np.searchsorted(border, cut, "right") - 1]
@@ -115,6 +123,13 @@ class Chunker:
         return out
 
 
+def pack(ids: list[int]) -> bytes:
+    packed = array.array("I", ids)  # much faster than NumPy with lists
+    if sys.byteorder == "big":
+        packed.byteswap()
+    return packed.tobytes()
+
+
 def chunk_key(chunk: str) -> int:
     return xxhash.xxh3_64_intdigest(chunk.encode())
 
@@ -130,7 +145,7 @@ class ChunkEncoder:
         return Chunker(self.least, self.cut_bits)
 
     def encode(self, text: str) -> bytes:
-        return np.array(self.vocabulary.encoder.encode_ordinary(text), "<u4").tobytes()
+        return pack(self.vocabulary.encoder.encode_ordinary(text))
 
     def segments(self, text: str) -> list[str]:
         """Plain text and special tokens in turn, plain text first and last."""
@@ -144,7 +159,7 @@ class ChunkEncoder:
         return b"".join(self._special(p) if i % 2 else self.encode(p) for i, p in enumerate(parts))
 
     def _special(self, token: str) -> bytes:
-        return np.array([self.vocabulary.special[token]], "<u4").tobytes()
+        return pack([self.vocabulary.special[token]])
 
     def chunks(self, texts: list[str]) -> Iterator[list[tuple[str, list[tuple[int, int, int]], list[int]]]]:
         """For each text its plain segments with their cuts and the keys of their chunks; short segments have none."""
@@ -209,8 +224,8 @@ def _shared_chunks(docs: DataFrame, encoder: ChunkEncoder, filter_bits: int) ->
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                texts = [t or "" for t in batch.column("text").slice(at, 500).to_pylist()]
+            for at in range(0, batch.num_rows, ROWS):
+                texts = [t or "" for t in batch.column("text").slice(at, ROWS).to_pylist()]
                 found = [k for parts in task.value.chunks(texts) for _, _, keys in parts for k in keys]
                 key, n = np.unique(np.array(found, np.uint64), return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(n)], ["key", "n"])
@@ -239,6 +254,7 @@ def encode_texts(
     decide what is encoded where, not the ids.
     """
     spark = docs.sparkSession
+    small_batches(spark)
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     id_type = docs.schema["id"].dataType.simpleString()
     shared = _shared_chunks(docs, ChunkEncoder(vocabulary, least, cut_bits), filter_bits)
@@ -249,8 +265,8 @@ def encode_texts(
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                rows = batch.slice(at, 500)
+            for at in range(0, batch.num_rows, ROWS):
+                rows = batch.slice(at, ROWS)
                 texts = [t or "" for t in rows.column("text").to_pylist()]
                 own = [not has_shared(s) for s in task.value.chunks(texts)]
                 ids = [task.value.encode_whole(t) for t, o in zip(texts, own, strict=True) if o]
@@ -264,8 +280,8 @@ def encode_texts(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                rows = batch.slice(at, 500)
+            for at in range(0, batch.num_rows, ROWS):
+                rows = batch.slice(at, ROWS)
                 owner, place, parts = [], [], []
                 for i, segments in enumerate(task.value.chunks([t or "" for t in rows.column("text").to_pylist()])):
                     if has_shared(segments):
@@ -297,8 +313,8 @@ def encode_texts(
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                rows = batch.slice(at, 500)
+            for at in range(0, batch.num_rows, ROWS):
+                rows = batch.slice(at, ROWS)
                 ids = [join_parts(sorted(p, key=lambda part: part["place"])) for p in rows.column("parts").to_pylist()]
                 yield pa.RecordBatch.from_arrays([rows.column("id"), pa.array(ids, pa.binary())], ["id", "token_ids"])
 
@@ -308,22 +324,28 @@ def encode_texts(
 
 def decode_ids(df: DataFrame, vocabulary: ByteVocabulary, ids_col: str = "token_ids", to: str = "decoded") -> DataFrame:
     """Add the text that packed token ids stand for, special tokens included; null ids give null."""
+    small_batches(df.sparkSession)
     shared = df.sparkSession.sparkContext.broadcast(vocabulary)
 
     @F.pandas_udf("string")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        token = shared.value.tokens.__getitem__
+        tokens = pa.array(shared.value.tokens, pa.binary())
         for ids in batches:
-            yield ids.map(lambda x: None if x is None else b"".join(map(token, np.frombuffer(x, "<u4").tolist())).decode("utf-8", "replace"))
+            yield ids.map(lambda x: None if x is None else joined_tokens(tokens, x).decode("utf-8", "replace"))
 
     return df.withColumn(to, decode.asNondeterministic()(F.col(ids_col)))  # decoded once, however often the column is used
 
 
+def _written(ids: bytes) -> str:
+    numbers = pa.array(np.frombuffer(ids, "<u4")).cast(pa.string())
+    return pc.binary_join(pa.ListArray.from_arrays([0, len(numbers)], numbers), ",")[0].as_py()
+
+
 @F.pandas_udf(StringType())
 def written_ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
     """Packed ids as decimal numbers with commas between them."""
     for ids in batches:
-        yield ids.map(lambda x: ",".join(map(str, np.frombuffer(x, "<u4").tolist())))
+        yield ids.map(_written)
 
 
 def document_tokens(spark: SparkSession, root: str) -> DataFrame:

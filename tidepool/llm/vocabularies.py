@@ -11,6 +11,8 @@ import json
 import os
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
 import sentencepiece
 import tiktoken
 
@@ -29,6 +31,14 @@ def _alphabet() -> dict[str, int]:
     return {chr(b): b for b in visible} | {chr(0x100 + i): b for i, b in enumerate(hidden)}
 
 
+def joined_tokens(tokens: pa.BinaryArray, ids: bytes) -> bytes:
+    """The bytes that packed ids stand for; tokens: those of every id, null where there is none."""
+    found = tokens.take(pa.array(np.frombuffer(ids, "<u4")))
+    if found.null_count:
+        raise KeyError("an id without a token")
+    return found.buffers()[2].to_pybytes() if ids else b""
+
+
 class ByteVocabulary:
     """Byte-level BPE from a ``tokenizer.json``.
 
