@@ -7,11 +7,14 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tidepool.llm import contamination, languages, licences, page_text, repeated_text, shingle_links
+from tidepool.llm import chunk_codec, contamination, languages, licences, page_text, repeated_text, shingle_links
 from tidepool.llm import text_quality, token_codec, token_lengths, vector_links
+from tidepool.llm.vocabularies import ByteVocabulary
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, component_id string"
 SYLLABLES = {"xx": ["ba", "ko", "mi", "tu"], "yy": ["schr", "ein", "ach", "ung"]}
@@ -42,6 +45,28 @@ def words_of(text):
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
 
+@pytest.mark.parametrize("codec", ["prefixes", "chunks"])
+def test_python_gets_texts_in_small_batches(spark, docs, codec):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"n": [batch.num_rows]})
+
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    spark.conf.set(key, 10_000)
+    try:
+        many = spark.range(4000).select(F.col("id").alias("doc_id"), F.lit("some words").alias("text")).coalesce(1)
+        if codec == "prefixes":
+            encoded = token_codec.encode_texts(many, token_codec.default_ranks())
+        else:
+            encoded = chunk_codec.encode_texts(many, ByteVocabulary.from_folder())
+        found = [r.n for r in encoded.mapInArrow(sizes, "n long").collect()]
+    finally:
+        spark.conf.set(key, before)
+    assert sum(found) == 4000
+    assert max(found) <= 500
+
+
 def test_token_ids_round_trip_and_match_the_definition(docs, rows):
     ranks = token_codec.default_ranks()
     got = {r.doc_id: r for r in token_codec.decode_ids(token_codec.encode_texts(docs, ranks), ranks).collect()}

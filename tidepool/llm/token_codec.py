@@ -23,8 +23,9 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidepool.llm.vocabularies import joined_tokens
 from tidepool.llm.words import WHITE_SPACE
-from tidepool.session import table_path
+from tidepool.session import small_batches, table_path
 
 def _split_pattern(letter: str, number: str, other: str) -> str:
     return rf"'s|'t|'re|'ve|'m|'ll|'d| ?{letter}+| ?{number}+| ?{other}+|[{WHITE_SPACE}]+(?![^{WHITE_SPACE}])|[{WHITE_SPACE}]+"
@@ -38,8 +39,8 @@ SPLIT_PATTERN = _split_pattern(r"\p{L}", r"\p{N}", rf"[^{WHITE_SPACE}\p{{L}}\p{{
 _PLAIN_PATTERN = _split_pattern(r"[^\W\d_]", r"\d", rf"(?:[^\w{WHITE_SPACE}]|_)")
 _RARE_NUMBER = r"[\p{Nl}\p{No}]"
 
-#: Entries kept per worker in each memory of pieces and token pairs.
-MEMORY = 1_000_000
+#: Entries kept per worker in each memory of pieces and token pairs; 200 bytes each, roughly.
+MEMORY = 600_000
 
 #: Characters of a text split at once; a longer one never has a list of all its pieces.
 TEXT_AT_ONCE = 2_000_000
@@ -201,6 +202,7 @@ def encode_texts(
     their ids whatever these are: null, repeated or not.  Other columns are
     not read.  Texts stay where they are; nothing is shuffled.
     """
+    small_batches(df.sparkSession)
     # A worker keeps a broadcast value from task to task, and with it the memory.
     shared = df.sparkSession.sparkContext.broadcast((ranks, {}))
     source = df.select(F.col(id_col), F.col(text_col).cast("string").alias("text"))
@@ -219,15 +221,15 @@ def encode_texts(
 
 def decode_ids(df: DataFrame, ranks: dict[bytes, int], ids_col: str = "token_ids", to: str = "decoded") -> DataFrame:
     """Add the bytes that packed token ids stand for; null ids give null."""
+    small_batches(df.sparkSession)
     vocabulary = df.sparkSession.sparkContext.broadcast(ranks)
 
     @F.pandas_udf("binary")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        tokens = {rank: token for token, rank in vocabulary.value.items()}
+        known = {rank: token for token, rank in vocabulary.value.items()}
+        tokens = pa.array([known.get(i) for i in range(max(known, default=-1) + 1)], pa.binary())
         for ids in batches:
-            yield ids.map(
-                lambda x: None if x is None else b"".join(map(tokens.__getitem__, np.frombuffer(x, "<u4").tolist()))
-            )
+            yield ids.map(lambda x: None if x is None else joined_tokens(tokens, x))
 
     decode = decode.asNondeterministic()  # decoded once, however often the column is used
     return df.withColumn(to, decode(F.col(ids_col)))
