@@ -1,7 +1,9 @@
 """Table aggregate, keyed-state profile stream, generator, placement, text streams."""
 
 import os
+from decimal import Decimal
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -198,3 +200,28 @@ def test_over_frames_on_stream_equal_batch(spark, scratch, data_dir):
         got = sorted(((r[0], r[1], r[2], r[3 + 2 * i], r[4 + 2 * i]) for r in rows), key=repr)
         want = sorted((tuple(r) for r in fn(spark, root).collect()), key=repr)
         assert got == want, name
+
+
+class _State:
+    """Keyed state of one key, kept in memory."""
+
+    exists, get = False, None
+
+    def update(self, value):
+        self.exists, self.get = True, value
+
+
+def test_many_users_share_a_call():
+    """One call takes a group of users, carries their profiles on and returns those that changed."""
+    from tidepool.streaming.state import _update_profiles
+
+    def events(*rows):  # made up for the test
+        return pd.DataFrame(rows, columns=["user_id", "ts_us", "event_id", "event_type", "cents"])
+
+    state = _State()
+    first = next(_update_profiles((0,), iter([events((1, 5, 1, "view", None), (2, 6, 2, "purchase", 250))]), state))
+    assert sorted(first["user_id"]) == [1, 2]
+    later = next(_update_profiles((0,), iter([events((2, 4, 3, None, 50))]), state))
+    assert later.to_dict("records") == [{
+        "user_id": 2, "last_type": "purchase", "recent": ["purchase", None], "events": 2, "spend": Decimal("3"),
+        "mean_purchase": 2.5, "by_type": {"purchase": 1, "null": 1}}]

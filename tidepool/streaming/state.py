@@ -1,9 +1,9 @@
 """Custom keyed state on streams: the per-user profile.
 
-``applyInPandasWithState`` keeps one state row per user: counts by event
-type, spend, the sum and count of purchase amounts, and the five most
-recent events as ``(ts, event_id, type)`` triples.  Recent events are kept
-by event time, not arrival, so an event that arrives late still lands in
+``applyInPandasWithState`` keeps one state row per group of users, with for
+each user counts by event type, spend, the sum and count of purchase
+amounts, and the five most recent events as ``(ts, event_id, type)``
+triples.  Recent events are kept by event time, not arrival, so an event that arrives late still lands in
 its place; the profile equals the batch profile over the same events once
 every event has arrived.
 """
@@ -20,43 +20,50 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 PROFILE_SCHEMA = ("user_id long, last_type string, recent array<string>, events long, spend decimal(22,2), "
                   "mean_purchase double, by_type map<string,bigint>")
-STATE_SCHEMA = "by_type string, spend_cents long, p_cents long, p_cnt long, recent string"
+STATE_SCHEMA = "profiles string"
 
+#: Groups of users with a common state entry.  A call per user would cost far more than its events.
+USER_GROUPS = 1 << 13
 
-def _update_profile(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState,
-                    keep: int = 5) -> Iterator[pd.DataFrame]:
-    """Fold a user's new events into the profile state.  Groups are small
-    and many, so a plain loop beats per-group pandas calls; amounts travel
-    as integer cents, so sums stay exact."""
+
+def _update_profiles(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState,
+                     keep: int = 5) -> Iterator[pd.DataFrame]:
+    """Fold new events into the profiles of a group of users; return those
+    that changed.  Users have few events each, so a plain loop beats pandas
+    calls; amounts travel as integer cents, so sums stay exact."""
     from decimal import Decimal
 
-    if state.exists:
-        by_type_s, spend, p_sum, p_cnt, recent_s = state.get
-        by_type = json.loads(by_type_s)
-        recent = [tuple(x) for x in json.loads(recent_s)]
-    else:
-        by_type, spend, p_sum, p_cnt, recent = {}, 0, 0, 0, []
+    profiles = json.loads(state.get[0]) if state.exists else {}
+    changed = {}
     for pdf in batches:
-        for ts_us, event_id, etype, cents in zip(pdf["ts_us"], pdf["event_id"], pdf["event_type"], pdf["cents"]):
+        columns = (pdf[c].tolist() for c in ("user_id", "ts_us", "event_id", "event_type", "cents"))
+        for user_id, ts_us, event_id, etype, cents in zip(*columns):
+            profile = changed.get(user_id)
+            if profile is None:
+                profile = changed[user_id] = profiles.setdefault(str(user_id), [{}, 0, 0, 0, []])
+            by_type, recent = profile[0], profile[4]
             t = "null" if etype is None else etype
             by_type[t] = by_type.get(t, 0) + 1
-            if cents is not None and not pd.isna(cents):
-                spend += int(cents)
+            if cents is not None and cents == cents:
+                profile[1] += int(cents)
                 if etype == "purchase":
-                    p_sum += int(cents)
-                    p_cnt += 1
-            recent.append((int(ts_us), int(event_id), etype))
-        recent = sorted(recent, reverse=True)[:keep]
-    state.update((json.dumps(by_type), int(spend), int(p_sum), int(p_cnt), json.dumps(recent)))
+                    profile[2] += int(cents)
+                    profile[3] += 1
+            event = [ts_us, event_id, etype]
+            if len(recent) < keep or event[:2] > recent[-1][:2]:
+                recent.append(event)
+                recent.sort(key=lambda e: e[:2], reverse=True)
+                del recent[keep:]
+    state.update((json.dumps(profiles),))
     yield pd.DataFrame([{
-        "user_id": key[0],
-        "last_type": recent[0][2] if recent else None,
+        "user_id": user_id,
+        "last_type": recent[0][2],
         "recent": [r[2] for r in recent],
         "events": sum(by_type.values()),
-        "spend": Decimal(int(spend)) / 100,
+        "spend": Decimal(spend) / 100,
         "mean_purchase": (p_sum / 100) / p_cnt if p_cnt else None,
         "by_type": by_type,
-    }])
+    } for user_id, (by_type, spend, p_sum, p_cnt, recent) in changed.items()])
 
 
 def profile_stream(events: DataFrame) -> DataFrame:
@@ -67,12 +74,13 @@ def profile_stream(events: DataFrame) -> DataFrame:
     e = (
         events.where(F.col("user_id").isNotNull() & F.col("ts").isNotNull())
         .dropDuplicates(["event_id"])
-        .select("user_id", F.unix_micros("ts").alias("ts_us"), "event_id",
+        .select(F.pmod(F.xxhash64("user_id"), F.lit(USER_GROUPS)).alias("user_group"), "user_id",
+                F.unix_micros("ts").alias("ts_us"), "event_id",
                 F.lower(F.trim("event_type")).alias("event_type"),
                 (F.col("amount") * 100).cast("long").alias("cents"))
     )
-    return e.groupBy("user_id").applyInPandasWithState(
-        _update_profile, PROFILE_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
+    return e.groupBy("user_group").applyInPandasWithState(
+        _update_profiles, PROFILE_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
     )
 
 
