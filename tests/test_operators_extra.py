@@ -225,3 +225,20 @@ def test_many_users_share_a_call():
     assert later.to_dict("records") == [{
         "user_id": 2, "last_type": "purchase", "recent": ["purchase", None], "events": 2, "spend": Decimal("3"),
         "mean_purchase": 2.5, "by_type": {"purchase": 1, "null": 1}}]
+
+
+def test_changelog_messages_leave_in_parts(monkeypatch):
+    """A sensor's messages never stand in memory all at once, and parts and batches don't change them."""
+    from tidepool.streaming import state as states
+
+    temperatures = [None, 1.0, 1.0, 4.0, None, 2.0, 2.0, 8.0]  # made up for the test
+    want = [(1, True, None), (2, False, None), (3, True, 1.0), (4, False, 1.0), (5, True, 2.0), (6, False, 2.0),
+            (7, True, 3.0)]
+    monkeypatch.setattr(states, "READINGS", 2, raising=False)
+    state, parts = _State(), []
+    for rows in (range(3), range(3, 8)):
+        batch = pd.DataFrame({"seq": rows, "temperature": [temperatures[i] for i in rows]})[::-1]
+        parts += states._average_changelog(("s",), iter([batch]), state)
+    got = [(n, add, None if pd.isna(t) else t) for p in parts for n, add, t in zip(p["change_no"], p["is_add"], p["avg_temp"])]
+    assert len(parts) > 2
+    assert got == want

@@ -13,6 +13,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -115,32 +116,40 @@ def running_totals_stream(records: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------ retract changelog
 
 
+#: Readings whose messages are made at once.
+READINGS = 50_000
+
+
 def _average_changelog(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.exists:
-        s, c, n_msgs, has_prev, prev = state.get
-    else:
-        s, c, n_msgs, has_prev, prev = 0.0, 0, 0, False, None
-    frames = [b for b in batches]
+    """Only a sensor's seqs and temperatures are held, as plain arrays; its messages leave in parts."""
+    total, count, n_msgs, has_prev, prev = state.get if state.exists else (0.0, 0, 0, False, None)
+    frames = [(pdf["seq"].to_numpy("int64"), pdf["temperature"].to_numpy("float64")) for pdf in batches]
     if not frames:
         return
-    out = []
-    for t in pd.concat(frames).sort_values("seq", kind="stable")["temperature"]:
-        if t is not None and not pd.isna(t):
-            s += float(t)
-            c += 1
-        avg = s / c if c else None
-        if not has_prev:
-            n_msgs += 1
-            out.append((n_msgs, True, avg))
-        elif avg != prev:
-            out.append((n_msgs + 1, False, prev))
-            out.append((n_msgs + 2, True, avg))
-            n_msgs += 2
-        has_prev, prev = True, avg
-    state.update((s, c, n_msgs, has_prev, prev))
-    if out:
-        yield pd.DataFrame({"id": key[0], "change_no": [o[0] for o in out], "is_add": [o[1] for o in out],
-                            "avg_temp": [o[2] for o in out]})
+    order = np.argsort(np.concatenate([seq for seq, _ in frames]), kind="stable")
+    temperatures = np.concatenate([t for _, t in frames])[order]
+    del frames, order
+    for at in range(0, len(temperatures), READINGS):
+        part = temperatures[at : at + READINGS]
+        filled = ~np.isnan(part)
+        totals = np.cumsum(np.concatenate([[total], np.where(filled, part, 0.0)]))[1:]
+        counts = count + np.cumsum(filled)
+        known = counts > 0  # an average is null until a reading has a temperature
+        average = np.where(known, totals / np.maximum(counts, 1), np.nan)
+        before = np.concatenate([[np.nan if prev is None else prev], average[:-1]])
+        known_before = np.concatenate([[prev is not None], known[:-1]])
+        changed = (known != known_before) | known & (average != before)
+        changed[0] |= not has_prev
+        values = np.column_stack([before[changed], average[changed]]).ravel()
+        is_add = np.tile([False, True], len(values) // 2)
+        if not has_prev:  # nothing to withdraw yet
+            values, is_add = values[1:], is_add[1:]
+        if len(values):
+            yield pd.DataFrame({"id": key[0], "change_no": np.arange(n_msgs + 1, n_msgs + 1 + len(values)),
+                                "is_add": is_add, "avg_temp": values})
+        total, count, n_msgs = float(totals[-1]), int(counts[-1]), n_msgs + len(values)
+        has_prev, prev = True, float(average[-1]) if known[-1] else None
+    state.update((total, count, n_msgs, has_prev, prev))
 
 
 def average_changelog_stream(readings: DataFrame) -> DataFrame:
