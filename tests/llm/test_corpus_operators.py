@@ -153,6 +153,39 @@ def test_outlines_rule_out_no_similar_sets(spark):
         assert all(r.may for r in found if r.similar) and not all(r.may for r in found)
 
 
+def rare_pairs(spark, sets, percent):
+    """Pairs that are compared of sets by node, each its own component."""
+    holders = {}
+    for node, shingles in sets.items():
+        for x in shingles:
+            holders.setdefault(int(x), []).append(node)
+    rows = [(n, n, len(sets[n]), x, len(held), min(held)) for x, held in holders.items() if len(held) > 1 for n in held]
+    table = spark.createDataFrame(rows, "node long, root long, size long, shingle long, seen long, main long")
+    return {tuple(sorted(r)) for r in shingle_links.share_rare(shingle_links.rarest_shared(table, percent), percent).collect()}
+
+
+def test_texts_that_only_share_a_passage_are_not_compared(spark):
+    passage = set(range(80))
+    sets = {n: passage | set(range(1000 * n, 1000 * n + 20)) for n in range(1, 61)}
+    sets[61] = sets[7] - {7000} | {99_000}
+    assert rare_pairs(spark, sets, 80) == {(7, 61)}
+
+
+@pytest.mark.parametrize("percent", [80, 90])
+def test_similar_sets_share_a_rare_shingle(spark, percent):
+    rng, sets = np.random.default_rng(percent), {}
+    for family in range(30):
+        size = int(rng.integers(1, 60))
+        base = rng.choice(200, size, replace=False) + 150 * family
+        for _ in range(6):
+            kept = base[rng.random(size) < rng.choice([0.8, 0.95, 1.0])]
+            sets[len(sets)] = set(kept.tolist()) | set(rng.integers(0, 6000, int(rng.integers(0, 1 + size // 8))).tolist()) or {0}
+    similar = {
+        (a, b) for a in sets for b in sets if a < b and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])
+    }
+    assert similar and similar <= rare_pairs(spark, sets, percent)
+
+
 def test_repeats_equal_brute_force(docs, rows):
     seen, want = set(), {}
     for i, text, *_ in rows:

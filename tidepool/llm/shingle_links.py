@@ -12,8 +12,12 @@ shingles, which show most pairs to be too different.  The others are checked on
 the whole sets, for which their texts are read again.
 
 Equal sets count as one.  In a group of sets that share a segment, all are
-first compared with one member, then with a few others at random.  After that
-only members that are still in different components are compared.
+first compared with one member, then with a few others at random.
+
+Segments of common passages bring many sets together that are not similar.  So
+members that are still in different components are compared only if they also
+share one of their rarest shingles: similar sets have most shingles in common,
+so they can't differ in all of the rarest ones.
 """
 
 from __future__ import annotations
@@ -25,7 +29,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidepool.llm.components import components
@@ -38,7 +42,7 @@ from tidepool.session import table_path
 #: members of a cell.  They save comparisons; what they miss is compared after them.
 MIXING, MIXED = 2, 8
 
-#: Parts in which segments are brought together, one after another; each needs its share of the disk.
+#: Parts in which segments, or shingles, are brought together, one after another; each needs its share of the disk.
 PARTS = 3
 
 #: Longs that hold the parities of a set.
@@ -190,6 +194,44 @@ def _may_be_similar(percent: int) -> Column:
     return F.when(small, True).otherwise(room)
 
 
+def rarest_shared(sets: DataFrame, percent: int) -> DataFrame:
+    """The rarest shingles of each set, of those that sets of other components have too.
+
+    sets: ``node``, its ``size``, and a row for each ``shingle`` that several
+    components have, with how often it was ``seen``.  Other columns are kept.
+
+    Shingles are ordered by how often they were seen; those of one component
+    only come first.  ``left`` is how many shingles of the set there are from
+    this one on.  Two similar sets share a shingle from which on both have at
+    least as many left as they have in common.
+    """
+    enough = sets.groupBy("node").agg(F.count("*").alias("shared"), F.first("size").alias("size"))
+    enough = enough.where(F.col("shared") * 100 >= F.col("size") * percent).select("node")
+    # Equal rows count once: a text may be stored several times.
+    left = F.dense_rank().over(Window.partitionBy("node").orderBy(F.desc("seen"), "shingle"))
+    ranked = sets.join(enough, "node", "left_semi").withColumn("left", left)
+    return ranked.where(F.col("left") * 100 >= F.col("size") * percent)
+
+
+def share_rare(rare: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of sets in different components that share a shingle with enough others left.
+
+    rare: from rarest_shared(), with each set's ``root`` and one root, ``main``, for each shingle.
+    """
+    # The smaller one of two similar sets has a larger share in common.
+    early = rare.where(F.col("left") * (100 + percent) >= F.col("size") * 2 * percent)
+    outside = F.col("root") != F.col("main")
+
+    def meet(smaller: DataFrame, larger: DataFrame) -> DataFrame:
+        a, b = (d.select("shingle", *(F.col(c).alias(f"{c}_{n}") for c in ("node", "root", "size", "left"))) for d, n in ((smaller, "a"), (larger, "b")))
+        in_order = F.struct("size_a", "node_a") < F.struct("size_b", "node_b")
+        enough = F.least("left_a", "left_b") * (100 + percent) >= (F.col("size_a") + F.col("size_b")) * percent
+        return a.join(b, "shingle").where(in_order & enough & (F.col("root_a") != F.col("root_b"))).select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
+
+    # One of two sets that are apart is always outside the shingle's main component.
+    return meet(early, rare.where(outside)).union(meet(early.where(outside), rare.where(~outside))).distinct()
+
+
 def link_documents(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
     """Group whole texts whose shingle sets have a Jaccard similarity of at least ``percent``.
 
@@ -279,6 +321,46 @@ def link_documents(df: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         stages.drop(pairs, needed, sets)
         return found
 
+    def in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A row for each part of a text's set; ``before`` counts the shingles of the parts before it."""
+        for batch in batches:
+            for at in range(0, batch.num_rows, 1000):
+                rows = batch.slice(at, 1000)
+                out = []
+                for node, root, s in zip(rows.column(0).to_pylist(), rows.column(1).to_pylist(), shingle_sets(rows.column(2), words), strict=True):
+                    if len(s) and _set_key(s) == node:  # an id may stand for several texts
+                        part, before = s % np.uint64(PARTS), 0
+                        for number in range(PARTS):
+                            some = s[part == number]
+                            out.append((node, root, len(s), number, before, some.view(np.int64)))
+                            before += len(some)
+                columns = list(zip(*out, strict=True)) or [()] * 6
+                types = [pa.int64()] * 5 + [pa.list_(pa.int64())]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["node", "root", "size", "part", "before", "shingles"]
+                )
+
+    def rare_meetings(placed: DataFrame) -> DataFrame:
+        """Pairs of members that are apart and share some of their rarest shingles."""
+        apart = stages.keep(placed.select("node", "root").distinct().join(nodes.select("node", "id"), "node"))
+        texts = source.join(apart, "id").select("node", "root", "text")
+        sets = stages.keep(texts.mapInArrow(in_parts, "node long, root long, size long, part long, before long, shingles array<long>"))
+        whole = Window.partitionBy("shingle")
+        shared = []
+        for number in range(PARTS):
+            some = sets.where(F.col("part") == number)
+            if shared:  # a set with too many shingles of its own so far is similar to none
+                known = functools.reduce(DataFrame.union, shared).groupBy("node").agg(F.count("*").alias("shared"))
+                alone = F.col("before") - F.coalesce("shared", F.lit(0))
+                some = some.join(known, "node", "left").where(alone * 100 <= F.col("size") * (100 - percent))
+            single = some.select("node", "root", "size", F.explode("shingles").alias("shingle"))
+            seen = single.select("*", F.count("*").over(whole).alias("seen"), F.min("root").over(whole).alias("main"), F.max("root").over(whole).alias("high"))
+            shared.append(stages.keep(seen.where("main < high").drop("high")))
+        rare = stages.keep(rarest_shared(functools.reduce(DataFrame.union, shared), percent))
+        pairs = stages.keep(share_rare(rare, percent))
+        stages.drop(apart, sets, rare, *shared)
+        return pairs
+
     firsts, others = (nodes.select(F.col("node").alias(n), *described_as(n, ["size", *sketch])) for n in "ab")
     to_first = members.where("node <> first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
     roots = components(similar(to_first.join(firsts, "a").join(others, "b").where(may_link).select("a", "b")), stages)
@@ -288,8 +370,8 @@ def link_documents(df: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     def still_apart(roots: DataFrame) -> DataFrame:
         placed = measured.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        apart = placed.groupBy("segment").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("members"), F.min_by("root", "node").alias("main"))
-        return stages.keep(placed.join(apart.where("low < high").select("segment", "members", "main"), "segment"))
+        apart = placed.groupBy("segment").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("members"))
+        return stages.keep(placed.join(apart.where("low < high").select("segment", "members"), "segment"))
 
     def side(placed: DataFrame, name: str, *keys: str) -> DataFrame:
         return placed.select("segment", *keys, F.col("node").alias(name), *described_as(name, ["root", "size", *sketch]))
@@ -313,11 +395,12 @@ def link_documents(df: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         before, placed = placed, still_apart(roots)
         stages.drop(before)
 
-    # Whatever is apart now is compared in full.  One of two members that are
-    # apart is always outside the segment's main component.
-    meetings = side(placed, "a").join(side(placed.where("root <> main"), "b"), "segment").where("root_a <> root_b")
-    roots = linked(ordered(meetings), roots)
-    stages.drop(members, nodes, measured, placed)
+    # Whatever is apart now and may be similar is compared.
+    stages.drop(members, measured)
+    if not placed.isEmpty():
+        meetings = rare_meetings(placed)
+        roots = linked(meetings.join(firsts, "a").join(others, "b").where(may_link).select("a", "b"), roots)
+    stages.drop(nodes, placed)
     placed = described.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = placed.where("root is not null").groupBy("root").agg(F.min("id").alias("component_id"))
     return placed.join(smallest, "root", "left").select(
