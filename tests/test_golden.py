@@ -200,6 +200,29 @@ def test_sessions_split_after_gap(spark, scratch):
     assert got == [(1, 0), (2, 1)]
 
 
+def test_sessions_go_on_across_time_buckets(spark, scratch):
+    # User 1 is active every hour and user 2 every seven; some events are stored twice or have no user, time or type.
+    busy = [(i, ts(i * 3600), ts(0), 1, [" Purchase", "view", None][i % 3]) for i in range(60)]
+    idle = [(100 + i, ts(i * 7 * 3600), ts(0), 2, "purchase") for i in range(9)]
+    odd = [(200, None, ts(0), 1, "view"), (201, ts(5), ts(0), None, "view"), (202, ts(0), ts(0), 1, "purchase")]
+    root = _events_root(spark, scratch, busy + idle + odd + busy[:20])
+    spark.conf.set("spark.tidepool.scan.rowsPerBucket", "5")
+    try:
+        sessions = behaviour.user_sessions(spark, root)
+        got = sorted((r.user_id, r.events, r.purchases, r.session_end - r.session_start) for r in sessions.collect())
+    finally:
+        spark.conf.unset("spark.tidepool.scan.rowsPerBucket")
+    hours = datetime.timedelta(hours=1)
+    assert got == [(1, 61, 21, 65 * hours)] + [(2, 1, 1, 6 * hours)] * 9
+
+
+def test_sessions_read_and_shuffle_events_once(spark, scratch):
+    root = _events_root(spark, scratch, [(1, ts(0), ts(0), 1, "view")])
+    plan = behaviour.user_sessions(spark, root)._jdf.queryExecution().executedPlan().toString()
+    # Copies removed, a user's events of a bucket, a user's parts of sessions.
+    assert (plan.count("FileScan"), plan.count("Exchange hashpartitioning"), plan.count("Join")) == (1, 3, 0)
+
+
 TOPIC_VALUES = [
     b'{"tenantId":1,"dpName":"a","dateTime":1704067200000,"errorData":{"code":500,"d":{"x":1}}}',
     b'{"tenantId":"1","dpName":"b","dateTime":1704153599999,"unknown":true,"errorData":{"d":{"y":2}}}',

@@ -24,8 +24,9 @@ def _brute(rows):
     return out
 
 
+@pytest.mark.parametrize("bucketed", [True, False])
 @pytest.mark.parametrize("seed", range(6))
-def test_running_matches_brute_force(spark, seed):
+def test_running_matches_brute_force(spark, seed, bucketed):
     rnd = random.Random(seed)
     n, width = rnd.randint(1, 400), rnd.randint(1, 50)
     rows, seen = [], set()
@@ -37,7 +38,7 @@ def test_running_matches_brute_force(spark, seed):
             seen.add((key, o))
             rows.append((key, o, value))
     df = spark.createDataFrame(rows, "k string, o long, v double").repartition(3)
-    got = scan.running(df, ["k"], ["o"], F.floor(F.col("o") / width),
+    got = scan.running(df, ["k"], ["o"], F.floor(F.col("o") / width) if bucketed else None,
                        {"s": ("sum", "v"), "m": ("min", "v"), "c": ("count", "o"), "f": ("first", "v")})
     want = _brute(rows)
     for r in got.collect():

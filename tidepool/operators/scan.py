user_sessions: join sessions from parts instead of scanning every event twice

Symptom: user_sessions shuffled 387 MB to find the sessions in 59 MB of stored events.
Evidence: Two running scans each dealt all events by user and time, and read them a second time for the totals per bucket, so copies were also removed twice.
Fix: Sessions are first put together within each time bucket; the scans then only join these parts, of which a user has few however many events there are, so they need one window per user and no totals.
Effect: at 1 GB of input CPU 903 -> 348 s, shuffle 3.99 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.50 GB, longest task 17 -> 6 s, peak JVM execution memory of a task 403 -> 369 MB; at 6 GB of input CPU 4130 -> 1235 s, shuffle 28.17 -> 6.32 GB, spill 0.00 -> 0.00 GB, read 4.44 -> 3.02 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 738 -> 805 MB; with hot keys, at 1 GB of input CPU 930 -> 374 s, shuffle 3.76 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.50 GB, longest task 17 -> 7 s, peak JVM execution memory of a task 386 -> 369 MB.

@@ -152,7 +152,7 @@ def running(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    bucket: Column,
+    bucket: Column | None,
     aggs: dict[str, tuple[str, str]],
     frame: str = "rows",
     exclusive: bool = False,
@@ -167,18 +167,17 @@ def running(
     unique within a key); ``frame="range"`` includes every row whose order
     equals the current one.  ``exclusive`` leaves the current row out
     (rows frame only).
+
+    ``bucket=None`` is for tables in which no key can have many rows: one
+    window per key, so scans that follow one another share a single shuffle.
     """
     for fn, _ in aggs.values():
         if fn not in SUPPORTED:
             raise ValueError(f"unsupported running aggregate {fn!r}")
     keys = list(keys)
     order = list(order)
-    # One struct column holds the key and the bucket.  Struct equality treats
-    # null fields as equal, so a null key is one key, and the window, the
-    # bucket totals and the join all hash the same column: the rows are
-    # shuffled once and the join reuses that partitioning.
-    data = df.withColumn("_bucket", bucket).withColumn("_kb", F.struct(*[F.col(k) for k in keys], F.col("_bucket")))
-    w = Window.partitionBy("_kb").orderBy(*order)
+    w = Window.partitionBy(*keys) if bucket is None else Window.partitionBy("_kb")
+    w = w.orderBy(*order)
     if frame == "range":
         if exclusive:
             raise ValueError("exclusive frames need frame='rows'")
@@ -186,6 +185,17 @@ def running(
     else:
         w = w.rowsBetween(Window.unboundedPreceding, -1 if exclusive else Window.currentRow)
 
+    if bucket is None:
+        for name, (fn, value) in aggs.items():
+            val = _local_expr(fn, value, order, w)
+            df = df.withColumn(name, val.getField("_v") if fn in ("first", "last") else val)
+        return df
+
+    # One struct column holds the key and the bucket.  Struct equality treats
+    # null fields as equal, so a null key is one key, and the window, the
+    # bucket totals and the join all hash the same column: the rows are
+    # shuffled once and the join reuses that partitioning.
+    data = df.withColumn("_bucket", bucket).withColumn("_kb", F.struct(*[F.col(k) for k in keys], F.col("_bucket")))
     local = data
     for name, (fn, value) in aggs.items():
         local = local.withColumn(f"_loc_{name}", _local_expr(fn, value, order, w))

@@ -248,20 +248,28 @@ def channel_stats(spark: SparkSession, root: str) -> DataFrame:
 def user_sessions(spark: SparkSession, root: str, gap_hours: int = 6) -> DataFrame:
     """Sessions per user that end after ``gap_hours`` without activity.
 
-    The previous event time is an exclusive running maximum and the session
-    start a running maximum of session-opening times, both from the
-    bucketed scan, so the hot user is split by time across tasks."""
+    Events are first put together within time buckets, so the hot user is
+    split across tasks.  What is left are parts of sessions, of which a user
+    has one per ``gap_hours`` and bucket at most; those that go on in the next
+    bucket are joined by scans over each user's parts."""
     gap = gap_hours * HOUR_US
-    e = behaviour_events(spark, root, F.col("user_id").isNotNull() & F.col("ts").isNotNull()) \
-        .withColumn("_t", F.unix_micros("ts"))
-    bucket = _time_bucket(spark, root)
-    prev = scan.running(e, ["user_id"], ["_t", "event_id"], bucket, {"_prev": ("max", "_t")}, exclusive=True)
-    opened = prev.withColumn("_open", F.when(F.col("_prev").isNull() | (F.col("_t") - F.col("_prev") > gap), F.col("_t")))
-    s = scan.running(opened, ["user_id"], ["_t", "event_id"], bucket, {"_start": ("max", "_open")})
+    e = behaviour_events(spark, root, F.col("user_id").isNotNull() & F.col("ts").isNotNull())
+    e = e.select("user_id", F.unix_micros("ts").alias("_t"), _time_bucket(spark, root).alias("_bucket"),
+                 (F.col("event_type") == "purchase").alias("_purchase"))
+
+    def starts(time: str, prev: Column) -> Column:
+        return F.when(F.coalesce(F.col(time) - prev > gap, F.lit(True)), F.col(time))
+
+    w = Window.partitionBy("user_id", "_bucket").orderBy("_t")
+    parts = e.withColumn("_open", starts("_t", F.lag("_t").over(w))).withColumn("_from", F.max("_open").over(w))
+    parts = parts.groupBy("user_id", "_bucket", "_from").agg(
+        F.max("_t").alias("_to"), F.count(F.lit(1)).alias("events"), F.count_if("_purchase").alias("purchases")
+    )
+    prev = scan.running(parts, ["user_id"], ["_from"], None, {"_prev": ("max", "_to")}, exclusive=True)
+    opened = prev.withColumn("_open", starts("_from", F.col("_prev")))
+    s = scan.running(opened, ["user_id"], ["_from"], None, {"_start": ("max", "_open")})
     return s.groupBy("user_id", "_start").agg(
-        F.max("_t").alias("_end"),
-        F.count(F.lit(1)).alias("events"),
-        F.count(F.when(F.col("event_type") == "purchase", F.lit(1))).alias("purchases"),
+        F.max("_to").alias("_end"), F.sum("events").alias("events"), F.sum("purchases").alias("purchases")
     ).select(
         "user_id", F.timestamp_micros("_start").alias("session_start"),
         F.timestamp_micros(F.col("_end") + gap).alias("session_end"), "events", "purchases",
