op2_embedding_links: compare small groups of vectors without a table for each

Symptom: Linking 51,282 vectors took 9821 CPU seconds per GB, of which Python took 7219, and shuffled 2347 MB.
Evidence: Half of all task time went into groups of about 13 vectors, for each of which several pandas tables were built. The random planes were drawn anew for every vector, and in two passes. Vectors were also shuffled once more just to count the groups.
Fix: Groups are now slices of plain arrays with one table for all results, planes are drawn once per batch, and vectors join their groups after these have been counted and cut into parts.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 681 -> 538 s, shuffle 3.26 -> 2.28 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.70 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 139 -> 106 MB; at 6 GB of input CPU 5959 -> 2768 s, shuffle 57.55 -> 35.48 GB, spill 0.00 -> 0.00 GB, read 8.77 -> 9.29 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 189 -> 138 MB; with hot keys, at 0.6 GB of input CPU 722 -> 479 s, shuffle 2.99 -> 2.05 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.62 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 139 -> 105 MB.

@@ -36,7 +36,7 @@ AUDITED, RECALL = 200, 0.99
 _FOUND = "node long, other long, near float, bond boolean"
 
 
-def _matrix(column: pd.Series, kind=np.float32) -> np.ndarray:
+def _matrix(column: pd.Series | np.ndarray, kind=np.float32) -> np.ndarray:
     return np.frombuffer(b"".join(column), np.float64).reshape(len(column), -1).astype(kind)
 
 
@@ -52,30 +52,36 @@ def _smallest_reachable(linked: np.ndarray) -> np.ndarray:
 
 
 def _meet(rows: pd.DataFrame, threshold: float) -> pd.DataFrame:
-    """Compare all vectors of each group; rows: cell, node, worst, room, vector."""
-    out = []
-    for _, group in rows.groupby("cell", sort=False):
-        group = group.drop_duplicates("node").sort_values("node")
-        if len(group) < 2:
+    """Compare all vectors of each cell; rows: cell, node, worst, room, vector.
+
+    Most cells are small, so they are slices of plain arrays: a table for each
+    would take longer than its comparisons.
+    """
+    rows = rows.drop_duplicates(["cell", "node"]).sort_values(["cell", "node"])
+    cells, nodes, worsts, rooms, vectors = (rows[c].to_numpy() for c in ("cell", "node", "worst", "room", "vector"))
+    borders = np.flatnonzero(np.diff(cells)) + 1
+    out = [(nodes[:0], nodes[:0], worsts[:0], np.zeros(0, bool))]
+    for begin, end in itertools.pairwise([0, *borders, len(rows)]):
+        if end - begin < 2:
             continue
-        x, node, worst = _matrix(group["vector"]), group["node"].to_numpy(), group["worst"].to_numpy()
+        node, worst, room = nodes[begin:end], worsts[begin:end], rooms[begin:end]
+        exact = _matrix(vectors[begin:end], np.float64)
+        x = exact.astype(np.float32)
         near = x @ x.T
         np.fill_diagonal(near, -2)
-        room = group["room"].to_numpy()
         best = np.argsort(-near, axis=1)[:, : room.max()]
-        mine = np.arange(len(node))[:, None]
-        closer = (near[mine, best] > worst[:, None]) & (np.arange(best.shape[1]) < room[:, None])
-        a, b = np.nonzero(closer)[0], best[closer]
-        out.append(pd.DataFrame({"node": node[a], "other": node[b], "near": near[a, b], "bond": False}))
+        values = np.take_along_axis(near, best, axis=1)
+        closer = (values > worst[:, None]) & (np.arange(best.shape[1]) < room[:, None])
+        out.append((node[np.nonzero(closer)[0]], node[best[closer]], values[closer], np.zeros(closer.sum(), bool)))
         linked = near >= threshold
         a, b = np.nonzero(np.abs(near - threshold) < 1e-5)  # too close for single precision
         if len(a):
-            exact = _matrix(group["vector"], np.float64)
             linked[a, b] = np.einsum("ij,ij->i", exact[a], exact[b]) >= threshold
-        first = _smallest_reachable(linked)
-        a = np.flatnonzero(first < np.arange(len(node)))
-        out.append(pd.DataFrame({"node": node[a], "other": node[first[a]], "near": near[a, first[a]], "bond": True}))
-    return pd.concat(out) if out else pd.DataFrame({"node": [], "other": [], "near": [], "bond": []})
+        if linked.any():
+            first = _smallest_reachable(linked)
+            a = np.flatnonzero(first < np.arange(len(node)))
+            out.append((node[a], node[first[a]], near[a, first[a]], np.ones(len(a), bool)))
+    return pd.DataFrame(dict(zip(("node", "other", "near", "bond"), map(np.concatenate, zip(*out, strict=True)), strict=True)))
 
 
 def _count_links(rows: pd.DataFrame, threshold: float) -> pd.DataFrame:
@@ -128,7 +134,8 @@ def link_vectors(
         return raw.map(one)
 
     units = stages.keep(rows.where("id is not null and label is not null").select("id", "label", unit("raw").alias("vector")).where("vector is not null"))
-    nodes = stages.keep(units.groupBy("label", "vector").agg(F.min("id").alias("node"), F.count_distinct("id").alias("copies")))
+    nodes = units.groupBy("label", "vector").agg(F.min("id").alias("node"), F.count_distinct("id").alias("copies"))
+    nodes = stages.keep(nodes.withColumn("key", F.xxhash64("label", "vector")))  # an id may come with several vectors
     owners = units.join(nodes.select("label", "vector", "node"), ["label", "vector"]).select("id", "node")
     count = nodes.count()
     largest = nodes.groupBy("label").count().agg(F.max("count")).first()[0] or 1
@@ -136,33 +143,36 @@ def link_vectors(
     cells = max(1, count // 2000)
     vectors = nodes.select("node", "vector")
 
-    def met(placed: DataFrame) -> DataFrame:
-        """Neighbours and bonds found in groups; placed: group, node, worst, room, vector."""
+    def met(placed: DataFrame, members: DataFrame, on: list[str]) -> DataFrame:
+        """Neighbours and bonds found in groups; placed: group, node; members: node, worst, room, vector.
+
+        The vectors are large, so they join the groups last, when these have got their parts.
+        """
         sized = placed.join(placed.groupBy("group").agg(F.count("*").alias("size")), "group")
         part = F.pmod(F.xxhash64("node", "group"), F.ceil(F.col("size") / BLOCK))  # large groups meet in parts
         cell = F.xxhash64("group", part)
         return (
-            sized.select(cell.alias("cell"), "node", "worst", "room", "vector")
+            sized.select(cell.alias("cell"), *on).join(members, on).select("cell", "node", "worst", "room", "vector")
             .groupBy(F.pmod("cell", F.lit(8 * cells)).alias("slot"))
             .applyInPandas(lambda rows: _meet(rows, threshold), _FOUND)
         )
 
     def planes(turn: int) -> DataFrame:
-        """Every vector once per set of planes, with its side of each."""
+        """Every node once per set of planes, grouped by its side of each."""
 
         @F.pandas_udf("array<long>")
         def sides(vector: pd.Series) -> pd.Series:
-            out = []
+            out, normals = [], {}
             for x in vector:
                 x = np.frombuffer(x)
-                normal = np.random.default_rng(turn).standard_normal((len(x), TREES * bits)) if bits else np.zeros((len(x), 0))
-                side = (x @ normal > 0).reshape(TREES, bits)
+                if len(x) not in normals:
+                    normals[len(x)] = np.random.default_rng(turn).standard_normal((len(x), TREES * bits)) if bits else np.zeros((len(x), 0))
+                side = (x @ normals[len(x)] > 0).reshape(TREES, bits)
                 out.append((side @ (1 << np.arange(bits))).astype(np.int64) if bits else np.zeros(1, np.int64))
             return pd.Series(out)
 
-        placed = nodes.select("node", "label", "vector", F.posexplode(sides("vector")).alias("tree", "side"))
-        group = F.xxhash64("label", F.octet_length("vector"), "tree", "side")
-        return placed.select(group.alias("group"), "node", F.lit(-2.0).cast("float").alias("worst"), F.lit(NEIGHBOURS).alias("room"), "vector")
+        placed = nodes.select("node", "key", "label", F.octet_length("vector").alias("length"), F.posexplode(sides("vector")).alias("tree", "side"))
+        return placed.select(F.xxhash64("label", "length", "tree", "side").alias("group"), "node", "key")
 
     def nearest(found: DataFrame, lists: DataFrame | None) -> DataFrame:
         """The best neighbours of every node, from those found and its list so far."""
@@ -174,22 +184,24 @@ def link_vectors(
 
     # A little over the threshold, so that rounding can't ask for bonds that single precision doesn't see.
     audited = _audit(nodes, threshold + 1e-6, AUDITED / max(1, count), stages)
+    unlisted = nodes.select("node", "key", F.lit(-2.0).cast("float").alias("worst"), F.lit(NEIGHBOURS).alias("room"), "vector")
     bonds, lists, bound = None, None, -1
     for turn in itertools.count():
-        found = stages.keep(met(planes(turn)))
+        placed = stages.keep(planes(turn))
+        found = stages.keep(met(placed, unlisted, ["node", "key"]))
         first = stages.keep(nearest(found, lists))
         # Neighbours of neighbours: all that have, or are in, one vector's list.
         pairs = first.select("node", F.explode("list.other").alias("other"))
         worst = first.select("node", "room", F.when(F.size("list") < F.col("room"), -2.0).otherwise(F.element_at("list.near", -1)).cast("float").alias("worst"))
         around = pairs.select(F.col("node").alias("group"), F.col("other").alias("node")).union(pairs.select(F.col("other").alias("group"), "node"))
         around = around.union(first.select(F.col("node").alias("group"), "node")).distinct()
-        joined = stages.keep(met(around.join(worst, "node").join(vectors, "node")))
+        joined = stages.keep(met(around, worst.join(vectors, "node"), ["node"]))
         new = found.union(joined).where("bond").select(F.col("node").alias("a"), F.col("other").alias("b")).distinct()
         old = [x for x in (bonds, lists) if x is not None]
         bonds = stages.keep(new if bonds is None else bonds.union(new).distinct())
         full = (F.size("list") >= F.col("room")) & (F.element_at("list.near", -1) >= threshold)
         lists = stages.keep(nearest(joined, first).withColumn("room", F.when(full, 2 * F.col("room")).otherwise(F.col("room"))))
-        stages.drop(found, first, joined, *old)
+        stages.drop(placed, found, first, joined, *old)
         roots = components(bonds, stages)
         before, bound = bound, roots.count()
         if not bits or (bound == before and _recall(audited, roots) >= RECALL):  # without planes, all have met
