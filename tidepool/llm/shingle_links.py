@@ -265,7 +265,9 @@ def link_documents(df: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     # One text stands for all that have the same set.
     sketch = [f"p{i}" for i in range(SKETCH)]
     chosen = stages.keep(described.where("node is not null").groupBy("node").agg(F.min("id").alias("id")))
-    standing = described.join(chosen, ["node", "id"])
+    standing = stages.keep(described.join(chosen, ["node", "id"]))  # every part below reads it twice
+    everything, described = described, stages.keep(described.select("id", "n_shingles", "node"))
+    stages.drop(everything, chosen)
     columns = ["node", "id", F.col("n_shingles").alias("size"), "outlines", *(F.col("parities")[i].alias(p) for i, p in enumerate(sketch))]
     nodes = stages.keep(standing.select(*columns).dropDuplicates(["node"]))  # an id may be repeated
     met = standing.select("node", F.explode("segments").alias("segment"))
@@ -278,8 +280,7 @@ def link_documents(df: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         parts.append(stages.keep(some.join(shared, "segment").distinct()))
         stages.drop(shared)
     members = stages.keep(functools.reduce(DataFrame.union, parts))
-    everything, described = described, stages.keep(described.select("id", "n_shingles", "node"))
-    stages.drop(everything, chosen, *parts)
+    stages.drop(standing, *parts)
 
     def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
